@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scrubline.operators.records import parse_record_bodies
@@ -20,22 +21,18 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType, multil
 
 def read_landed_bodies(spark: SparkSession, path: str, **options) -> DataFrame:
     """Each file under ``path`` as one row: ``path, body`` (whole text)."""
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     for k, v in options.items():
         reader = reader.option(k, v)
-    from pyspark.sql import functions as F
-
-    return reader.text(path).select(F.input_file_name().alias("path"), F.col("value").alias("body"))
+    return reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
 def stream_landed_bodies(spark: SparkSession, path: str, **options) -> DataFrame:
     """New files under ``path`` as a stream of ``path, body`` rows, oldest first."""
-    from pyspark.sql import functions as F
-
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    return reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
 def records_from_bodies(df: DataFrame, schema: StructType, body: str = "body", mode: str = "array") -> DataFrame:
