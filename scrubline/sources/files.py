@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scrubline.operators.records import parse_record_bodies
+from scrubline.operators.records import decode_elements, parse_record_bodies
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
-    """Typed records from JSON files at ``path``.
-
-    ``multiline=True`` reads each file as one JSON array of records (such
-    files cannot be split, so parallelism comes from the number of files);
-    ``False`` reads JSON Lines, which split freely.  A missing path raises.
+    """Typed records from JSON record files at ``path``.
+
+    ``multiline=True``: each file is one JSON array of records (a leading
+    byte-order mark and CRLF line ends allowed); a file that is not one
+    array (JSON Lines, truncated, empty) holds no records.  Such files cannot
+    be split, so parallelism comes from the number of files.
+    ``multiline=False``: JSON Lines, one record per non-empty line, split
+    freely; an unparsable line gives a row of NULLs.
+    Records are typed exactly as message payloads are.  A missing path raises.
     """
-    return spark.read.schema(schema).option("multiLine", bool(multiline)).json(path)
+    if multiline:
+        return parse_record_bodies(read_landed_bodies(spark, path), schema, "body", "array")
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    lines = lines.where(F.length(F.trim(F.col("line"))) > 0)
+    return decode_elements(lines, schema, "line")
 
 
 def read_landed_bodies(spark: SparkSession, path: str, **options) -> DataFrame:
