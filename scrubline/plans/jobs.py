@@ -32,6 +32,7 @@ from scrubline.streaming.pipeline import (
     read_snapshot,
     run_live_counts,
     run_patient_state,
+    replay_topic,
     run_pipeline,
     run_to_end,
     stream_records,
@@ -54,9 +55,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def topic(data_dir: str, **options) -> TopicSpec:
+def topic(data_dir: str, min_partitions: int | None = None, **options) -> TopicSpec:
     """The landed topic: the messages table read as a file topic."""
-    return TopicSpec.files(data_dir.rstrip("/"), TOPIC_FILE, **options)
+    return TopicSpec.files(data_dir.rstrip("/"), TOPIC_FILE, min_partitions=min_partitions, **options)
+
+
+def spread_topic(spark: SparkSession, data_dir: str) -> TopicSpec:
+    """The landed topic, read by at least as many tasks as the cluster has cores."""
+    return topic(data_dir, spark.sparkContext.defaultParallelism)
 
 
 def config(spark: SparkSession, data_dir: str):
@@ -67,7 +73,7 @@ def config(spark: SparkSession, data_dir: str):
 
 
 def messages_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic_batch(spark, topic(data_dir))
+    return read_topic_batch(spark, spread_topic(spark, data_dir))
 
 
 # ---------------------------------------------------------------- configuration
@@ -245,13 +251,14 @@ def read_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_record_files_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Array files rewritten as line-delimited JSON, one folder per file id.
 
-    Returns ``file_id, position, line`` for the lines written.
+    A file's elements all come from one input row, so they are written by
+    the task that read it, in position order, without a shuffle.  Returns
+    ``file_id, position, line`` for the lines written.
     """
     lines = bodies_to_lines(table(spark, data_dir, "record_files"))
     out = paths.new_workspace(spark, "lines")
     (
-        lines.repartition("file_id")
-        .sortWithinPartitions("file_id", "position")
+        lines.sortWithinPartitions("file_id", "position")
         .select("file_id", "line")
         .write.partitionBy("file_id")
         .text(out)
@@ -371,7 +378,7 @@ def deidentified_table(spark: SparkSession, data_dir: str, label: str = "deident
     """Run the de-identification stream over the whole topic into a new table; return it."""
     schema, steps = config(spark, data_dir)
     target = TableTarget.local(paths.new_workspace(spark, label))
-    run_to_end(run_pipeline(spark, topic(data_dir), schema, steps, target, BOUNDED))
+    run_to_end(run_pipeline(spark, spread_topic(spark, data_dir), schema, steps, target, BOUNDED))
     return target
 
 
@@ -386,15 +393,15 @@ def deidentify_to_remote_target(spark: SparkSession, data_dir: str) -> DataFrame
     schema, steps = config(spark, data_dir)
     uri = paths.qualify(spark, paths.new_workspace(spark, "remote")) + "/patients"
     target = make_target("remote", uri)
-    run_to_end(run_pipeline(spark, topic(data_dir), schema, steps, target, BOUNDED))
+    run_to_end(run_pipeline(spark, spread_topic(spark, data_dir), schema, steps, target, BOUNDED))
     return read_committed(spark, target.path)
 
 
 def replay_topic_to_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole topic reprocessed into a new table with a new checkpoint."""
+    """The whole topic reprocessed into a new, empty table with a new checkpoint."""
     schema, steps = config(spark, data_dir)
     fresh = TableTarget.local(paths.new_workspace(spark, "replay"))
-    run_to_end(run_pipeline(spark, topic(data_dir), schema, steps, fresh, BOUNDED))
+    run_to_end(replay_topic(spark, spread_topic(spark, data_dir), schema, steps, fresh, BOUNDED))
     return read_committed(spark, fresh.path)
 
 
@@ -404,7 +411,7 @@ def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFram
     base = paths.new_workspace(spark, "quarantine")
     target = TableTarget.local(base)
     side = TableTarget.local(base, table="quarantine", checkpoints="quarantine_checkpoints")
-    run_to_end(run_pipeline(spark, topic(data_dir), schema, steps, target, BOUNDED, quarantine=side))
+    run_to_end(run_pipeline(spark, spread_topic(spark, data_dir), schema, steps, target, BOUNDED, quarantine=side))
     return read_committed(spark, side.path)
 
 
@@ -446,7 +453,7 @@ def live_disease_counts_by_region(spark: SparkSession, data_dir: str) -> DataFra
     """Running record counts per region and disease kept by a streaming aggregation."""
     schema, steps = config(spark, data_dir)
     base = paths.new_workspace(spark, "live-counts")
-    drain(run_live_counts(spark, topic(data_dir), schema, steps, base + "/counts", base + "/checkpoints", trigger=BOUNDED))
+    drain(run_live_counts(spark, spread_topic(spark, data_dir), schema, steps, base + "/counts", base + "/checkpoints", trigger=BOUNDED))
     return read_snapshot(spark, base + "/counts")
 
 
@@ -454,7 +461,7 @@ def upsert_patient_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's latest de-identified record, merged from the topic."""
     schema, steps = config(spark, data_dir)
     base = paths.new_workspace(spark, "patient-state")
-    drain(run_patient_state(spark, topic(data_dir), schema, steps, base + "/state", base + "/checkpoints", trigger=BOUNDED))
+    drain(run_patient_state(spark, spread_topic(spark, data_dir), schema, steps, base + "/state", base + "/checkpoints", trigger=BOUNDED))
     state = read_snapshot(spark, base + "/state")
     return state.select(*OUTPUT_COLUMNS, F.col("timestamp").alias("last_seen"))
 

@@ -29,6 +29,10 @@ class TopicSpec:
     ``options`` are passed to the reader (for example
     ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``); there is no rate
     limit unless one is set.
+    ``min_partitions`` asks for at least that many read tasks: Kafka splits
+    its offset ranges (option ``minPartitions``, no shuffle); a file topic
+    whose scan plans fewer tasks (few, large files) is spread by hashing
+    (partition, offset).  A folder of many files is never reshuffled.
     """
 
     kind: str
@@ -37,14 +41,15 @@ class TopicSpec:
     servers: str | None = None
     topic: str | None = None
     options: dict = field(default_factory=dict)
+    min_partitions: int | None = None
 
     @staticmethod
-    def kafka(servers: str, topic: str, **options) -> TopicSpec:
-        return TopicSpec("kafka", servers=servers, topic=topic, options=options)
+    def kafka(servers: str, topic: str, min_partitions: int | None = None, **options) -> TopicSpec:
+        return TopicSpec("kafka", servers=servers, topic=topic, options=options, min_partitions=min_partitions)
 
     @staticmethod
-    def files(path: str, glob: str | None = None, **options) -> TopicSpec:
-        return TopicSpec("files", path=path, glob=glob, options=options)
+    def files(path: str, glob: str | None = None, topic: str | None = None, min_partitions: int | None = None, **options) -> TopicSpec:
+        return TopicSpec("files", path=path, glob=glob, topic=topic, options=options, min_partitions=min_partitions)
 
     def validate(self) -> None:
         if self.kind == "kafka":
@@ -67,6 +72,8 @@ def read_topic(spark: SparkSession, source: TopicSpec) -> DataFrame:
             .option("subscribe", source.topic)
             .option("startingOffsets", "earliest")
         )
+        if source.min_partitions:
+            reader = reader.option("minPartitions", int(source.min_partitions))
         for k, v in source.options.items():
             reader = reader.option(k, v)
         return reader.load()
@@ -75,22 +82,42 @@ def read_topic(spark: SparkSession, source: TopicSpec) -> DataFrame:
         reader = reader.option("pathGlobFilter", source.glob)
     for k, v in source.options.items():
         reader = reader.option(k, v)
+    return _spread(reader.parquet(source.path), _planned_tasks(spark, source), source.min_partitions)
+
+
+def _file_batch(spark: SparkSession, source: TopicSpec) -> DataFrame:
+    reader = spark.read.schema(TOPIC_SCHEMA)
+    if source.glob:
+        reader = reader.option("pathGlobFilter", source.glob)
     return reader.parquet(source.path)
 
 
+def _planned_tasks(spark: SparkSession, source: TopicSpec) -> int | None:
+    """Read tasks a batch scan of a file topic plans (planning only, no job)."""
+    if not source.min_partitions:
+        return None
+    return _file_batch(spark, source).rdd.getNumPartitions()
+
+
+def _spread(df: DataFrame, planned: int | None, wanted: int | None) -> DataFrame:
+    if not wanted or planned is None or planned >= wanted:
+        return df
+    return df.repartition(int(wanted), "partition", "offset")
+
+
 def read_topic_batch(spark: SparkSession, source: TopicSpec) -> DataFrame:
     """Every message of ``source`` as a batch DataFrame."""
     source.validate()
     if source.kind == "kafka":
-        return (
+        reader = (
             spark.read.format("kafka")
             .option("kafka.bootstrap.servers", source.servers)
             .option("subscribe", source.topic)
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
-            .load()
         )
-    reader = spark.read.schema(TOPIC_SCHEMA)
-    if source.glob:
-        reader = reader.option("pathGlobFilter", source.glob)
-    return reader.parquet(source.path)
+        if source.min_partitions:
+            reader = reader.option("minPartitions", int(source.min_partitions))
+        return reader.load()
+    df = _file_batch(spark, source)
+    return _spread(df, df.rdd.getNumPartitions() if source.min_partitions else None, source.min_partitions)

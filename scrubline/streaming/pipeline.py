@@ -29,7 +29,7 @@ from scrubline.plans.chain import REQUIRED, deidentify_messages, deidentify_reco
 from scrubline.sinks.topic import publish_topic
 from scrubline.sources.files import stream_landed_bodies
 from scrubline.sources.topic import TopicSpec, read_topic
-from scrubline.streaming.append import TableTarget, append_stream, check_pairing, drain
+from scrubline.streaming.append import CheckpointMismatch, TableTarget, append_stream, check_pairing, drain
 
 BOUNDED = {"availableNow": True}
 
@@ -60,6 +60,27 @@ def run_pipeline(
     return queries
 
 
+def replay_topic(
+    spark: SparkSession,
+    source: TopicSpec,
+    schema: StructType,
+    steps: Sequence[dict],
+    target: TableTarget,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Reprocess the whole topic from the earliest offsets into a new table.
+
+    Used after a configuration change: the current table and its checkpoint
+    are left alone, and ``target`` must be unused - a table path holding
+    anything, or a checkpoint with progress, is refused.
+    """
+    if paths.has_entries(spark, target.path):
+        raise CheckpointMismatch(f"replay target {target.path!r} is not empty")
+    if paths.has_entries(spark, target.checkpoint):
+        raise CheckpointMismatch(f"replay checkpoint {target.checkpoint!r} is not new")
+    return run_pipeline(spark, source, schema, steps, target, trigger)
+
+
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:
     for q in queries:
         drain(q)
@@ -233,6 +254,7 @@ __all__ = [
     "REQUIRED",
     "decode_messages",
     "read_snapshot",
+    "replay_topic",
     "run_incremental",
     "run_landed_files",
     "run_live_counts",

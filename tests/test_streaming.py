@@ -127,3 +127,34 @@ def test_published_messages_decode_to_the_input(spark, odd, tmp_path):
     msgs = read_topic_batch(spark, sink)
     assert msgs.where("key IS NOT NULL").count() == 0
     assert multiset(decode_messages(msgs, schema)) == multiset(records)
+
+
+def test_replay_refuses_used_targets(spark, sf01, tmp_path):
+    from scrubline.streaming.pipeline import replay_topic
+
+    schema, steps = jobs.config(spark, sf01)
+    source = jobs.topic(sf01)
+    old = jobs.deidentified_table(spark, sf01, "replay-old")
+    before = multiset(read_table(spark, old.path))
+    with pytest.raises(CheckpointMismatch):
+        replay_topic(spark, source, schema, steps, old, BOUNDED)
+    with pytest.raises(CheckpointMismatch):
+        replay_topic(spark, source, schema, steps, TableTarget(str(tmp_path / "new"), old.checkpoint), BOUNDED)
+    fresh = TableTarget.local(str(tmp_path / "fresh"))
+    run_to_end(replay_topic(spark, source, schema, steps, fresh, BOUNDED))
+    assert multiset(read_table(spark, fresh.path)) == before
+    assert multiset(read_table(spark, old.path)) == before
+
+
+def test_merging_latest_rows_is_idempotent_and_order_free(spark):
+    from scrubline.operators.state import merge_latest
+
+    cols = "PatientId int, v string, timestamp long, partition int, offset long"
+    a = spark.createDataFrame([(1, "old", 1, 0, 5), (2, "x", 3, 1, 1)], cols)
+    b = spark.createDataFrame([(1, "new", 2, 0, 9), (1, "late", 0, 3, 99), (2, "x", 3, 1, 1)], cols)
+    order, values = ["timestamp", "partition", "offset"], ["v"]
+    once = merge_latest(merge_latest(None, a, "PatientId", order, values), b, "PatientId", order, values)
+    twice = merge_latest(once, b, "PatientId", order, values)
+    reverse = merge_latest(merge_latest(None, b, "PatientId", order, values), a, "PatientId", order, values)
+    assert multiset(once) == multiset(twice) == multiset(reverse)
+    assert {r["PatientId"]: r["v"] for r in once.collect()} == {1: "new", 2: "x"}
