@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 # The UTF-8 byte-order mark some producers put in front of a file.
 BYTE_ORDER_MARK = "﻿"
@@ -72,7 +72,3 @@ def member_at(parsed: Column, path: str) -> Column:
     for name in parts:
         out = out.getField(name)
     return out
-
-
-def is_struct_schema(schema) -> bool:
-    return isinstance(schema, StructType)

@@ -25,7 +25,7 @@ from scrubline.plans.chain import REQUIRED, deidentify_messages, deidentify_reco
 from scrubline.sinks.files import export_table as export, write_json_records as write_json
 from scrubline.sinks.topic import publish_raw, publish_topic as publish
 from scrubline.sources.tables import read_parquet_dir as read_dir, read_table as read_committed
-from scrubline.sources.topic import TOPIC_SCHEMA, TopicSpec, read_topic as stream_topic, read_topic_batch
+from scrubline.sources.topic import TopicSpec, read_topic as stream_topic, read_topic_batch
 from scrubline.streaming.append import TableTarget, append_stream, drain, make_target
 from scrubline.streaming.pipeline import (
     BOUNDED,
@@ -473,9 +473,25 @@ def latest_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select(*OUTPUT_COLUMNS, F.col("timestamp").alias("last_seen"))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
 
 
 def batch_deidentify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole topic through decode, filter and the configured chain, as one batch."""
     return _deidentified(spark, data_dir)
+
+
+def region_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept records per Region and producer day (UTC), to follow de-identified volume over time."""
+    rows = _deidentified(spark, data_dir, keep=("timestamp",))
+    return reports.count_by(rows, ["Region", reports.utc_day(F.col("timestamp")).alias("day")], "records")
+
+
+def postcode_outward_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and distinct patients per published (cut) postcode, smallest first.
+
+    After the cut a postcode is meant to be an outward code shared by many
+    patients; cells with few patients, and values the cut left whole, are
+    what disclosure review looks at.
+    """
+    rows = _deidentified(spark, data_dir)
+    return reports.counts_and_distinct(rows, ["PostCode"], "PatientId")

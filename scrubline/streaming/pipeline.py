@@ -22,10 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from scrubline import paths
-from scrubline.operators.messages import decode_messages, quarantine_rejected
+from scrubline.operators.messages import quarantine_rejected
 from scrubline.operators.records import parse_record_bodies
 from scrubline.operators.state import merge_latest
-from scrubline.plans.chain import REQUIRED, deidentify_messages, deidentify_records
+from scrubline.plans.chain import deidentify_messages, deidentify_records
 from scrubline.sinks.topic import publish_topic
 from scrubline.sources.files import stream_landed_bodies
 from scrubline.sources.topic import TopicSpec, read_topic
@@ -251,8 +251,6 @@ def stream_records(spark: SparkSession, path: str, schema: StructType | str, **o
 
 __all__ = [
     "BOUNDED",
-    "REQUIRED",
-    "decode_messages",
     "read_snapshot",
     "replay_topic",
     "run_incremental",

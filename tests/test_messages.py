@@ -102,3 +102,18 @@ def test_unknown_declared_type_is_rejected(spark):
         load_declared_schema(bad)
     with pytest.raises(SchemaConfigError):
         schema_from_config({"fields": [{"name": "a", "type": "StringType"}]})
+
+
+def test_chain_plan_is_one_parse_no_shuffle_no_python(spark, sf001):
+    from scrubline.plans import jobs
+    from scrubline.plans.chain import deidentify_messages
+    from scrubline.sources.topic import read_topic_batch
+
+    schema, steps = jobs.config(spark, sf001)
+    df = deidentify_messages(read_topic_batch(spark, jobs.topic(sf001)), schema, steps)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert "Exchange" not in plan
+    assert "Python" not in plan and "ArrowEval" not in plan
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
+    assert scan and all("ReadSchema: struct<value:binary>" in line for line in scan)

@@ -1,6 +1,5 @@
 """Reports compared with plain-Python computations over the same rows."""
 
-import datetime
 from collections import Counter, defaultdict
 
 import pytest
@@ -168,3 +167,17 @@ def test_schema_drift_on_built_payloads(spark):
     df = spark.createDataFrame([(p,) for p in payloads], "value binary")
     got = dict(reports.undeclared_fields(df, FIELDS).collect())
     assert got == {"Source": 1, "patientId": 1, "Notes": 1, "Region": 1}
+
+
+def test_region_daily_and_postcode_cells(spark, folder):
+    rows = decoded_rows(spark, folder)
+    kept = [r for r in rows if outcome(r) == "kept"]
+    daily = Counter((region(r["City"]), r["timestamp"].date()) for r in kept)
+    got = {(r["Region"], r["day"]): r["records"] for r in jobs.region_daily_counts(spark, folder).collect()}
+    assert got == dict(daily)
+    records, patients = Counter(), defaultdict(set)
+    for r in kept:
+        records[cut(r["PostCode"])] += 1
+        patients[cut(r["PostCode"])].add(r["PatientId"])
+    cells = {r["PostCode"]: (r["records"], r["patients"]) for r in jobs.postcode_outward_cells(spark, folder).collect()}
+    assert cells == {k: (records[k], len(patients[k])) for k in records}

@@ -1,9 +1,7 @@
 """Repeatable synthetic records and location filtering."""
 
-import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from scrubline.operators.locations import filter_locations, usable_locations
 from scrubline.operators.synthetic import DISEASES, NoUsableLocation, generate_records, number_rows
