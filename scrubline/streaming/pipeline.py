@@ -137,19 +137,21 @@ def run_landed_files(
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """Newest complete ``v=<n>`` snapshot under ``folder`` (optionally older than ``before``)."""
-    best = None
-    for name in paths.list_names(spark, folder):
-        if not name.startswith("v="):
-            continue
-        n = int(name[2:])
+    """Newest complete ``v=<n>`` snapshot under ``folder`` (optionally older than ``before``).
+
+    One listing of the folder, then completeness checks newest first; a
+    snapshot is complete once its ``_SUCCESS`` marker exists.
+    """
+    versions = sorted(
+        (int(name[2:]) for name in paths.list_names(spark, folder) if name.startswith("v=") and name[2:].isdigit()),
+        reverse=True,
+    )
+    for n in versions:
         if before is not None and n >= before:
             continue
-        if not paths.exists(spark, f"{folder}/{name}/_SUCCESS"):
-            continue
-        if best is None or n > best:
-            best = n
-    return None if best is None else f"{folder}/v={best:020d}"
+        if paths.exists(spark, f"{folder}/v={n:020d}/_SUCCESS"):
+            return f"{folder}/v={n:020d}"
+    return None
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
