@@ -26,6 +26,12 @@ FAMILY_HEADS = ("Ash", "Brook", "Carr", "Dale", "Fair", "Green", "Hart", "Kings"
 FAMILY_TAILS = ("by", "croft", "den", "field", "ford", "ham", "holt", "ley", "mere", "ton", "ward", "well")
 
 
+# Numbering buckets: at least this many, and enough that none holds more
+# than ROWS_PER_BUCKET locations on average.
+MIN_BUCKETS = 1024
+ROWS_PER_BUCKET = 100_000
+
+
 class NoUsableLocation(ValueError):
     """Synthetic records need at least one location."""
 
@@ -57,10 +63,11 @@ def generate_records(spark: SparkSession, locations: DataFrame, n: int = 1000, s
     """
     if n < 0:
         raise ValueError("n must not be negative")
-    numbered = number_rows(locations.select(key, "City", "PostCode"), key)
-    total = numbered.count()
+    total = locations.count()
     if total == 0:
         raise NoUsableLocation("no usable location to draw from")
+    buckets = max(MIN_BUCKETS, -(-total // ROWS_PER_BUCKET))
+    numbered = number_rows(locations.select(key, "City", "PostCode"), key, buckets=buckets)
     ids = spark.range(1, n + 1).withColumnRenamed("id", "pid")
     people = ids.select(
         F.col("pid"),
