@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline import paths
 from scrubline.operators.messages import keyless_messages
 from scrubline.sources.topic import TopicSpec
 
@@ -13,10 +14,11 @@ def publish_messages(messages: DataFrame, sink: TopicSpec) -> None:
     """Append ``key, value`` rows to the topic and return once all are delivered.
 
     Kafka assigns partitions and offsets itself.  A file topic stands in for
-    a broker: each run appends new files whose ``partition`` is the writing
-    task and whose ``offset`` increases within it, and the write returns
-    only after the files are committed.  Nothing removes duplicates: a second
-    run publishes everything again.
+    a broker: each writing task appends one file that acts as a new
+    partition, numbered after the files already there, with offsets from 0
+    in write order, so (partition, offset) never repeats across runs.  The
+    write returns only after the files are committed.  Nothing removes
+    duplicates: a second run publishes everything again.
     """
     sink.validate()
     if sink.kind == "kafka":
@@ -28,12 +30,17 @@ def publish_messages(messages: DataFrame, sink: TopicSpec) -> None:
             .save()
         )
         return
+    spark = messages.sparkSession
+    existing = len([n for n in paths.list_names(spark, sink.path) if not n.startswith((".", "_"))])
+    task = F.spark_partition_id()
     rows = messages.select(
         "key",
         "value",
         F.lit(sink.topic or "records").alias("topic"),
-        F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.lit(existing) + task).alias("partition"),
+        # The generated id is the task number in its upper bits and the row's
+        # position within the task in its lower 33 bits.
+        (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

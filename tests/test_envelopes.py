@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from scrubline.operators import envelopes as E
@@ -37,7 +38,9 @@ def as_int32(v):
     return v if ok else None
 
 
-def test_api_ingest_matches_python(spark, sf01):
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_api_ingest_matches_python(spark, request, which):
+    sf01 = request.getfixturevalue(which)
     responses = spark.read.parquet(f"{sf01}/api_responses.parquet").collect()
     want = Counter()
     produced = Counter()
@@ -72,7 +75,9 @@ def python_array_elements(body):
     return doc if isinstance(doc, list) else None
 
 
-def test_record_files_match_python(spark, sf01):
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_record_files_match_python(spark, request, which):
+    sf01 = request.getfixturevalue(which)
     files = spark.read.parquet(f"{sf01}/record_files.parquet").collect()
     want_lines = Counter()
     for f in files:

@@ -117,3 +117,23 @@ def test_chain_plan_is_one_parse_no_shuffle_no_python(spark, sf001):
     assert "Python" not in plan and "ArrowEval" not in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
     assert scan and all("ReadSchema: struct<value:binary>" in line for line in scan)
+
+
+def test_encode_decode_round_trip_on_generated_text(spark):
+    from hypothesis import given, settings, strategies as st
+
+    # Made-up records for the test: arbitrary Unicode (quotes, backslashes,
+    # control characters, astral symbols, padding) and NULLs.
+    text = st.one_of(st.none(), st.text(st.characters(blacklist_categories=("Cs",)), max_size=12))
+    ident = st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1))
+    record = st.tuples(ident, text, text, text, text)
+    schema = "PatientId int, PatientName string, City string, PostCode string, Disease string"
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(record, min_size=1, max_size=300))
+    def check(rows):
+        df = spark.createDataFrame(rows, schema)
+        back = M.decode_messages(M.encode_messages(df), schema)
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+    check()

@@ -158,3 +158,27 @@ def test_merging_latest_rows_is_idempotent_and_order_free(spark):
     reverse = merge_latest(merge_latest(None, b, "PatientId", order, values), a, "PatientId", order, values)
     assert multiset(once) == multiset(twice) == multiset(reverse)
     assert {r["PatientId"]: r["v"] for r in once.collect()} == {1: "new", 2: "x"}
+
+
+def test_file_topic_offsets_are_unique_across_runs(spark, tmp_path):
+    records = spark.range(0, 500).selectExpr("CAST(id AS INT) AS PatientId", "CAST(id AS STRING) AS PatientName").repartition(3)
+    sink = TopicSpec.files(str(tmp_path / "topic"), topic="t")
+    publish_topic(records, sink)
+    publish_topic(records, sink)
+    msgs = read_topic_batch(spark, sink).collect()
+    assert len(msgs) == 1000
+    assert len({(m["partition"], m["offset"]) for m in msgs}) == 1000
+    by_partition = {}
+    for m in msgs:
+        by_partition.setdefault(m["partition"], []).append(m["offset"])
+    assert all(sorted(v) == list(range(len(v))) for v in by_partition.values())
+
+
+def test_kafka_topic_is_wired_to_the_kafka_source(spark):
+    spec = TopicSpec.kafka("localhost:1", "t", min_partitions=4)
+    with pytest.raises(Exception, match="(?i)kafka"):
+        from scrubline.sources.topic import read_topic
+
+        read_topic(spark, spec)
+    with pytest.raises(ValueError):
+        TopicSpec("kafka", servers="localhost:1").validate()
