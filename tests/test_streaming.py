@@ -40,6 +40,7 @@ def test_stream_equals_batch_in_any_number_of_batches(spark, sf01, split_topic,
 
 def test_restart_adds_nothing_and_republish_duplicates(spark, sf01, tmp_path):
     schema, steps = jobs.config(spark, sf01)
+    # Made-up records for the test.
     records = spark.createDataFrame(
         [(i, f"n{i}", "York", f"Y{i} 1AB", "Cancer") for i in range(10)],
         "PatientId int, PatientName string, City string, PostCode string, Disease string",
