@@ -12,10 +12,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from scrubline.functions.json import record_json, utf8_text
 
+INTEGRAL_TYPES = (ByteType, ShortType, IntegerType, LongType)
+# Kinds a JSON integer number has when read as a variant.
+INTEGRAL_VARIANT_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
 # Outcome labels of a decoded message.
 KEPT = "kept"
 NO_RECORD = "no_record"
@@ -39,13 +52,58 @@ def keyless_messages(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return df.select(F.lit(None).cast("binary").alias("key"), record_json(cols).cast("binary").alias("value"))
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema given as a StructType or as DDL text (``"id int, n string"``)."""
+    return schema if isinstance(schema, StructType) else DataType.fromDDL(schema)
+
+
+def _parse_schema(schema: StructType) -> StructType:
+    """The schema used to parse: integer fields are read as variants.
+
+    A permissive integer parse that fails on a repeated key keeps the
+    earlier value; reading the raw value lets the last occurrence decide.
+    """
+    return StructType(
+        [StructField(f.name, VariantType(), True) if isinstance(f.dataType, INTEGRAL_TYPES) else f for f in schema]
+    )
+
+
+def exact_integer(col: Column, dtype: DataType) -> Column:
+    """A JSON integer number as ``dtype``; NULL for strings, fractions, booleans
+    and numbers outside the type's range."""
+    kind = F.schema_of_variant(col)
+    return F.when(kind.isin(*INTEGRAL_VARIANT_KINDS), F.try_variant_get(col, "$", dtype.simpleString()))
+
+
 def decode_payload(col: Column, schema: StructType | str) -> Column:
-    """Parse one payload column (binary or string) into a struct under ``schema``.
+    """Parse one payload column (binary or string) once, integer fields as variants.
 
     Payloads that are NULL, empty, not UTF-8, truncated, arrays or scalars
-    give NULL.
+    give NULL.  :func:`typed_fields` turns the parsed fields into the
+    declared types.
+    """
+    return F.from_json(utf8_text(col), _parse_schema(as_struct(schema)))
+
+
+def typed_fields(schema: StructType | str) -> list[Column]:
+    """Columns of a parsed payload in the declared types."""
+    out = []
+    for f in as_struct(schema):
+        c = F.col(f.name)
+        out.append((exact_integer(c, f.dataType) if isinstance(f.dataType, INTEGRAL_TYPES) else c).alias(f.name))
+    return out
+
+
+def decode_column(df: DataFrame, column: str, schema: StructType | str, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace a payload column by the schema's columns, one output row per input row.
+
+    The parse sits in a generator, and the typing in a projection above it,
+    so each payload is parsed exactly once even when later filters read
+    several fields.
     """
-    return F.from_json(utf8_text(col), schema)
+    kept = [F.col(c) for c in keep]
+    raw = df.select(*kept, F.inline(F.array(decode_payload(F.col(column), schema))))
+    return raw.select(*[F.col(c) for c in keep], *typed_fields(schema))
 
 
 def decode_messages(df: DataFrame, schema: StructType | str, column: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -53,9 +111,12 @@ def decode_messages(df: DataFrame, schema: StructType | str, column: str = "valu
 
     One output row per input row: an undecodable payload gives a row of
     NULLs.  ``keep`` names transport columns to carry along (before the
-    record columns); all others are dropped.
+    record columns); all others are dropped.  Field names match
+    case-sensitively, unknown members are ignored, a repeated member keeps
+    its last value, an integer field holds only JSON integers in range, and
+    a number or object in a string field is kept as its compact JSON text.
     """
-    return df.select(*[F.col(c) for c in keep], F.inline(F.array(decode_payload(F.col(column), schema))))
+    return decode_column(df, column, schema, keep)
 
 
 def message_outcome(fields: Sequence[str], id_col: str = "PatientId", name_col: str = "PatientName") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scrubline.functions.json import json_array_elements, strip_bom
-from scrubline.operators.messages import decode_payload
+from scrubline.operators.messages import decode_column
 
 
 def array_elements(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -26,7 +26,7 @@ def array_elements(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ()
 
 def decode_elements(elements: DataFrame, schema: StructType, element: str = "element", keep: tuple[str, ...] = ()) -> DataFrame:
     """Type each element as a message payload is typed."""
-    return elements.select(*[F.col(c) for c in keep], F.inline(F.array(decode_payload(F.col(element), schema))))
+    return decode_column(elements, element, schema, keep)
 
 
 def parse_record_bodies(df: DataFrame, schema: StructType, body: str = "body", mode: str = "array", keep: tuple[str, ...] = ()) -> DataFrame:

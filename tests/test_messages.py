@@ -20,6 +20,11 @@ DECODE_CASES = [
     (b'{"id":1,"n":"a","z":9}', 1, "a"),
     (b"{'id':1,'n':'a'}", 1, "a"),
     (b'{"id":1,"id":2,"n":"a"}', 2, "a"),
+    (b'{"id":1,"id":"2","n":"a"}', None, "a"),
+    (b'{"id":1,"n":"a","n":7}', 1, "7"),
+    (b'{"id":-2147483648,"n":"a"}', -2147483648, "a"),
+    (b'{"id":1e3,"n":"a"}', None, "a"),
+    (b'{"id":true,"n":"a"}', None, "a"),
     (b'{"id":1,"n":"a"} junk', 1, "a"),
     (b'{"n":"a","id":-7}', -7, "a"),
     (b'{"id":"1","n":"a"}', None, "a"),
