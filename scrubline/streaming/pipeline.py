@@ -99,15 +99,18 @@ def run_incremental(
 
     A run with nothing unread adds nothing.  When the run fails it is
     started again on the same checkpoint up to ``retries`` times; the
-    checkpoint makes the retry add each row once.  If publishing succeeded
-    and processing failed, call again with ``records=None``.
+    checkpoint makes the retry add each row once.  Errors found before the
+    run starts (a checkpoint that does not belong to the table, an unknown
+    transform) are raised at once.  If publishing succeeded and processing
+    failed, call again with ``records=None``.
     """
     if records is not None:
         publish_topic(records, source)
     attempt = 0
     while True:
+        queries = run_pipeline(spark, source, schema, steps, target, BOUNDED)
         try:
-            run_to_end(run_pipeline(spark, source, schema, steps, target, BOUNDED))
+            run_to_end(queries)
             return
         except Exception:
             if attempt >= retries:

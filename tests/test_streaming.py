@@ -61,30 +61,46 @@ def test_restart_adds_nothing_and_republish_duplicates(spark, sf01, tmp_path):
 
 
 def test_failed_run_is_retried_once(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+
     schema, steps = jobs.config(spark, sf01)
+    # A made-up record for the test.
     records = spark.createDataFrame([(1, "a", "York", "Y1 1AB", "Cancer")], "PatientId int, PatientName string, City string, PostCode string, Disease string")
     source = TopicSpec.files(str(tmp_path / "topic"))
     publish_topic(records, source)
     target = TableTarget.local(str(tmp_path / "out"))
-    calls = []
+    flag = tmp_path / "failed-once"
+
+    def fail_first_time(s):
+        import os
 
-    def flaky(df, step):
-        calls.append(1)
-        if len(calls) == 1:
+        if not os.path.exists(flag):
+            open(flag, "w").close()
             raise RuntimeError("made-up failure for the test")
-        return df
+        return s
 
+    fail = F.pandas_udf(lambda s: fail_first_time(s), StringType())
+    flaky = {"Flaky": lambda df, step: df.withColumn(step["name"], fail(F.col(step["name"])))}
     from scrubline.operators import transforms
 
-    transforms.DEFAULT_REGISTRY["Flaky"] = flaky
+    transforms.DEFAULT_REGISTRY.update(flaky)
     try:
-        run_incremental(spark, source, schema, steps + [{"name": "PatientId", "type": "Flaky"}], target)
+        run_incremental(spark, source, schema, steps + [{"name": "City", "type": "Flaky"}], target)
     finally:
         del transforms.DEFAULT_REGISTRY["Flaky"]
-    assert len(calls) == 2
+    assert flag.exists()
     assert read_table(spark, target.path).count() == 1
 
 
+def test_configuration_errors_are_not_retried(spark, sf01, tmp_path):
+    schema, steps = jobs.config(spark, sf01)
+    source = TopicSpec.files(str(tmp_path / "topic"))
+    publish_topic(spark.createDataFrame([(1, "a")], "PatientId int, PatientName string"), source)
+    with pytest.raises(Exception, match="unknown transform"):
+        run_incremental(spark, source, schema, [{"name": "City", "type": "Nope"}], TableTarget.local(str(tmp_path / "out")))
+
+
 def test_uncommitted_files_are_not_part_of_the_table(spark, sf01, tmp_path):
     schema, steps = jobs.config(spark, sf01)
     target = jobs.deidentified_table(spark, sf01, "stray-test")
