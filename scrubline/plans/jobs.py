@@ -73,6 +73,7 @@ def config(spark: SparkSession, data_dir: str):
 
 
 def messages_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed topic message as a batch, spread over the cores when the scan is small."""
     return read_topic_batch(spark, spread_topic(spark, data_dir))
 
 
