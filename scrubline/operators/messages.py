@@ -52,6 +52,10 @@ def keyless_messages(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return df.select(F.lit(None).cast("binary").alias("key"), record_json(cols).cast("binary").alias("value"))
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_struct(schema: StructType | str) -> StructType:
     """A schema given as a StructType or as DDL text (``"id int, n string"``)."""
     return schema if isinstance(schema, StructType) else DataType.fromDDL(schema)
@@ -89,7 +93,7 @@ def typed_fields(schema: StructType | str) -> list[Column]:
     """Columns of a parsed payload in the declared types."""
     out = []
     for f in as_struct(schema):
-        c = F.col(f.name)
+        c = F.col(_quoted(f.name))
         out.append((exact_integer(c, f.dataType) if isinstance(f.dataType, INTEGRAL_TYPES) else c).alias(f.name))
     return out
 
@@ -101,9 +105,8 @@ def decode_column(df: DataFrame, column: str, schema: StructType | str, keep: Se
     so each payload is parsed exactly once even when later filters read
     several fields.
     """
-    kept = [F.col(c) for c in keep]
-    raw = df.select(*kept, F.inline(F.array(decode_payload(F.col(column), schema))))
-    return raw.select(*[F.col(c) for c in keep], *typed_fields(schema))
+    raw = df.select(*[F.col(_quoted(c)) for c in keep], F.inline(F.array(decode_payload(F.col(_quoted(column)), schema))))
+    return raw.select(*[F.col(_quoted(c)) for c in keep], *typed_fields(schema))
 
 
 def decode_messages(df: DataFrame, schema: StructType | str, column: str = "value", keep: Sequence[str] = ()) -> DataFrame:
