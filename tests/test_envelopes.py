@@ -128,3 +128,14 @@ def test_bounded_envelopes_cover_input(spark, sf01):
         assert 1 <= len(recs) == d["n_records"] <= 97
         total.update(tuple(r[f] for f in FIELDS) for r in recs)
     assert total == Counter(tuple(r) for r in records.collect())
+
+
+def test_pack_then_unwrap_round_trips(spark, odd):
+    records = spark.read.parquet(f"{odd}/patient_records.parquet")
+    schema = "PatientId int, PatientName string, City string, PostCode string, Disease string"
+    docs = E.pack_envelope(records, F.pmod(F.col("PatientId"), F.lit(256)), FIELDS)
+    back = E.unwrap_envelope(docs, "body", schema, "$.record", keep=("bucket",), status=None)
+    assert Counter(tuple(r)[2:] for r in back.collect()) == Counter(tuple(r) for r in records.collect())
+    bounded = E.pack_bounded_envelopes(records, 500, FIELDS)
+    back = E.unwrap_envelope(bounded, "body", schema, "record", status=None)
+    assert Counter(tuple(r)[1:] for r in back.collect()) == Counter(tuple(r) for r in records.collect())
