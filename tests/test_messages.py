@@ -142,3 +142,74 @@ def test_encode_decode_round_trip_on_generated_text(spark):
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
     check()
+
+
+def python_decode(value, fields):
+    """The decoding rules read plainly, for payloads Python's JSON reader accepts.
+
+    Returns None when Python cannot read the payload (single quotes or
+    truncation), so the caller skips it.
+    """
+    if value is None:
+        return (None,) * len(fields)
+    try:
+        text = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return (None,) * len(fields)
+    try:
+        obj, _ = json.JSONDecoder().raw_decode(text.lstrip())
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return (None,) * len(fields)
+    out = []
+    for name, kind in fields:
+        v = obj.get(name)
+        if kind == "int":
+            ok = isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31
+            out.append(v if ok else None)
+        else:
+            out.append(None if v is None else v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False))
+    return tuple(out)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_decode_matches_plain_reading(spark, request, which):
+    folder = request.getfixturevalue(which)
+    schema = load_declared_schema(spark.read.parquet(f"{folder}/schema_fields.parquet"))
+    fields = [(f.name, "int" if f.dataType.simpleString() == "int" else "string") for f in schema]
+    msgs = spark.read.parquet(f"{folder}/patient_messages.parquet")
+    rows = M.decode_messages(msgs, schema, keep=("value",)).collect()
+    checked = 0
+    for r in rows:
+        want = python_decode(r["value"], fields)
+        if want is None:
+            continue
+        checked += 1
+        assert tuple(r[name] for name, _ in fields) == want, bytes(r["value"] or b"")[:200]
+    assert checked > 0.9 * len(rows)
+
+
+def test_schema_drift_matches_plain_reading(spark, sf01):
+    from collections import Counter
+
+    from scrubline.functions.json import utf8_text
+    from scrubline.operators.reports import undeclared_fields
+    from pyspark.sql import functions as F
+
+    msgs = spark.read.parquet(f"{sf01}/patient_messages.parquet")
+    declared = load_declared_schema(spark.read.parquet(f"{sf01}/schema_fields.parquet")).fieldNames()
+    keys = F.array_distinct(F.map_keys(F.from_json(utf8_text(F.col("value")), "map<string,string>")))
+    per_row = msgs.select("value", keys.alias("keys")).collect()
+    for r in per_row:
+        if r["value"] is None:
+            continue
+        try:
+            obj, _ = json.JSONDecoder().raw_decode(bytes(r["value"]).decode("utf-8").lstrip())
+        except (UnicodeDecodeError, ValueError):
+            continue
+        want = sorted(obj) if isinstance(obj, dict) else None
+        got = sorted(r["keys"]) if r["keys"] is not None else None
+        assert got == want
+    total = Counter(k for r in per_row if r["keys"] for k in r["keys"] if k not in declared)
+    assert dict(undeclared_fields(msgs, declared).collect()) == dict(total)
