@@ -94,6 +94,7 @@ def run_incremental(
     target: TableTarget,
     records: DataFrame | None = None,
     retries: int = 1,
+    quarantine: TableTarget | None = None,
 ) -> None:
     """One bounded load: publish ``records`` (if any), process all unread messages, stop.
 
@@ -102,13 +103,15 @@ def run_incremental(
     checkpoint makes the retry add each row once.  Errors found before the
     run starts (a checkpoint that does not belong to the table, an unknown
     transform) are raised at once.  If publishing succeeded and processing
-    failed, call again with ``records=None``.
+    failed, call again with ``records=None``.  With ``quarantine`` the
+    dropped messages of the run land in that side table, on its own
+    checkpoint.
     """
     if records is not None:
         publish_topic(records, source)
     attempt = 0
     while True:
-        queries = run_pipeline(spark, source, schema, steps, target, BOUNDED)
+        queries = run_pipeline(spark, source, schema, steps, target, BOUNDED, quarantine)
         try:
             run_to_end(queries)
             return

@@ -47,10 +47,12 @@ def test_restart_adds_nothing_and_republish_duplicates(spark, sf01, tmp_path):
     )
     source = TopicSpec.files(str(tmp_path / "topic"))
     target = TableTarget.local(str(tmp_path / "out"))
-    run_incremental(spark, source, schema, steps, target, records)
+    side = TableTarget.local(str(tmp_path / "out"), table="quarantine", checkpoints="quarantine_checkpoints")
+    run_incremental(spark, source, schema, steps, target, records, quarantine=side)
     assert read_table(spark, target.path).count() == 10
-    run_incremental(spark, source, schema, steps, target)
+    run_incremental(spark, source, schema, steps, target, quarantine=side)
     assert read_table(spark, target.path).count() == 10
+    assert read_table(spark, side.path).count() == 0
     run_incremental(spark, source, schema, steps, target, records)
     assert read_table(spark, target.path).count() == 20
     with pytest.raises(CheckpointMismatch):
