@@ -142,30 +142,46 @@ def run_landed_files(
     return append_stream(deidentify_records(records, steps), target, trigger)
 
 
-def _latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """Newest complete ``v=<n>`` snapshot under ``folder`` (optionally older than ``before``).
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(
+        (int(name[2:]) for name in paths.list_names(spark, folder) if name.startswith("v=") and name[2:].isdigit()),
+        reverse=True,
+    )
+
+
+def _latest_version(spark: SparkSession, folder: str) -> int | None:
+    """Number of the newest complete ``v=<n>`` snapshot under ``folder``.
 
     One listing of the folder, then completeness checks newest first; a
     snapshot is complete once its ``_SUCCESS`` marker exists.
     """
-    versions = sorted(
-        (int(name[2:]) for name in paths.list_names(spark, folder) if name.startswith("v=") and name[2:].isdigit()),
-        reverse=True,
-    )
-    for n in versions:
-        if before is not None and n >= before:
-            continue
+    for n in _versions(spark, folder):
         if paths.exists(spark, f"{folder}/v={n:020d}/_SUCCESS"):
-            return f"{folder}/v={n:020d}"
+            return n
     return None
 
 
+def _snapshot_path(folder: str, n: int) -> str:
+    return f"{folder}/v={n:020d}"
+
+
+def _write_next_snapshot(df: DataFrame, folder: str, latest: int | None) -> None:
+    """Write ``df`` as the snapshot after ``latest``.
+
+    Snapshots are numbered by the folder's own history, not by batch id, so
+    a new checkpoint (whose batch ids start again at 0) still writes newer
+    snapshots.  A snapshot left incomplete by a crash is overwritten.
+    """
+    n = 0 if latest is None else latest + 1
+    df.write.mode("overwrite").parquet(_snapshot_path(folder, n))
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete snapshot written by :func:`run_live_counts` or :func:`run_patient_state`."""
     latest = _latest_version(spark, folder)
     if latest is None:
         raise FileNotFoundError(f"no complete snapshot under {folder!r}")
-    return spark.read.parquet(latest)
+    return spark.read.parquet(_snapshot_path(folder, latest))
 
 
 def run_live_counts(
@@ -181,15 +197,16 @@ def run_live_counts(
     """Running record counts per ``keys``, published after every micro-batch.
 
     The counts live in the query's state store (in the checkpoint), so they
-    survive restarts.  After batch ``n`` the whole (small) result is written
-    as snapshot ``v=n``; a retried batch rewrites its own snapshot.
+    survive restarts.  After every micro-batch the whole (small) result is
+    written as the next snapshot ``v=<n>``; readers take the newest complete
+    one.
     """
     rows = deidentify_messages(read_topic(spark, source), schema, steps)
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"))
     folder = out_dir.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/v={batch_id:020d}")
+        _write_next_snapshot(batch, folder, _latest_version(batch.sparkSession, folder))
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     if trigger:
@@ -218,8 +235,9 @@ def run_patient_state(
     partition, offset) and merged into the table; a late message never
     replaces a newer one and merging the same messages again changes
     nothing.  With Delta the merge is a ``MERGE INTO``; with Parquet each
-    batch writes a new snapshot ``v=<batch>`` from the previous one, and a
-    retried batch rewrites its own snapshot.
+    batch writes the next snapshot ``v=<n>`` from the newest complete one.
+    Because the merge is idempotent, a batch re-run after a crash, or the
+    whole topic merged again from a new checkpoint, leaves the same table.
     """
     rows = deidentify_messages(read_topic(spark, source), schema, steps, keep=MESSAGE_ORDER)
     value_cols = [c for c in rows.columns if c not in MESSAGE_ORDER and c != key]
@@ -238,10 +256,10 @@ def run_patient_state(
                 f"WHEN MATCHED AND ({ordered}) THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
             )
             return
-        previous = _latest_version(batch.sparkSession, folder, before=batch_id)
-        current = None if previous is None else batch.sparkSession.read.parquet(previous)
-        merged = merge_latest(current, updates, key, MESSAGE_ORDER, value_cols)
-        merged.write.mode("overwrite").parquet(f"{folder}/v={batch_id:020d}")
+        session = batch.sparkSession
+        previous = _latest_version(session, folder)
+        current = None if previous is None else session.read.parquet(_snapshot_path(folder, previous))
+        _write_next_snapshot(merge_latest(current, updates, key, MESSAGE_ORDER, value_cols), folder, previous)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if trigger:

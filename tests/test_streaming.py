@@ -201,3 +201,53 @@ def test_kafka_topic_is_wired_to_the_kafka_source(spark):
         read_topic(spark, spec)
     with pytest.raises(ValueError):
         TopicSpec("kafka", servers="localhost:1").validate()
+
+
+def test_live_counts_survive_a_restart(spark, sf01, split_topic, tmp_path):
+    import time
+
+    from scrubline.operators.reports import count_by
+    from scrubline.streaming.pipeline import read_snapshot, run_live_counts
+
+    msgs, folder = split_topic
+    schema, steps = jobs.config(spark, sf01)
+    source = TopicSpec.files(folder, maxFilesPerTrigger=1)
+    out, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    q = run_live_counts(spark, source, schema, steps, out, ckpt, trigger={"processingTime": "0 seconds"})
+    start = time.time()
+    while not [p for p in q.recentProgress if p["numInputRows"]] and time.time() - start < 120:
+        time.sleep(0.2)
+    q.stop()
+    first = sum(r["records"] for r in read_snapshot(spark, out).collect())
+    drain(run_live_counts(spark, source, schema, steps, out, ckpt, trigger=BOUNDED))
+    want = multiset(count_by(deidentify_messages(msgs, schema, steps), ["Region", "Disease"], "records"))
+    assert 0 < first < sum(c[2] for c in want)
+    assert multiset(read_snapshot(spark, out)) == want
+
+
+def test_patient_state_survives_a_restart_and_replay(spark, sf01, split_topic, tmp_path):
+    import time
+
+    from scrubline.streaming.pipeline import read_snapshot, run_patient_state
+
+    msgs, folder = split_topic
+    schema, steps = jobs.config(spark, sf01)
+    source = TopicSpec.files(folder, maxFilesPerTrigger=2)
+    out, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    q = run_patient_state(spark, source, schema, steps, out, ckpt, trigger={"processingTime": "0 seconds"})
+    start = time.time()
+    while not [p for p in q.recentProgress if p["numInputRows"]] and time.time() - start < 120:
+        time.sleep(0.2)
+    q.stop()
+    drain(run_patient_state(spark, source, schema, steps, out, ckpt, trigger=BOUNDED))
+    want = multiset(jobs.latest_patient_records(spark, sf01))
+    cols = ["PatientId", "PatientName", "City", "PostCode", "Disease", "Region", "timestamp"]
+    assert multiset(read_snapshot(spark, out).select(*cols)) == want
+    # Merging the whole topic again, from a new checkpoint, writes newer
+    # snapshots that hold the same table.
+    from scrubline import paths
+
+    before = len(paths.list_names(spark, out))
+    drain(run_patient_state(spark, source, schema, steps, out, str(tmp_path / "ckpt2"), trigger=BOUNDED))
+    assert len(paths.list_names(spark, out)) > before
+    assert multiset(read_snapshot(spark, out).select(*cols)) == want
