@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, format: str = "parquet", schema=None) -> DataFrame:
     """The latest committed snapshot of a table written by a stream.
 
     For Spark's Parquet file sink the folder's commit log lists the
     committed files, so files of a batch that never committed are ignored
     and a reader never sees half a batch.  For Delta the transaction log
-    plays the same part.
+    plays the same part.  Pass ``schema`` to read a table that has no
+    committed file yet.
     """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     if format == "delta":
-        return spark.read.format("delta").load(path)
+        return reader.format("delta").load(path)
     if format == "parquet":
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     raise ValueError(f"unknown table format {format!r}; use 'parquet' or 'delta'")
 
 

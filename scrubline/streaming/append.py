@@ -78,10 +78,11 @@ def check_pairing(spark: SparkSession, target: TableTarget) -> None:
         raise ValueError(f"unknown table format {target.format!r}")
     if paths.overlaps(spark, target.path, target.checkpoint):
         raise CheckpointMismatch("the checkpoint must not lie inside the table or hold it")
+    used = _checkpoint_used(spark, target.checkpoint)
     recorded = paths.read_marker(spark, f"{target.checkpoint}/{TARGET_MARKER}")
-    if recorded is not None and recorded != paths.qualify(spark, target.path):
+    if used and recorded is not None and recorded != paths.qualify(spark, target.path):
         raise CheckpointMismatch(f"checkpoint {target.checkpoint!r} belongs to table {recorded!r}")
-    if _table_has_batches(spark, target) and not _checkpoint_used(spark, target.checkpoint):
+    if _table_has_batches(spark, target) and not used:
         raise CheckpointMismatch(f"table {target.path!r} already holds data; resume it with its own checkpoint")
 
 
@@ -94,9 +95,8 @@ def append_stream(df: DataFrame, target: TableTarget, trigger: dict | None = Non
     """
     spark = df.sparkSession
     check_pairing(spark, target)
-    marker = f"{target.checkpoint}/{TARGET_MARKER}"
-    if paths.read_marker(spark, marker) is None:
-        paths.write_marker(spark, marker, paths.qualify(spark, target.path))
+    if not _checkpoint_used(spark, target.checkpoint):
+        paths.write_marker(spark, f"{target.checkpoint}/{TARGET_MARKER}", paths.qualify(spark, target.path))
     writer = df.writeStream.format(target.format).outputMode("append").option("checkpointLocation", target.checkpoint)
     for k, v in options.items():
         writer = writer.option(k, v)

@@ -251,3 +251,17 @@ def test_patient_state_survives_a_restart_and_replay(spark, sf01, split_topic, t
     drain(run_patient_state(spark, source, schema, steps, out, str(tmp_path / "ckpt2"), trigger=BOUNDED))
     assert len(paths.list_names(spark, out)) > before
     assert multiset(read_snapshot(spark, out).select(*cols)) == want
+
+
+def test_a_failed_first_start_does_not_pin_the_checkpoint(spark, sf01, tmp_path):
+    from scrubline import paths
+    from scrubline.streaming.append import TARGET_MARKER
+
+    schema, steps = jobs.config(spark, sf01)
+    ckpt = str(tmp_path / "ckpt")
+    paths.write_marker(spark, f"{ckpt}/{TARGET_MARKER}", "file:/somewhere/else")
+    target = TableTarget(str(tmp_path / "table"), ckpt)
+    run_to_end(run_pipeline(spark, jobs.topic(sf01), schema, steps, target, BOUNDED))
+    assert read_table(spark, target.path).count() > 0
+    with pytest.raises(CheckpointMismatch):
+        run_pipeline(spark, jobs.topic(sf01), schema, steps, TableTarget(str(tmp_path / "other"), ckpt), BOUNDED)
