@@ -101,7 +101,8 @@ def pack_bounded_envelopes(df: DataFrame, max_records: int = 10_000, columns: Se
     if max_records < 1:
         raise ValueError("max_records must be positive")
     cols = list(columns or df.columns)
-    chunk = F.floor(F.monotonically_increasing_id() / F.lit(int(max_records)))
+    # Integer division: the generated ids exceed the exact range of doubles.
+    chunk = F.expr(f"monotonically_increasing_id() DIV {int(max_records)}")
     grouped = df.select(chunk.alias("chunk"), _record_struct(cols).alias("rec")).groupBy("chunk").agg(
         F.count(F.lit(1)).alias("n_records"), F.collect_list("rec").alias("records")
     )

@@ -34,7 +34,7 @@ def late_messages(messages: DataFrame, block_offsets: int = LATE_BLOCK_OFFSETS)
     offset before the current row skips copies of the same message.
     """
     m = messages.select("partition", "offset", "timestamp").withColumn(
-        "_block", F.floor(F.col("offset") / F.lit(int(block_offsets)))
+        "_block", F.expr(f"`offset` DIV {int(block_offsets)}")
     )
     blocks = m.groupBy("partition", "_block").agg(F.max("timestamp").alias("_block_max"))
     prior = Window.partitionBy("partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
