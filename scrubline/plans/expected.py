@@ -1,8 +1,8 @@
 """SQL statements of what some jobs return, for checking them with another engine.
 
 Each statement reads the input tables by name and states the result of the
-job of the same purpose with the shipped configuration.  They are plain
-ANSI-style SQL that DuckDB and Spark both accept.
+job of the same purpose with the shipped configuration, in DuckDB's dialect
+(JSON functions, ``timezone``, ``epoch_us``).
 """
 
 # Region of a city under the shipped roll-up groups (first group wins).
@@ -100,15 +100,28 @@ GROUP BY member
 
 LATE_MESSAGES_SQL = """
 WITH m AS (
-  SELECT DISTINCT "partition", "offset", "timestamp" FROM patient_messages
+  SELECT DISTINCT "partition", "offset", timezone('UTC', "timestamp") AS ts FROM patient_messages
 ), w AS (
-  SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
-                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  SELECT *, max(ts) OVER (PARTITION BY "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
   FROM m
 )
-SELECT "partition", "offset", "timestamp", epoch_us(earlier) - epoch_us("timestamp") AS lag_us
+SELECT "partition", "offset", ts AS "timestamp", epoch_us(earlier) - epoch_us(ts) AS lag_us
 FROM w
-WHERE "timestamp" < earlier
+WHERE ts < earlier
+"""
+
+FAILED_FETCHES_SQL = """
+SELECT response_id, status_code, reason FROM (
+  SELECT response_id, status_code,
+         CASE WHEN status_code <> 200 THEN 'http_error'
+              WHEN body IS NULL OR NOT json_valid(body) THEN 'no_record_array'
+              WHEN coalesce(json_type(body, '$.record'), '') <> 'ARRAY' THEN 'no_record_array'
+              WHEN json_array_length(body, '$.record') = 0 THEN 'empty'
+         END AS reason
+  FROM api_responses
+) r
+WHERE reason IS NOT NULL
 """
 
 ALL_MESSAGES_SQL = """

@@ -7,7 +7,7 @@ import pytest
 from scrubline.plans import expected, jobs
 from tests.conftest import duck_rows, multiset, rows_of
 
-TABLES = ["patient_records", "patient_messages", "postcode_lookups", "schema_fields", "transform_steps"]
+TABLES = ["patient_records", "patient_messages", "postcode_lookups", "schema_fields", "transform_steps", "api_responses"]
 
 CASES = [
     (jobs.batch_deidentify_records, expected.DEIDENTIFIED_RECORDS_SQL),
@@ -22,6 +22,8 @@ CASES = [
     (jobs.filter_locations_job, expected.ENGLAND_WALES_LOCATIONS_SQL),
     (jobs.load_declared_schema, expected.DECLARED_FIELDS_SQL),
     (jobs.rollup_lookup_table, expected.ROLLUP_MEMBERS_SQL),
+    (jobs.failed_api_fetches, expected.FAILED_FETCHES_SQL),
+    (jobs.late_message_report, expected.LATE_MESSAGES_SQL),
 ]
 
 
@@ -45,7 +47,7 @@ def test_job_matches_sql(spark, request, which, job, sql):
     assert got == want
 
 
-@pytest.mark.parametrize("job, sql", [(jobs.late_message_report, expected.LATE_MESSAGES_SQL), (jobs.read_topic, expected.ALL_MESSAGES_SQL)])
+@pytest.mark.parametrize("job, sql", [(jobs.read_topic, expected.ALL_MESSAGES_SQL)])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_message_jobs_match_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
