@@ -22,8 +22,7 @@ def split_topic(spark, sf01, tmp_path):
     """The sf0.01 topic cut into five files, to stream in five micro-batches."""
     msgs = jobs.messages_batch(spark, sf01)
     folder = str(tmp_path / "topic")
-    for i in range(5):
-        msgs.where(f"partition % 5 = {i}").coalesce(1).write.mode("append").parquet(folder)
+    msgs.repartition(5).write.parquet(folder)
     return msgs, folder
 
 
