@@ -246,14 +246,19 @@ def run_patient_state(
     def merge(batch: DataFrame, batch_id: int) -> None:
         updates = merge_latest(None, batch, key, MESSAGE_ORDER, value_cols)
         if format == "delta":
+            if not paths.has_entries(batch.sparkSession, f"{folder}/_delta_log"):
+                updates.write.format("delta").save(folder)
+                return
             updates.createOrReplaceTempView("_patient_updates")
-            ordered = " OR ".join(
-                "(" + " AND ".join([f"u.{c} = t.{c}" for c in MESSAGE_ORDER[:i]] + [f"u.{MESSAGE_ORDER[i]} > t.{MESSAGE_ORDER[i]}"]) + ")"
+            newer = " OR ".join(
+                "("
+                + " AND ".join([f"u.`{c}` = t.`{c}`" for c in MESSAGE_ORDER[:i]] + [f"u.`{MESSAGE_ORDER[i]}` > t.`{MESSAGE_ORDER[i]}`"])
+                + ")"
                 for i in range(len(MESSAGE_ORDER))
             )
             batch.sparkSession.sql(
-                f"MERGE INTO delta.`{folder}` t USING _patient_updates u ON t.{key} = u.{key} "
-                f"WHEN MATCHED AND ({ordered}) THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+                f"MERGE INTO delta.`{folder}` t USING _patient_updates u ON t.`{key}` = u.`{key}` "
+                f"WHEN MATCHED AND ({newer}) THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
             )
             return
         session = batch.sparkSession
