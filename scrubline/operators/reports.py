@@ -76,6 +76,28 @@ def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, name: str =
     return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
 
 
+# Sketch size (log2 of buckets) of mergeable distinct-count sketches: about
+# 0.8% relative standard error.
+SKETCH_LG_K = 14
+
+
+def distinct_sketches(df: DataFrame, keys: Sequence, col: str, name: str = "sketch", lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One mergeable HyperLogLog sketch of distinct ``col`` per group.
+
+    Sketches of disjoint slices (for example one per day) union into the
+    sketch of the whole, so a recurring report can keep them and merge a few
+    hundred small binaries instead of rescanning every row.
+    """
+    return df.groupBy(*keys).agg(F.hll_sketch_agg(col, lg_k).alias(name))
+
+
+def estimate_from_sketches(sketches: DataFrame, keys: Sequence[str], name: str = "patients_estimate", sketch: str = "sketch") -> DataFrame:
+    """Distinct-count estimate per group from the union of its sketches."""
+    return sketches.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_union_agg(sketch, True)).cast("double").alias(name)
+    )
+
+
 def small_cells(df: DataFrame, keys: Sequence[str], id_col: str, k: int = 5) -> DataFrame:
     """Groups of ``keys`` shared by fewer than ``k`` distinct ids: ``*keys, patients, records``."""
     counted = counts_and_distinct(df, keys, id_col, "records", "patients")

@@ -223,8 +223,15 @@ def disease_counts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_patients_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct patients per region (HyperLogLog++, about 1% error)."""
-    return reports.approx_distinct_by(_deidentified(spark, data_dir), ["Region"], "PatientId")
+    """Estimated distinct patients per region, from mergeable per-day sketches.
+
+    One HyperLogLog sketch per (Region, producer day) is built in the same
+    pass as the de-identification; the daily sketches union into the
+    estimate for the whole output (about 0.8% standard error).
+    """
+    rows = _deidentified(spark, data_dir, keep=("timestamp",))
+    daily = reports.distinct_sketches(rows, ["Region", reports.utc_day(F.col("timestamp")).alias("day")], "PatientId")
+    return reports.estimate_from_sketches(daily, ["Region"])
 
 
 def small_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from scrubline.operators import reports
 from scrubline.plans import jobs
@@ -181,3 +182,13 @@ def test_region_daily_and_postcode_cells(spark, folder):
         patients[cut(r["PostCode"])].add(r["PatientId"])
     cells = {r["PostCode"]: (r["records"], r["patients"]) for r in jobs.postcode_outward_cells(spark, folder).collect()}
     assert cells == {k: (records[k], len(patients[k])) for k in records}
+
+
+def test_sketches_of_slices_merge_into_the_whole(spark):
+    ids = spark.range(0, 50_000).selectExpr("CAST(id % 20000 AS INT) AS pid", "id % 3 AS g", "id % 2 AS half")
+    whole = dict(reports.estimate_from_sketches(reports.distinct_sketches(ids, ["g"], "pid"), ["g"]).collect())
+    halves = reports.distinct_sketches(ids, ["g", "half"], "pid")
+    merged = dict(reports.estimate_from_sketches(halves, ["g"]).collect())
+    assert whole == merged
+    exact = {r["g"]: r["n"] for r in ids.groupBy("g").agg(F.countDistinct("pid").alias("n")).collect()}
+    assert all(abs(merged[g] - exact[g]) <= 0.05 * exact[g] for g in exact)
