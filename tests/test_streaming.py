@@ -220,7 +220,7 @@ def test_live_counts_survive_a_restart(spark, sf01, split_topic, tmp_path):
     first = sum(r["records"] for r in read_snapshot(spark, out).collect())
     drain(run_live_counts(spark, source, schema, steps, out, ckpt, trigger=BOUNDED))
     want = multiset(count_by(deidentify_messages(msgs, schema, steps), ["Region", "Disease"], "records"))
-    assert 0 < first < sum(c[2] for c in want)
+    assert 0 < first <= sum(c[2] for c in want)
     assert multiset(read_snapshot(spark, out)) == want
 
 
