@@ -22,7 +22,7 @@ from scrubline.operators.records import bodies_to_lines, parse_record_bodies, ar
 from scrubline.operators.state import latest_per_key
 from scrubline.operators.synthetic import generate_records as generate
 from scrubline.plans.chain import REQUIRED, deidentify_messages, deidentify_records
-from scrubline.sinks.files import export_table as export, write_json_records as write_json
+from scrubline.sinks.files import append_batch, export_table as export, write_json_records as write_json
 from scrubline.sinks.topic import publish_raw, publish_topic as publish
 from scrubline.sources.tables import read_parquet_dir as read_dir, read_table as read_committed
 from scrubline.sources.topic import TopicSpec, read_topic as stream_topic, read_topic_batch
@@ -295,7 +295,7 @@ def failed_api_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _append_batch(spark, rows: DataFrame, label: str) -> DataFrame:
     out = paths.new_workspace(spark, label) + "/table"
-    rows.write.mode("append").parquet(out)
+    append_batch(rows, out)
     return spark.read.parquet(out)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scrubline import paths
 from scrubline.paths import overlaps
 from scrubline.sources.tables import read_table
 
@@ -28,3 +29,22 @@ def export_table(spark: SparkSession, src: str, dst: str, format: str = "parquet
         raise ValueError(f"export destination {dst!r} overlaps source {src!r}")
     read_table(spark, src, format).write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst)
+
+
+def append_batch(df: DataFrame, path: str, format: str = "parquet") -> None:
+    """Append a batch of rows to a table.
+
+    Delta tables take batch and stream appends alike.  A Parquet folder that
+    a stream maintains through Spark's file sink is read through the sink's
+    commit log, so files appended beside it would never be seen; such a
+    folder is refused, and backfills go to their own table instead.
+    """
+    spark = df.sparkSession
+    if format == "delta":
+        df.write.format("delta").mode("append").save(path)
+        return
+    if format != "parquet":
+        raise ValueError(f"unknown table format {format!r}; use 'parquet' or 'delta'")
+    if paths.exists(spark, f"{path.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{path!r} is maintained by a stream; a batch append would not be visible to its readers")
+    df.write.mode("append").parquet(path)
