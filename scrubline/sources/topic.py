@@ -51,6 +51,16 @@ class TopicSpec:
     def files(path: str, glob: str | None = None, topic: str | None = None, min_partitions: int | None = None, **options) -> TopicSpec:
         return TopicSpec("files", path=path, glob=glob, topic=topic, options=options, min_partitions=min_partitions)
 
+    @staticmethod
+    def from_config(config: dict) -> TopicSpec:
+        """A topic from transport settings: ``{"broker", "topic"}`` for Kafka,
+        or ``{"path"}`` (and optionally ``"topic"``) for a file topic."""
+        if config.get("broker"):
+            return TopicSpec.kafka(config["broker"], config.get("topic"))
+        if config.get("path"):
+            return TopicSpec.files(config["path"], topic=config.get("topic"))
+        raise ValueError("transport settings need a broker or a path")
+
     def validate(self) -> None:
         if self.kind == "kafka":
             if not self.servers or not self.topic:

@@ -264,3 +264,12 @@ def test_a_failed_first_start_does_not_pin_the_checkpoint(spark, sf01, tmp_path)
     assert read_table(spark, target.path).count() > 0
     with pytest.raises(CheckpointMismatch):
         run_pipeline(spark, jobs.topic(sf01), schema, steps, TableTarget(str(tmp_path / "other"), ckpt), BOUNDED)
+
+
+def test_topic_from_transport_settings():
+    kafka = TopicSpec.from_config({"broker": "localhost:9092", "topic": "patients", "data_file": "x.json"})
+    assert (kafka.kind, kafka.servers, kafka.topic) == ("kafka", "localhost:9092", "patients")
+    files = TopicSpec.from_config({"path": "/data/topic"})
+    assert (files.kind, files.path) == ("files", "/data/topic")
+    with pytest.raises(ValueError):
+        TopicSpec.from_config({})
