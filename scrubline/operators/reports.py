@@ -71,11 +71,6 @@ def counts_and_distinct(df: DataFrame, keys: Sequence[str], distinct_col: str, c
     )
 
 
-def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, name: str = "patients_estimate", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` per group (relative error ``rsd``)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
-
-
 # Sketch size (log2 of buckets) of mergeable distinct-count sketches: about
 # 0.8% relative standard error.
 SKETCH_LG_K = 14

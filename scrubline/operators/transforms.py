@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions.lookup import invert_groups, normalise_groups, rollup_expr
+from scrubline.functions.lookup import normalise_groups, rollup_expr
 from scrubline.functions.text import first_section
 
 Step = Mapping
@@ -134,13 +134,6 @@ def steps_from_config(config: Mapping) -> list[dict]:
     return out
 
 
-def rollup_lookup(spark, steps: Sequence[Step]) -> DataFrame:
-    """Member-to-label table of the first Rollup step; earliest group wins."""
-    rollups = [s for s in steps if s.get("type") == "Rollup"]
-    lookup = invert_groups(rollups[0].get("mapping")) if rollups else {}
-    return spark.createDataFrame(sorted(lookup.items()), "member string, label string")
-
-
 def rollup_lookup_table(steps_df: DataFrame) -> DataFrame:
     """Member-to-label rows of the Rollup step, computed over the steps table.
 

@@ -41,8 +41,3 @@ def stream_landed_bodies(spark: SparkSession, path: str, **options) -> DataFrame
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-
-
-def records_from_bodies(df: DataFrame, schema: StructType, body: str = "body", mode: str = "array") -> DataFrame:
-    """Typed records from a table of landed file bodies (see :func:`parse_record_bodies`)."""
-    return parse_record_bodies(df, schema, body, mode)

@@ -163,3 +163,22 @@ def test_steps_table_and_lookup(spark, sf001):
     assert [s["type"] for s in steps] == ["Rollup", "Replace", "RemoveLastSection"]
     lookup = dict(T.rollup_lookup_table(steps_df).collect())
     assert lookup == {m: label for label, members in GROUPS for m in members}
+
+
+def test_many_groups_use_a_map_with_the_same_result(spark):
+    from scrubline.functions import lookup
+
+    # Made-up groups: twelve labels, members overlapping between neighbours.
+    groups = [(f"G{i}", [f"c{i}", f"c{i + 1}", f"x{i}"]) for i in range(12)]
+    values = [f"c{i}" for i in range(14)] + ["x3", "C1", " c1", "", None]
+    df = one_col(spark, values, "City")
+    many = T.rollup_values(df, "City", "Region", groups, "Other").collect()
+    saved = lookup.MAP_LOOKUP_GROUPS
+    lookup.MAP_LOOKUP_GROUPS = 1000
+    try:
+        chain = T.rollup_values(df, "City", "Region", groups, "Other").collect()
+    finally:
+        lookup.MAP_LOOKUP_GROUPS = saved
+    assert many == chain
+    assert dict((r["City"], r["Region"]) for r in many if r["City"])["c1"] == "G0"
+    assert [r["Region"] for r in many[-3:]] == ["Other", "Other", "Other"]
