@@ -21,3 +21,16 @@ def is_cut_unchanged(col: Column, sep: str = " ") -> Column:
     """True for non-empty values that :func:`first_section` leaves whole."""
     pos = F.instr(col, sep)
     return col.isNotNull() & (F.length(col) > 0) & (pos <= 1)
+
+
+def cut_outcome(col: Column, sep: str = " ") -> Column:
+    """How :func:`first_section` treats a value: ``cut``, ``no_separator``,
+    ``leading_separator``, ``empty`` or ``null``."""
+    pos = F.instr(col, sep)
+    return (
+        F.when(col.isNull(), F.lit("null"))
+        .when(F.length(col) == 0, F.lit("empty"))
+        .when(pos == 0, F.lit("no_separator"))
+        .when(pos == 1, F.lit("leading_separator"))
+        .otherwise(F.lit("cut"))
+    )

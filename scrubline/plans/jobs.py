@@ -19,6 +19,7 @@ from scrubline.operators import envelopes, messages, reports, schema as schema_o
 from scrubline.operators.locations import filter_locations, usable_locations
 from scrubline.operators.preview import preview
 from scrubline.operators.records import bodies_to_lines, parse_record_bodies, array_elements
+from scrubline.functions.text import cut_outcome
 from scrubline.operators.state import latest_per_key
 from scrubline.operators.synthetic import generate_records as generate
 from scrubline.plans.chain import REQUIRED, deidentify_messages, deidentify_records
@@ -503,3 +504,16 @@ def postcode_outward_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = _deidentified(spark, data_dir)
     return reports.counts_and_distinct(rows, ["PostCode"], "PatientId")
+
+
+def postcode_cut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept messages by what the postcode cut did to them.
+
+    ``cut`` values lost their inward part; ``no_separator`` and
+    ``leading_separator`` values passed whole and may still be full
+    postcodes; ``empty`` and ``null`` carried none.  The summary beside
+    the row-level unmasked-postcode audit.
+    """
+    schema, _ = config(spark, data_dir)
+    kept = transforms.require_fields(messages.decode_messages(messages_batch(spark, data_dir), schema), REQUIRED)
+    return reports.count_by(kept, [cut_outcome(F.col("PostCode")).alias("outcome")])

@@ -192,3 +192,17 @@ def test_sketches_of_slices_merge_into_the_whole(spark):
     assert whole == merged
     exact = {r["g"]: r["n"] for r in ids.groupBy("g").agg(F.countDistinct("pid").alias("n")).collect()}
     assert all(abs(merged[g] - exact[g]) <= 0.05 * exact[g] for g in exact)
+
+
+def test_postcode_cut_outcomes(spark, folder):
+    def kind(pc):
+        if pc is None:
+            return "null"
+        if pc == "":
+            return "empty"
+        i = pc.find(" ")
+        return "no_separator" if i < 0 else "leading_separator" if i == 0 else "cut"
+
+    rows = decoded_rows(spark, folder)
+    want = Counter(kind(r["PostCode"]) for r in rows if outcome(r) == "kept")
+    assert dict(jobs.postcode_cut_outcomes(spark, folder).collect()) == dict(want)
