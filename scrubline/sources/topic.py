@@ -87,7 +87,8 @@ def read_topic(spark: SparkSession, source: TopicSpec) -> DataFrame:
         for k, v in source.options.items():
             reader = reader.option(k, v)
         return reader.load()
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    # Oldest files first: the file-topic counterpart of the earliest offsets.
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", False)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
     for k, v in source.options.items():
