@@ -273,3 +273,45 @@ def test_topic_from_transport_settings():
     assert (files.kind, files.path) == ("files", "/data/topic")
     with pytest.raises(ValueError):
         TopicSpec.from_config({})
+
+
+def test_stop_in_the_middle_of_a_batch_then_resume(spark, sf01, split_topic, tmp_path):
+    import time
+
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+
+    from scrubline.operators import transforms
+
+    msgs, folder = split_topic
+    schema, steps = jobs.config(spark, sf01)
+    source = TopicSpec.files(folder, maxFilesPerTrigger=1)
+    target = TableTarget.local(str(tmp_path / "out"))
+    slow_flag = tmp_path / "slow"
+
+    def maybe_slow(s):
+        import os
+        import time as t
+
+        if os.path.exists(slow_flag):
+            t.sleep(5)
+        return s
+
+    slow = F.pandas_udf(lambda s: maybe_slow(s), StringType())
+    transforms.DEFAULT_REGISTRY["Slow"] = lambda df, step: df.withColumn(step["name"], slow(F.col(step["name"])))
+    try:
+        chain = steps + [{"name": "City", "type": "Slow"}]
+        [q] = run_pipeline(spark, source, schema, chain, target, {"processingTime": "0 seconds"})
+        start = time.time()
+        while not [p for p in q.recentProgress if p["numInputRows"]] and time.time() - start < 120:
+            time.sleep(0.1)
+        slow_flag.touch()
+        time.sleep(2)
+        q.stop()
+        committed = read_table(spark, target.path).count()
+        slow_flag.unlink()
+        run_to_end(run_pipeline(spark, source, schema, chain, target, BOUNDED))
+    finally:
+        del transforms.DEFAULT_REGISTRY["Slow"]
+    assert committed < msgs.count()
+    assert multiset(read_table(spark, target.path)) == multiset(deidentify_messages(msgs, schema, steps))
