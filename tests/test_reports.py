@@ -206,3 +206,14 @@ def test_postcode_cut_outcomes(spark, folder):
     rows = decoded_rows(spark, folder)
     want = Counter(kind(r["PostCode"]) for r in rows if outcome(r) == "kept")
     assert dict(jobs.postcode_cut_outcomes(spark, folder).collect()) == dict(want)
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark, sf001):
+    before = sorted(map(tuple, jobs.daily_intake_counts(spark, sf001).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        after = sorted(map(tuple, jobs.daily_intake_counts(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
