@@ -16,7 +16,8 @@ def publish_messages(messages: DataFrame, sink: TopicSpec) -> None:
     Kafka assigns partitions and offsets itself.  A file topic stands in for
     a broker: each writing task appends one file that acts as a new
     partition, numbered after the files already there, with offsets from 0
-    in write order, so (partition, offset) never repeats across runs.  The
+    in write order, so (partition, offset) never repeats across runs (file
+    topics take one publisher at a time; Kafka takes any number).  The
     write returns only after the files are committed.  Nothing removes
     duplicates: a second run publishes everything again.
     """
