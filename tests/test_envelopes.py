@@ -139,3 +139,27 @@ def test_pack_then_unwrap_round_trips(spark, odd):
     bounded = E.pack_bounded_envelopes(records, 500, FIELDS)
     back = E.unwrap_envelope(bounded, "body", schema, "record", status=None)
     assert Counter(tuple(r)[1:] for r in back.collect()) == Counter(tuple(r) for r in records.collect())
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_double_wrapped_records_match_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    want = Counter()
+    for r in spark.read.parquet(f"{folder}/api_responses.parquet").collect():
+        if r["status_code"] != 200 or r["body"] is None:
+            continue
+        try:
+            doc = json.loads(r["body"])
+        except ValueError:
+            continue
+        inner = doc.get("record") if isinstance(doc, dict) else None
+        arr = inner.get("record") if isinstance(inner, dict) else None
+        if not isinstance(arr, list):
+            continue
+        for i, rec in enumerate(arr):
+            rec = rec if isinstance(rec, dict) else {}
+            name = rec.get("PatientName")
+            name = name if name is None or isinstance(name, str) else json.dumps(name, separators=(",", ":"), ensure_ascii=False)
+            want[(r["response_id"], i, as_int32(rec.get("PatientId")), name)] += 1
+    got = Counter((r["response_id"], r["position"], r["PatientId"], r["PatientName"]) for r in jobs.unwrap_envelope(spark, folder).collect())
+    assert got == want and want
