@@ -163,3 +163,17 @@ def test_double_wrapped_records_match_python(spark, request, which):
             want[(r["response_id"], i, as_int32(rec.get("PatientId")), name)] += 1
     got = Counter((r["response_id"], r["position"], r["PatientId"], r["PatientName"]) for r in jobs.unwrap_envelope(spark, folder).collect())
     assert got == want and want
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_record_file_fields_match_python(spark, request, which):
+    from tests.test_messages import python_decode
+
+    folder = request.getfixturevalue(which)
+    fields = [("PatientId", "int")] + [(f, "string") for f in FIELDS[1:]]
+    want = Counter()
+    for f in spark.read.parquet(f"{folder}/record_files.parquet").collect():
+        for rec in python_array_elements(f["body"]) or []:
+            want[python_decode(json.dumps(rec).encode(), fields)] += 1
+    got = Counter(tuple(r) for r in jobs.read_json_records(spark, folder).collect())
+    assert got == want and want
