@@ -81,5 +81,7 @@ def declared_fields(fields_df: DataFrame) -> DataFrame:
 
 def load_declared_schema(fields_df: DataFrame) -> StructType:
     """The record schema declared by a field table, fields in ``field_no`` order."""
-    rows = fields_df.orderBy("field_no").collect()
+    # A handful of configuration rows: sort them here rather than plan a
+    # distributed sort.
+    rows = sorted(fields_df.collect(), key=lambda r: r["field_no"])
     return schema_from_fields([r.asDict() for r in rows])

@@ -111,7 +111,7 @@ def steps_from_table(steps_df: DataFrame) -> list[dict]:
     The table holds a handful of rows and never grows with the data.
     """
     out = []
-    for row in steps_df.orderBy("step_no").collect():
+    for row in sorted(steps_df.collect(), key=lambda r: r["step_no"]):
         step = row.asDict(recursive=True)
         if step.get("mapping") is not None:
             step["mapping"] = [(g["label"], list(g["members"] or [])) for g in step["mapping"]]

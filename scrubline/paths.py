@@ -67,6 +67,24 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(qualified path, total size, newest modification time) of a file or folder.
+
+    Changes whenever a file under ``path`` is written, so it can key a cache
+    of values read from that path.
+    """
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    if not status.isDirectory():
+        return (str(status.getPath()), status.getLen(), status.getModificationTime())
+    files = [s for s in fs.listStatus(p) if not s.isDirectory()]
+    return (
+        str(status.getPath()),
+        sum(s.getLen() for s in files),
+        max([s.getModificationTime() for s in files], default=status.getModificationTime()),
+    )
+
+
 def overlaps(spark: SparkSession, a: str, b: str) -> bool:
     """True when one path equals or lies inside the other."""
     qa, qb = qualify(spark, a) + "/", qualify(spark, b) + "/"

@@ -11,6 +11,8 @@ reads its whole input.
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,11 +68,23 @@ def spread_topic(spark: SparkSession, data_dir: str) -> TopicSpec:
     return topic(data_dir, spark.sparkContext.defaultParallelism)
 
 
+_CONFIG_CACHE: dict[tuple, tuple] = {}
+
+
 def config(spark: SparkSession, data_dir: str):
-    """Declared schema and transform steps (small configuration tables)."""
-    schema = schema_ops.load_declared_schema(table(spark, data_dir, "schema_fields"))
-    steps = transforms.steps_from_table(table(spark, data_dir, "transform_steps"))
-    return schema, steps
+    """Declared schema and transform steps (small configuration tables).
+
+    Every job needs them, so they are read once per folder and kept, keyed
+    by the files' size and modification time; a changed file is read again.
+    """
+    base = data_dir.rstrip("/")
+    key = tuple(paths.fingerprint(spark, f"{base}/{name}.parquet") for name in ("schema_fields", "transform_steps"))
+    if key not in _CONFIG_CACHE:
+        schema = schema_ops.load_declared_schema(table(spark, data_dir, "schema_fields"))
+        steps = transforms.steps_from_table(table(spark, data_dir, "transform_steps"))
+        _CONFIG_CACHE[key] = (schema, steps)
+    schema, steps = _CONFIG_CACHE[key]
+    return schema, copy.deepcopy(steps)
 
 
 def messages_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +113,7 @@ def _records(spark, data_dir):
 
 
 def _steps(spark, data_dir):
-    return transforms.steps_from_table(table(spark, data_dir, "transform_steps"))
+    return config(spark, data_dir)[1]
 
 
 def _step(steps, kind):
@@ -167,12 +181,12 @@ def upload_record_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message decoded to the five record columns, nothing dropped."""
-    schema = schema_ops.load_declared_schema(table(spark, data_dir, "schema_fields"))
+    schema, _ = config(spark, data_dir)
     return messages.decode_messages(messages_batch(spark, data_dir), schema)
 
 
 def _outcomes(spark, data_dir, keep=()):
-    schema = schema_ops.load_declared_schema(table(spark, data_dir, "schema_fields"))
+    schema, _ = config(spark, data_dir)
     decoded = messages.decode_messages(messages_batch(spark, data_dir), schema, "value", keep)
     return messages.with_outcome(decoded, schema)
 
@@ -196,7 +210,7 @@ def republished_payload_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload member names outside the declared schema, with their message counts."""
-    declared = schema_ops.load_declared_schema(table(spark, data_dir, "schema_fields")).fieldNames()
+    declared = config(spark, data_dir)[0].fieldNames()
     return reports.undeclared_fields(messages_batch(spark, data_dir), declared)
 
 
@@ -253,7 +267,7 @@ def unmasked_postcode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records of every landed record file (array files)."""
-    schema = schema_ops.load_declared_schema(table(spark, data_dir, "schema_fields"))
+    schema, _ = config(spark, data_dir)
     return parse_record_bodies(table(spark, data_dir, "record_files"), schema, "body", "array")
 
 
@@ -277,13 +291,13 @@ def convert_record_files_to_lines(spark: SparkSession, data_dir: str) -> DataFra
 
 def ingest_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records of successful store responses, by response and position."""
-    schema = schema_ops.load_declared_schema(table(spark, data_dir, "schema_fields"))
+    schema, _ = config(spark, data_dir)
     return envelopes.unwrap_envelope(table(spark, data_dir, "api_responses"), "body", schema, "record", keep=("response_id",))
 
 
 def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records of responses the store wrapped twice (path record.record)."""
-    schema = schema_ops.load_declared_schema(table(spark, data_dir, "schema_fields"))
+    schema, _ = config(spark, data_dir)
     return envelopes.unwrap_envelope(
         table(spark, data_dir, "api_responses"), "body", schema, DOUBLE_WRAPPED_PATH, keep=("response_id",)
     )
@@ -326,7 +340,7 @@ def generate_records(spark: SparkSession, data_dir: str, n: int = 1000, seed: in
 
 def generate_synthetic_patients(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """Synthetic records written as JSON (replacing earlier output) and read back."""
-    schema = schema_ops.load_declared_schema(table(spark, data_dir, "schema_fields"))
+    schema, _ = config(spark, data_dir)
     out = paths.new_workspace(spark, "synthetic") + "/json"
     write_json(generate_records(spark, data_dir, n, seed), out)
     return spark.read.schema(schema).json(out)
@@ -334,7 +348,7 @@ def generate_synthetic_patients(spark: SparkSession, data_dir: str, n: int = 100
 
 def write_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record batch written as JSON files and read back under the declared schema."""
-    schema = schema_ops.load_declared_schema(table(spark, data_dir, "schema_fields"))
+    schema, _ = config(spark, data_dir)
     out = paths.new_workspace(spark, "json") + "/records"
     write_json(_records(spark, data_dir), out)
     return spark.read.schema(schema).json(out)
@@ -374,7 +388,7 @@ def produce_from_api_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_synthetic_records(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """Synthetic records published to a topic, read back and decoded."""
-    schema = schema_ops.load_declared_schema(table(spark, data_dir, "schema_fields"))
+    schema, _ = config(spark, data_dir)
     sink = _fresh_topic(spark, "publish-synthetic")
     publish(generate_records(spark, data_dir, n, seed), sink, RECORD_COLUMNS)
     return messages.decode_messages(read_topic_batch(spark, sink), schema)
