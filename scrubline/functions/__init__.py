@@ -5,22 +5,21 @@ value roll-ups and repeatable random draws.  All of them are built from
 from scrubline.functions.json import (
     record_json,
     utf8_text,
-    parse_json,
     json_array_elements,
     strip_bom,
 )
-from scrubline.functions.text import first_section, is_cut_unchanged
+from scrubline.functions.text import cut_outcome, first_section, is_cut_unchanged
 from scrubline.functions.lookup import invert_groups, rollup_expr
 from scrubline.functions.draws import draw_index, draw_from
 
 __all__ = [
     "record_json",
     "utf8_text",
-    "parse_json",
     "json_array_elements",
     "strip_bom",
     "first_section",
     "is_cut_unchanged",
+    "cut_outcome",
     "invert_groups",
     "rollup_expr",
     "draw_index",

@@ -31,11 +31,6 @@ def strip_bom(col: Column) -> Column:
     return F.regexp_replace(col, "^" + BYTE_ORDER_MARK, "")
 
 
-def parse_json(text: Column, schema: DataType | str) -> Column:
-    """Permissive parse of JSON text under ``schema``; NULL when unparsable."""
-    return F.from_json(text, schema)
-
-
 def json_array_elements(text: Column) -> Column:
     """The elements of a JSON array as their raw JSON text.
 
