@@ -1,7 +1,7 @@
 """Command line: run the de-identification stream or any job.
 
     python -m scrubline deidentify --config DIR (--topic-dir DIR | --kafka SERVERS --topic NAME)
-                                   (--target DIR | --remote URI) [--once]
+                                   (--target DIR | --remote URI) [--once] [--quarantine]
     python -m scrubline job NAME --data DIR --out PATH
 
 ``--config`` holds ``schema_fields.parquet`` and ``transform_steps.parquet``.
@@ -20,7 +20,7 @@ from scrubline.operators.schema import load_declared_schema
 from scrubline.operators.transforms import steps_from_table
 from scrubline.session import build_session
 from scrubline.sources.topic import TopicSpec
-from scrubline.streaming.append import make_target
+from scrubline.streaming.append import TableTarget, make_target
 from scrubline.streaming.pipeline import BOUNDED, run_pipeline, run_to_end
 
 
@@ -32,7 +32,14 @@ def _deidentify(spark, args) -> None:
     else:
         source = TopicSpec.files(args.topic_dir)
     target = make_target("remote", args.remote) if args.remote else make_target("local", args.target)
-    queries = run_pipeline(spark, source, schema, steps, target, BOUNDED if args.once else None)
+    side = None
+    if args.quarantine:
+        side = (
+            make_target("remote", args.remote.rstrip("/") + "_quarantine")
+            if args.remote
+            else TableTarget.local(args.target, table="quarantine", checkpoints="quarantine_checkpoints")
+        )
+    queries = run_pipeline(spark, source, schema, steps, target, BOUNDED if args.once else None, side)
     if args.once:
         run_to_end(queries)
     else:
@@ -61,6 +68,7 @@ def main(argv: list[str] | None = None) -> None:
     dst.add_argument("--target")
     dst.add_argument("--remote")
     d.add_argument("--once", action="store_true")
+    d.add_argument("--quarantine", action="store_true", help="keep dropped messages, with the reason, in a side table")
     j = sub.add_parser("job", help="run one job over a folder of input tables")
     j.add_argument("name")
     j.add_argument("--data", required=True)
