@@ -14,6 +14,7 @@ FIELDS = ["PatientId", "PatientName", "City", "PostCode", "Disease"]
 
 
 def test_failed_fetch_reasons(spark):
+    # Made-up store responses for the test.
     rows = [
         (1, 200, '{"record": [{"PatientId": 1}]}'),
         (2, 200, '{"record": {"record": [{"PatientId": 1}]}}'),
@@ -93,6 +94,7 @@ def test_record_files_match_python(spark, request, which):
 
 
 def test_lines_mode(spark):
+    # Made-up file bodies for the test.
     df = spark.createDataFrame([('{"PatientId": 1}\r\n\n{"PatientId": 2}\nnot json\n',)], "body string")
     rows = parse_record_bodies(df, "PatientId int", "body", "lines").collect()
     assert [r["PatientId"] for r in rows] == [1, 2, None]

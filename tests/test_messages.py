@@ -10,7 +10,8 @@ from scrubline.operators.schema import SchemaConfigError, declared_fields, load_
 SHORT = "id int, n string"
 
 
-# (payload, decoded id, decoded n); shortened schema with two fields.
+# Made-up payloads for the test: (payload, decoded id, decoded n) under a
+# shortened schema with two fields.
 DECODE_CASES = [
     (b'{"id":1,"n":"a"}', 1, "a"),
     (b'{"id":1,"n":""}', 1, ""),
@@ -72,6 +73,7 @@ def test_outcomes(spark):
 
 
 def test_encode_writes_nulls_and_unicode(spark):
+    # A made-up record for the test.
     df = spark.createDataFrame([(1, None, "Aberdŵr", "A1 2BC", None)], "PatientId int, PatientName string, City string, PostCode string, Disease string")
     value = M.encode_messages(df).first()["value"]
     assert json.loads(bytes(value).decode("utf-8")) == {"PatientId": 1, "PatientName": None, "City": "Aberdŵr", "PostCode": "A1 2BC", "Disease": None}

@@ -157,6 +157,7 @@ def test_late_messages_split_into_blocks_match_one_block(spark, folder):
 
 
 def test_schema_drift_on_built_payloads(spark):
+    # Made-up payloads for the test.
     payloads = [
         b'{"PatientId":1,"Source":"a","Source":"b"}',
         b'{"patientId":1,"Notes":"x"}',

@@ -9,6 +9,7 @@ from scrubline.plans import jobs
 
 
 def test_locations_filter(spark):
+    # Made-up postcode-service replies for the test.
     bodies = [
         (1, '{"result": {"country": "England", "admin_district": "Leeds", "postcode": "LS1 1AA"}}'),
         (2, '{"result": {"country": "Wales", "admin_district": null, "postcode": "CF1 1AA"}}'),
