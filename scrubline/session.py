@@ -23,8 +23,20 @@ RECOMMENDED_CONF = {
 }
 
 
+# Extra settings for inputs of tens of terabytes: enough initial shuffle
+# partitions that each holds well under an executor's memory before adaptive
+# execution merges the small ones, and fewer, larger shuffle blocks.
+LARGE_INPUT_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
 def build_session(app_name: str = "scrubline", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with :data:`RECOMMENDED_CONF`, overridden by ``conf``.
+    """A session with :data:`RECOMMENDED_CONF`, overridden by ``conf``
+    (pass :data:`LARGE_INPUT_CONF` on clusters reading tens of terabytes).
 
     ``spark.checkpoint.dir`` should name a shared folder (HDFS, object
     store); jobs that write keep their tables and checkpoints there.
