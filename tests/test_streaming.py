@@ -315,3 +315,14 @@ def test_stop_in_the_middle_of_a_batch_then_resume(spark, sf01, split_topic, tmp
         del transforms.DEFAULT_REGISTRY["Slow"]
     assert committed < msgs.count()
     assert multiset(read_table(spark, target.path)) == multiset(deidentify_messages(msgs, schema, steps))
+
+
+def test_an_empty_topic_gives_an_empty_table(spark, sf001, tmp_path):
+    schema, steps = jobs.config(spark, sf001)
+    folder = str(tmp_path / "topic")
+    jobs.messages_batch(spark, sf001).limit(0).write.parquet(folder)
+    target = TableTarget.local(str(tmp_path / "out"))
+    run_to_end(run_pipeline(spark, TopicSpec.files(folder), schema, steps, target, BOUNDED))
+    out = read_table(spark, target.path)
+    assert out.count() == 0
+    assert out.columns == ["PatientId", "PatientName", "City", "PostCode", "Disease", "Region"]
