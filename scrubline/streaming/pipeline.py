@@ -82,8 +82,15 @@ def replay_topic(
 
 
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:
-    for q in queries:
-        drain(q)
+    """Wait for bounded queries to finish; if one fails, stop the others and raise."""
+    try:
+        for q in queries:
+            drain(q)
+    except Exception:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        raise
 
 
 def run_incremental(
