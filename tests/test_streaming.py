@@ -326,3 +326,35 @@ def test_an_empty_topic_gives_an_empty_table(spark, sf001, tmp_path):
     out = read_table(spark, target.path)
     assert out.count() == 0
     assert out.columns == ["PatientId", "PatientName", "City", "PostCode", "Disease", "Region"]
+
+
+def test_failed_run_with_quarantine_is_retried(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+
+    from scrubline.operators import transforms
+
+    schema, steps = jobs.config(spark, sf001)
+    source = TopicSpec.files(str(tmp_path / "topic"))
+    jobs.messages_batch(spark, sf001).write.parquet(source.path)
+    target = TableTarget.local(str(tmp_path / "out"))
+    side = TableTarget.local(str(tmp_path / "out"), table="quarantine", checkpoints="quarantine_checkpoints")
+    flag = tmp_path / "failed-once"
+
+    def fail_first_time(s):
+        import os
+
+        if not os.path.exists(flag):
+            open(flag, "w").close()
+            raise RuntimeError("made-up failure for the test")
+        return s
+
+    fail = F.pandas_udf(lambda s: fail_first_time(s), StringType())
+    transforms.DEFAULT_REGISTRY["Flaky"] = lambda df, step: df.withColumn(step["name"], fail(F.col(step["name"])))
+    try:
+        run_incremental(spark, source, schema, steps + [{"name": "City", "type": "Flaky"}], target, quarantine=side)
+    finally:
+        del transforms.DEFAULT_REGISTRY["Flaky"]
+    total = spark.read.parquet(source.path).count()
+    assert read_table(spark, target.path).count() + read_table(spark, side.path).count() == total
+    assert multiset(read_table(spark, target.path)) == multiset(jobs.batch_deidentify_messages(spark, sf001))
