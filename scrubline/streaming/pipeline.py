@@ -141,7 +141,10 @@ def run_landed_files(
 
     Files are taken oldest first; the checkpoint remembers which files were
     processed, so each landed file counts once across restarts.  Each file
-    is one JSON array of records.
+    is one JSON array of records.  Spark's file source does not pick up a
+    file rewritten under a path it has seen, and ignores files whose
+    modification time is older than ``maxFileAge`` (default 7 days) before
+    the newest file seen: land new content under a new name, promptly.
     """
     check_pairing(spark, target)
     bodies = stream_landed_bodies(spark, landing, **options)
