@@ -186,8 +186,11 @@ def _write_next_snapshot(df: DataFrame, folder: str, latest: int | None) -> None
     df.write.mode("overwrite").parquet(_snapshot_path(folder, n))
 
 
-def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest complete snapshot written by :func:`run_live_counts` or :func:`run_patient_state`."""
+def read_snapshot(spark: SparkSession, folder: str, format: str = "parquet") -> DataFrame:
+    """The newest complete snapshot written by :func:`run_live_counts` or
+    :func:`run_patient_state`; with ``format="delta"`` the Delta patient table."""
+    if format == "delta":
+        return spark.read.format("delta").load(folder)
     latest = _latest_version(spark, folder)
     if latest is None:
         raise FileNotFoundError(f"no complete snapshot under {folder!r}")
