@@ -182,3 +182,22 @@ def test_many_groups_use_a_map_with_the_same_result(spark):
     assert many == chain
     assert dict((r["City"], r["Region"]) for r in many if r["City"])["c1"] == "G0"
     assert [r["Region"] for r in many[-3:]] == ["Other", "Other", "Other"]
+
+
+def test_rollup_matches_a_plain_lookup_on_generated_groups(spark):
+    from hypothesis import given, settings, strategies as st
+
+    member = st.sampled_from(["a", "b", "c", "A", "a ", "", "d", "e"])
+    groups = st.lists(st.tuples(st.sampled_from([f"L{i}" for i in range(12)]), st.lists(member, max_size=4)), max_size=11)
+
+    @settings(max_examples=4, deadline=None)
+    @given(groups, st.lists(st.one_of(st.none(), member), min_size=1, max_size=30))
+    def check(mapping, values):
+        first = {}
+        for label, members in mapping:
+            for m in members:
+                first.setdefault(m, label)
+        got = [r["Region"] for r in T.rollup_values(one_col(spark, values, "City"), "City", "Region", mapping, "Other").collect()]
+        assert got == [first.get(v, "Other") if v is not None else "Other" for v in values]
+
+    check()
