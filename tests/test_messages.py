@@ -215,3 +215,11 @@ def test_schema_drift_matches_plain_reading(spark, sf01):
         assert got == want
     total = Counter(k for r in per_row if r["keys"] for k in r["keys"] if k not in declared)
     assert dict(undeclared_fields(msgs, declared).collect()) == dict(total)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_decode_keeps_one_row_per_message(spark, request, which):
+    from scrubline.plans import jobs
+
+    folder = request.getfixturevalue(which)
+    assert jobs.decode_messages(spark, folder).count() == spark.read.parquet(f"{folder}/patient_messages.parquet").count()
