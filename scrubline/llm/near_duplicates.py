@@ -103,16 +103,27 @@ def _band_members(nodes: DataFrame) -> DataFrame:
     return save(members.join(shared.select("bucket"), "bucket"), "near-bands")
 
 
-def _pairs(members: DataFrame, known: DataFrame | None, salt: int, leaders: int) -> DataFrame:
-    """``a, b``: every node with some leaders of its bands, where their components differ."""
+def _pairs(members: DataFrame, known: DataFrame | None, leaders: int) -> DataFrame:
+    """``a, b``: nodes with leaders of their bands, where their components differ.
+
+    Leaders are drawn in turn from the nodes that have links and from those
+    that have none.  Linked nodes are not compared with unlinked leaders:
+    these meet linked leaders themselves, which takes far fewer pairs.
+    """
     if known is None:
-        named = members.withColumn("component", F.col("node"))
+        named = members.withColumn("component", F.col("node")).withColumn("single", F.lit(True))
     else:
-        named = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    draw = lambda i: F.min(F.struct(F.xxhash64("node", "bucket", F.lit(salt + i)).alias("draw"), F.col("node").alias("leader"), F.col("component").alias("c")))
-    led = named.groupBy("bucket").agg(F.array(*[draw(i) for i in range(leaders)]).alias("l"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
+        named = members.join(known, "node", "left").withColumn("single", F.col("component").isNull()).withColumn("component", F.coalesce("component", "node"))
+
+    def leader(i: int) -> Column:
+        # The first round draws alike in all bands, so that most nodes of a group meet the same few leaders.
+        draw = F.xxhash64("node") if leaders == 1 else F.xxhash64("node", "bucket", F.lit(leaders + i))
+        first = F.col("single") if i % 2 == 0 else ~F.col("single")
+        return F.min(F.struct(first.alias("first"), draw.alias("draw"), F.col("node").alias("leader"), F.col("component").alias("c"), F.col("single").alias("single")))
+
+    led = named.groupBy("bucket").agg(F.array(*[leader(i) for i in range(leaders)]).alias("l"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
     met = named.join(led.select("bucket", "l"), "bucket")
-    met = met.select("node", "component", F.explode(F.filter("l", lambda x: x["c"] != F.col("component"))).alias("l"))
+    met = met.select("node", F.explode(F.filter("l", lambda x: (x["c"] != F.col("component")) & (F.col("single") | ~x["single"]))).alias("l"))
     return met.select(F.greatest("node", "l.leader").alias("a"), F.least("node", "l.leader").alias("b")).distinct()
 
 
@@ -153,7 +164,7 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_
     links = named.join(nodes.select("s1", "s2", "node"), ["s1", "s2"]).filter("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     known, leaders = None, 1
     while True:
-        new = save(_verified(_pairs(members, known, leaders, leaders), nodes, sets, percent), "near-links")
+        new = save(_verified(_pairs(members, known, leaders), nodes, sets, percent), "near-links")
         if new.isEmpty() and leaders > 1:
             break
         known = components(new if known is None else _links(known).union(new))
