@@ -58,9 +58,10 @@ def save(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: int, limit: int = 32 << 20) -> DataFrame:
-    """A broadcast hint only when the counted rows stay under ``limit`` bytes."""
-    return F.broadcast(df) if df.count() * row_bytes <= limit else df
+def broadcast_if_small(df: DataFrame, row_bytes: int | Column, limit: int = 32 << 20) -> DataFrame:
+    """A broadcast hint only when the rows, counted first, stay under ``limit`` bytes."""
+    each = F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes
+    return F.broadcast(df) if (df.agg(F.sum(each)).first()[0] or 0) <= limit else df
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

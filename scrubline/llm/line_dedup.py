@@ -54,12 +54,13 @@ def within_one_word(a: Column, b: Column) -> Column:
     return let(F.when(at > 0, at - 1).otherwise(F.size(equal)), compare)
 
 
-def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
+def _near_copies(found: DataFrame, lines: DataFrame) -> DataFrame:
     """Places of lines with an earlier near copy, each line standing for its exact copies."""
-    halves = distinct.select("h1", "h2", F.explode("halves").alias("half"))
+    halves = found.select("place", "h1", "h2", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("h1").alias("x"), F.max("h1").alias("y")).filter("x != y").select("half")
-    likely = halves.join(shared, "half").select("h1", "h2").distinct().join(distinct.select("h1", "h2", "first"), ["h1", "h2"])
-    likely = save(likely.select(F.col("first").alias("place"), "h1"), "line-likely")
+    shared = broadcast_if_small(save(shared, "line-halves"), 16)
+    likely = halves.join(shared, "half").groupBy("h1", "h2").agg(F.min("place").alias("place"))
+    likely = save(likely.select("place", "h1"), "line-likely")
     words = lines.join(broadcast_if_small(likely, 40), "place").withColumn("words", all_matches(F.col("line"), SPACED_WORD))
     words = save(words.filter(F.xxhash64("words") == F.col("h1")).select("place", "words").distinct(), "line-words")
 
@@ -91,10 +92,11 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     found = lines.select("place", let(all_matches(F.col("line"), SPACED_WORD), hashed).alias("h")).filter("h IS NOT NULL")
     found = save(found.select("place", "h.*"), "line-hashes")
-    distinct = save(found.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")), "line-distinct")
-    copies = found.select("place", "h1", "h2").join(distinct.filter("n > 1").select("h1", "h2", "first"), ["h1", "h2"]).filter("place > first").select("place")
-    removed = copies.union(_near_copies(distinct, lines)).select("place.*")
-    removed = removed.groupBy("id", "version").agg(F.collect_set("at").alias("gone"))
+    repeated = save(found.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1"), "line-repeated")
+    copies = found.select("place", "h1", "h2").join(broadcast_if_small(repeated.select("h1", "h2", "first"), 48), ["h1", "h2"]).filter("place > first").select("place")
+    removed = copies.union(_near_copies(found, lines)).select("place.*")
+    removed = save(removed.groupBy("id", "version").agg(F.collect_set("at").alias("gone")), "line-removed")
+    removed = broadcast_if_small(removed, 48 + 4 * F.size("gone"))
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *key).join(removed, ["id", "version"], "left")
     left = lambda x: F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("gone")), lambda i: F.get(x, i))
