@@ -7,8 +7,8 @@ agree on a whole band of registers are compared: first by the Jaccard estimate
 from their registers, corrected for chance collisions, then on the full sets.
 
 Within a band no task compares all pairs.  Equal sets are one node; each node
-is compared with one leader per band, and the search is repeated with more and
-other leaders wherever a band still holds several components, until a round
+is compared with one leader per band, and the search is repeated with other
+leaders wherever a band still holds several components, until a round
 finds no link.
 """
 
@@ -103,7 +103,7 @@ def _band_members(nodes: DataFrame) -> DataFrame:
     return save(members.join(shared.select("bucket"), "bucket"), "near-bands")
 
 
-def _pairs(members: DataFrame, known: DataFrame | None, leaders: int) -> DataFrame:
+def _pairs(members: DataFrame, known: DataFrame | None, salt: int) -> DataFrame:
     """``a, b``: nodes with leaders of their bands, where their components differ.
 
     Leaders are drawn in turn from the nodes that have links and from those
@@ -117,11 +117,11 @@ def _pairs(members: DataFrame, known: DataFrame | None, leaders: int) -> DataFra
 
     def leader(i: int) -> Column:
         # The first round draws alike in all bands, so that most nodes of a group meet the same few leaders.
-        draw = F.xxhash64("node") if leaders == 1 else F.xxhash64("node", "bucket", F.lit(leaders + i))
+        draw = F.xxhash64("node") if known is None else F.xxhash64("node", "bucket", F.lit(salt))
         first = F.col("single") if i % 2 == 0 else ~F.col("single")
         return F.min(F.struct(first.alias("first"), draw.alias("draw"), F.col("node").alias("leader"), F.col("component").alias("c"), F.col("single").alias("single")))
 
-    led = named.groupBy("bucket").agg(F.array(*[leader(i) for i in range(leaders)]).alias("l"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
+    led = named.groupBy("bucket").agg(F.array(*[leader(i) for i in range(1 if known is None else 2)]).alias("l"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
     met = named.join(led.select("bucket", "l"), "bucket")
     met = met.select("node", F.explode(F.filter("l", lambda x: (x["c"] != F.col("component")) & (F.col("single") | ~x["single"]))).alias("l"))
     return met.select(F.greatest("node", "l.leader").alias("a"), F.least("node", "l.leader").alias("b")).distinct()
@@ -162,13 +162,12 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_
 
     # A document id can stand for several sets when rows share it; these are linked through the id.
     links = named.join(nodes.select("s1", "s2", "node"), ["s1", "s2"]).filter("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    known, leaders = None, 1
+    known, salt = None, 0
     while True:
-        new = save(_verified(_pairs(members, known, leaders), nodes, sets, percent), "near-links")
-        if new.isEmpty() and leaders > 1:
+        new = save(_verified(_pairs(members, known, salt), nodes, sets, percent), "near-links")
+        if new.isEmpty() and known is not None:
             break
-        known = components(new if known is None else _links(known).union(new))
-        leaders *= 4
+        known, salt = components(new if known is None else _links(known).union(new)), salt + 1
     known = components(links.union(_links(known)))
     joined = sketched.select("doc_id", "n_shingles").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
