@@ -40,26 +40,15 @@ def invert_groups(mapping) -> dict[str, str]:
     return out
 
 
-# Above this many groups the roll-up is one map lookup instead of a CASE chain.
-MAP_LOOKUP_GROUPS = 8
-
-
 def rollup_expr(col: Column, mapping, default: str | None) -> Column:
     """Label of the first group whose members contain ``col`` exactly.
 
     Matching is case-sensitive and untrimmed.  Unlisted values and NULL take
-    ``default``.  A few groups become a CASE chain of ``IN`` tests (long
-    lists turn into hash-set lookups); many groups become one lookup in a
-    member-to-label map built with the earliest group winning.
+    ``default``.  The groups become a CASE chain of ``IN`` tests, in which
+    long lists turn into hash-set lookups.
     """
     groups = [(label, [m for m in members if m is not None]) for label, members in normalise_groups(mapping)]
     fallback = F.lit(default).cast("string")
-    if len(groups) > MAP_LOOKUP_GROUPS:
-        pairs = invert_groups(groups)
-        if not pairs:
-            return fallback
-        lookup = F.create_map(*[F.lit(x) for kv in sorted(pairs.items()) for x in kv])
-        return F.coalesce(F.try_element_at(lookup, col), fallback)
     expr = None
     for label, members in groups:
         if not members:

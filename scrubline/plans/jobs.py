@@ -64,7 +64,7 @@ def topic(data_dir: str, min_partitions: int | None = None, **options) -> TopicS
 
 
 def spread_topic(spark: SparkSession, data_dir: str) -> TopicSpec:
-    """The landed topic, read by at least as many tasks as the cluster has cores."""
+    """The landed topic; a Kafka topic would be read by as many tasks as there are cores."""
     return topic(data_dir, spark.sparkContext.defaultParallelism)
 
 
@@ -88,7 +88,7 @@ def config(spark: SparkSession, data_dir: str):
 
 
 def messages_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed topic message as a batch, spread over the cores when the scan is small."""
+    """Every landed topic message as a batch."""
     return read_topic_batch(spark, spread_topic(spark, data_dir))
 
 
@@ -510,7 +510,7 @@ def region_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def postcode_outward_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records and distinct patients per published (cut) postcode, smallest first.
+    """Records and distinct patients per published (cut) postcode.
 
     After the cut a postcode is meant to be an outward code shared by many
     patients; cells with few patients, and values the cut left whole, are

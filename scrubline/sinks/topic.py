@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scrubline import paths
 from scrubline.operators.messages import keyless_messages
-from scrubline.sources.topic import TopicSpec
+from scrubline.sources.topic import TOPIC_SCHEMA, TopicSpec
 
 
 def publish_messages(messages: DataFrame, sink: TopicSpec) -> None:
@@ -15,7 +15,7 @@ def publish_messages(messages: DataFrame, sink: TopicSpec) -> None:
 
     Kafka assigns partitions and offsets itself.  A file topic stands in for
     a broker: each writing task appends one file that acts as a new
-    partition, numbered after the files already there, with offsets from 0
+    partition, numbered after the highest one there, with offsets from 0
     in write order, so (partition, offset) never repeats across runs (file
     topics take one publisher at a time; Kafka takes any number).  The
     write returns only after the files are committed.  Nothing removes
@@ -32,13 +32,16 @@ def publish_messages(messages: DataFrame, sink: TopicSpec) -> None:
         )
         return
     spark = messages.sparkSession
-    existing = len([n for n in paths.list_names(spark, sink.path) if not n.startswith((".", "_"))])
+    first = 0
+    if paths.has_entries(spark, sink.path, ignore_hidden=True):
+        last = spark.read.schema(TOPIC_SCHEMA).parquet(sink.path).agg(F.max("partition")).first()[0]
+        first = 0 if last is None else last + 1
     task = F.spark_partition_id()
     rows = messages.select(
         "key",
         "value",
         F.lit(sink.topic or "records").alias("topic"),
-        (F.lit(existing) + task).alias("partition"),
+        (F.lit(first) + task).alias("partition"),
         # The generated id is the task number in its upper bits and the row's
         # position within the task in its lower 33 bits.
         (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("offset"),

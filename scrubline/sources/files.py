@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scrubline.operators.records import decode_elements, parse_record_bodies
+from scrubline.sources.topic import ANY_AGE
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
@@ -37,7 +38,7 @@ def read_landed_bodies(spark: SparkSession, path: str, **options) -> DataFrame:
 
 def stream_landed_bodies(spark: SparkSession, path: str, **options) -> DataFrame:
     """New files under ``path`` as a stream of ``path, body`` rows, oldest first."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))

@@ -12,6 +12,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+# File streams skip files much older than the newest one seen, by default after a week.
+# A landed file counts whatever its date, so every file stream sets this age instead.
+ANY_AGE = "36500d"
+
 # Column layout of a Kafka source.
 TOPIC_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -88,34 +92,14 @@ def read_topic(spark: SparkSession, source: TopicSpec) -> DataFrame:
             reader = reader.option(k, v)
         return reader.load()
     # Oldest files first: the file-topic counterpart of the earliest offsets.
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", False)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", False).option("maxFileAge", ANY_AGE)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
     for k, v in source.options.items():
         reader = reader.option(k, v)
-    return _spread(reader.parquet(source.path), _planned_tasks(spark, source), source.min_partitions)
-
-
-def _file_batch(spark: SparkSession, source: TopicSpec) -> DataFrame:
-    reader = spark.read.schema(TOPIC_SCHEMA)
-    if source.glob:
-        reader = reader.option("pathGlobFilter", source.glob)
     return reader.parquet(source.path)
 
 
-def _planned_tasks(spark: SparkSession, source: TopicSpec) -> int | None:
-    """Read tasks a batch scan of a file topic plans (planning only, no job)."""
-    if not source.min_partitions:
-        return None
-    return _file_batch(spark, source).rdd.getNumPartitions()
-
-
-def _spread(df: DataFrame, planned: int | None, wanted: int | None) -> DataFrame:
-    if not wanted or planned is None or planned >= wanted:
-        return df
-    return df.repartition(int(wanted), "partition", "offset")
-
-
 def read_topic_batch(spark: SparkSession, source: TopicSpec) -> DataFrame:
     """Every message of ``source`` as a batch DataFrame."""
     source.validate()
@@ -130,5 +114,7 @@ def read_topic_batch(spark: SparkSession, source: TopicSpec) -> DataFrame:
         if source.min_partitions:
             reader = reader.option("minPartitions", int(source.min_partitions))
         return reader.load()
-    df = _file_batch(spark, source)
-    return _spread(df, df.rdd.getNumPartitions() if source.min_partitions else None, source.min_partitions)
+    reader = spark.read.schema(TOPIC_SCHEMA)
+    if source.glob:
+        reader = reader.option("pathGlobFilter", source.glob)
+    return reader.parquet(source.path)

@@ -28,7 +28,7 @@ from scrubline.operators.state import merge_latest
 from scrubline.plans.chain import deidentify_messages, deidentify_records
 from scrubline.sinks.topic import publish_topic
 from scrubline.sources.files import stream_landed_bodies
-from scrubline.sources.topic import TopicSpec, read_topic
+from scrubline.sources.topic import ANY_AGE, TopicSpec, read_topic
 from scrubline.streaming.append import CheckpointMismatch, TableTarget, append_stream, check_pairing, drain
 
 BOUNDED = {"availableNow": True}
@@ -141,10 +141,11 @@ def run_landed_files(
 
     Files are taken oldest first; the checkpoint remembers which files were
     processed, so each landed file counts once across restarts.  Each file
-    is one JSON array of records.  Spark's file source does not pick up a
-    file rewritten under a path it has seen, and ignores files whose
-    modification time is older than ``maxFileAge`` (default 7 days) before
-    the newest file seen: land new content under a new name, promptly.
+    is one JSON array of records, and counts whatever its modification time.
+    Spark's file source does not pick up a file rewritten under a path it has
+    seen: land new content under a new name.  The stream remembers every path
+    it has seen; move processed files away (``cleanSource``) where they are
+    many.
     """
     check_pairing(spark, target)
     bodies = stream_landed_bodies(spark, landing, **options)
@@ -287,7 +288,7 @@ def run_patient_state(
 
 def stream_records(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Typed record rows from Parquet files under ``path``, as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.parquet(path)

@@ -192,6 +192,34 @@ def test_file_topic_offsets_are_unique_across_runs(spark, tmp_path):
     assert all(sorted(v) == list(range(len(v))) for v in by_partition.values())
 
 
+def test_offsets_stay_unique_when_tasks_write_nothing(spark, tmp_path):
+    records = spark.range(0, 400, 1, 8).filter("id >= 100 AND id % 100 < 50").selectExpr("CAST(id AS INT) AS PatientId", "CAST(id AS STRING) AS PatientName")
+    sink = TopicSpec.files(str(tmp_path / "topic"), topic="t")
+    for _ in range(3):
+        publish_topic(records, sink)
+    msgs = read_topic_batch(spark, sink).collect()
+    assert len({(m["partition"], m["offset"]) for m in msgs}) == len(msgs) == 450
+
+
+def test_files_with_an_old_date_are_read_once(spark, tmp_path):
+    import os
+    import time
+
+    from scrubline.sources.topic import read_topic
+
+    records = spark.range(0, 50).selectExpr("CAST(id AS INT) AS PatientId", "CAST(id AS STRING) AS PatientName").coalesce(1)
+    sink = TopicSpec.files(str(tmp_path / "topic"), topic="t")
+    target = TableTarget.local(str(tmp_path / "out"))
+    for days in (0, 40):
+        before = set(os.listdir(tmp_path / "topic")) if days else set()
+        publish_topic(records, sink)
+        old = time.time() - days * 86400
+        for name in set(os.listdir(tmp_path / "topic")) - before:
+            os.utime(tmp_path / "topic" / name, (old, old))
+        run_to_end([append_stream(read_topic(spark, sink), target, BOUNDED)])
+    assert read_table(spark, target.path).count() == 100
+
+
 def test_kafka_topic_is_wired_to_the_kafka_source(spark):
     spec = TopicSpec.kafka("localhost:1", "t", min_partitions=4)
     with pytest.raises(Exception, match="(?i)kafka"):

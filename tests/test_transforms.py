@@ -105,11 +105,11 @@ def test_require_fields_keeps_empty_names_and_repeats(spark):
 
 def test_chain_on_two_records(spark):
     # Made-up patients for the test.
-    df = spark.createDataFrame([(1, "John Doe", "London", "OX3 1AB", "Depression"), (2, "Jane Doe", "Oxford", "WC1H 8EF", "Schizophrenia")], SCHEMA)
+    df = spark.createDataFrame([(71, "Wren Tallow", "Truro", "TR9 4ZZ", "Cancer"), (72, "Ash Pollard", "York", "YO7 0QQ", "Diabetes")], SCHEMA)
     out = T.apply_transforms(df, STEPS).collect()
     assert [tuple(r) for r in out] == [
-        (1, "XXXXX", "London", "OX3", "Depression", "South England & Wales"),
-        (2, "XXXXX", "Oxford", "WC1H", "Schizophrenia", "Mid-West England"),
+        (71, "XXXXX", "Truro", "TR9", "Cancer", "South England & Wales"),
+        (72, "XXXXX", "York", "YO7", "Diabetes", "Mid-West England"),
     ]
 
 
@@ -165,21 +165,19 @@ def test_steps_table_and_lookup(spark, sf001):
     assert lookup == {m: label for label, members in GROUPS for m in members}
 
 
-def test_many_groups_use_a_map_with_the_same_result(spark):
-    from scrubline.functions import lookup
+@pytest.mark.parametrize("n", [3, 12])
+def test_null_label_means_the_same_for_few_and_many_groups(spark, n):
+    # Made-up groups, one without a label.
+    groups = [(None, ["c0"])] + [(f"G{i}", [f"c{i}"]) for i in range(1, n)]
+    rows = T.rollup_values(one_col(spark, ["c0", "c1", "zz"], "City"), "City", "Region", groups, "Other").collect()
+    assert [r["Region"] for r in rows] == [None, "G1", "Other"]
 
+
+def test_many_overlapping_groups(spark):
     # Made-up groups: twelve labels, members overlapping between neighbours.
     groups = [(f"G{i}", [f"c{i}", f"c{i + 1}", f"x{i}"]) for i in range(12)]
     values = [f"c{i}" for i in range(14)] + ["x3", "C1", " c1", "", None]
-    df = one_col(spark, values, "City")
-    many = T.rollup_values(df, "City", "Region", groups, "Other").collect()
-    saved = lookup.MAP_LOOKUP_GROUPS
-    lookup.MAP_LOOKUP_GROUPS = 1000
-    try:
-        chain = T.rollup_values(df, "City", "Region", groups, "Other").collect()
-    finally:
-        lookup.MAP_LOOKUP_GROUPS = saved
-    assert many == chain
+    many = T.rollup_values(one_col(spark, values, "City"), "City", "Region", groups, "Other").collect()
     assert dict((r["City"], r["Region"]) for r in many if r["City"])["c1"] == "G0"
     assert [r["Region"] for r in many[-3:]] == ["Other", "Other", "Other"]
 
