@@ -117,11 +117,11 @@ def _pairs(members: DataFrame, known: DataFrame | None, salt: int) -> DataFrame:
 
     def leader(i: int) -> Column:
         # The first round draws alike in all bands, so that most nodes of a group meet the same few leaders.
-        draw = F.xxhash64("node") if known is None else F.xxhash64("node", "bucket", F.lit(salt))
+        draw = F.xxhash64("node") if known is None else F.xxhash64("node", "bucket", F.lit(4 * salt + i))
         first = F.col("single") if i % 2 == 0 else ~F.col("single")
         return F.min(F.struct(first.alias("first"), draw.alias("draw"), F.col("node").alias("leader"), F.col("component").alias("c"), F.col("single").alias("single")))
 
-    led = named.groupBy("bucket").agg(F.array(*[leader(i) for i in range(1 if known is None else 2)]).alias("l"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
+    led = named.groupBy("bucket").agg(F.array(*[leader(i) for i in range(1 if known is None else 4)]).alias("l"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
     met = named.join(led.select("bucket", "l"), "bucket")
     met = met.select("node", F.explode(F.filter("l", lambda x: (x["c"] != F.col("component")) & (F.col("single") | ~x["single"]))).alias("l"))
     return met.select(F.greatest("node", "l.leader").alias("a"), F.least("node", "l.leader").alias("b")).distinct()
