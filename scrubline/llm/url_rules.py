@@ -2,9 +2,9 @@
 
 A URL's tokens are the labels of its host and the words of its path.  FP-growth
 finds the token combinations that labelled URLs share; a combination becomes a
-rule when enough URLs have it and nearly all of them are blocked.  Rules are
-looked up through an index from each token to the rules that contain it: a rule
-applies to a URL that meets it once for each of its tokens.
+rule when enough URLs have it, nearly all of them are blocked and no part of it
+is a rule already.  Rules are looked up through an index from a token to the
+rules filed under it, whose other tokens are then compared.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.95) -> DataFrame:
-    """``rule_id, items, confidence``: token combinations that mean "blocked".
+    """``rule_id, items, confidence``: least token combinations that mean "blocked".
 
     ``labelled`` has ``tokens`` and ``blocked``.  ``support`` is the least share
     of labelled URLs with the combination, which also bounds how many rules
@@ -70,15 +70,25 @@ def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float =
     baskets = labelled.select(F.when(F.col("blocked"), F.concat("tokens", F.array(F.lit(BLOCKED)))).otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     found = model.associationRules.filter(F.col("consequent")[0] == BLOCKED)
-    return save(found.select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.col("antecedent").alias("items"), "confidence"), "url-rules")
+    found = save(found.select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.col("antecedent").alias("items"), "confidence"), "url-rules")
+    # A rule says nothing new when part of its tokens is a rule too; correlated tokens give very many of these.
+    wider = met_rules(found.select("rule_id", F.col("items").alias("tokens")), found.withColumnRenamed("rule_id", "part"))
+    return save(found.join(wider.filter("rule_id != part").select("rule_id"), "rule_id", "left_anti"), "url-rules")
+
+
+def met_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows of ``sets`` (with ``tokens``) beside each of ``rules`` whose items they all have.
+
+    Every rule is indexed under one of its tokens, so a set meets it at most once.
+    """
+    index = rules.withColumn("token", F.array_min("items"))
+    met = sets.withColumn("token", F.explode("tokens")).join(broadcast_if_small(index, 256), "token")
+    return met.filter(F.size(F.array_except("items", "tokens")) == 0).drop("token")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``host, path, confidence`` of distinct URLs (``host, path, tokens``) that a mined rule fits."""
-    index = rules.select("rule_id", F.size("items").alias("n"), "confidence", F.explode("items").alias("token"))
-    met = urls.select("host", "path", F.explode("tokens").alias("token")).join(broadcast_if_small(index, 64), "token")
-    whole = met.groupBy("host", "path", "rule_id", "n").agg(F.count("*").alias("hits"), F.max("confidence").alias("confidence")).filter("hits = n")
-    return whole.groupBy("host", "path").agg(F.max("confidence").alias("confidence"))
+    return met_rules(urls, rules).groupBy("host", "path").agg(F.max("confidence").alias("confidence"))
 
 
 def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url") -> DataFrame:
