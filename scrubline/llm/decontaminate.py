@@ -124,7 +124,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     or without words are left out.
     """
     windows = save(item_windows(benchmark), "benchmark-windows")
-    met = shared_windows(docs, windows, text)
+    met = save(shared_windows(docs, windows, text), "benchmark-met")
+    met = broadcast_if_small(met, 32 + 96 * F.size("met"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *text_key(F.col(text)))
     words = plain_words(F.col(f"row.{text}"))
     none = F.struct(F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
