@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.json import utf8_text
 from scrubline.functions.text import is_cut_unchanged
+from scrubline.operators.release import all_equal
 
 # Offsets per block when scanning a topic partition for late messages.
 LATE_BLOCK_OFFSETS = 1 << 20
@@ -104,6 +105,28 @@ def repeated_records(df: DataFrame, fields: Sequence[str], name: str = "copies")
     return df.groupBy(*fields).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
 
 
+def count_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """Distinct rows that occur ``expected`` times in one table and ``found`` times in the other, where these differ.
+
+    Both tables have the same columns; NULL equals NULL.
+    """
+    one, none = F.lit(1), F.lit(0)
+    both = expected.select("*", one.alias("_e"), none.alias("_f")).union(found.select(*expected.columns, none, one))
+    counted = both.groupBy(*expected.columns).agg(F.sum("_e").alias("expected"), F.sum("_f").alias("found"))
+    return counted.where("expected != found")
+
+
+def missing_records(records: DataFrame, delivered: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``records`` that no ``delivered`` row equals in all ``fields``, NULL equal to NULL.
+
+    Records without any value are left out.
+    """
+    sent = [f"_sent_{f}" for f in fields]
+    known = delivered.select(*[F.col(f).alias(s) for f, s in zip(fields, sent)]).distinct()
+    filled = records.where(F.coalesce(*[F.col(f).cast("string") for f in fields]).isNotNull())
+    return filled.join(known, all_equal(fields, sent), "left_anti")
+
+
 def unmasked_postcodes(kept: DataFrame, column: str = "PostCode", keep: Sequence[str] = ("partition", "offset", "PatientId")) -> DataFrame:
     """Rows whose postcode a first-section cut would leave whole (non-empty)."""
     return kept.where(is_cut_unchanged(F.col(column))).select(*keep, column)

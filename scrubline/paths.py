@@ -1,7 +1,7 @@
 """Small file-system checks on any Hadoop-compatible URI.
 
 The library only looks at paths (exists, lists entries) and writes one small
-marker per checkpoint.  It never deletes a path it was given.
+marker per checkpoint.  It deletes nothing but snapshots that the same run wrote.
 """
 
 from __future__ import annotations
@@ -54,6 +54,12 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run itself has written."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

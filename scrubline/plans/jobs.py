@@ -32,6 +32,7 @@ from scrubline.sources.topic import TopicSpec, read_topic as stream_topic, read_
 from scrubline.streaming.append import TableTarget, append_stream, drain, make_target
 from scrubline.streaming.pipeline import (
     BOUNDED,
+    read_patient_state,
     read_snapshot,
     run_live_counts,
     run_patient_state,
@@ -272,21 +273,16 @@ def read_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_record_files_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Array files rewritten as line-delimited JSON, one folder per file id.
+    """Array files rewritten as line-delimited JSON, read back as ``file_id, position, line``.
 
-    A file's elements all come from one input row, so they are written by
-    the task that read it, in position order, without a shuffle.  Returns
-    ``file_id, position, line`` for the lines written.
+    A line is ``{"file_id":..., "position":..., "record":...}``, so files need
+    not match the inputs and every task writes one.
     """
     lines = bodies_to_lines(table(spark, data_dir, "record_files"))
     out = paths.new_workspace(spark, "lines")
-    (
-        lines.sortWithinPartitions("file_id", "position")
-        .select("file_id", "line")
-        .write.partitionBy("file_id")
-        .text(out)
-    )
-    return lines
+    lines.select(F.format_string('{"file_id":%d,"position":%d,"record":%s}', "file_id", "position", "line").alias("value")).write.text(out)
+    part = lambda n: F.regexp_extract("value", r'(?s)^\{"file_id":(-?[0-9]+),"position":([0-9]+),"record":(.*)\}$', n)
+    return spark.read.text(out).select(part(1).cast("long").alias("file_id"), part(2).cast("int").alias("position"), part(3).alias("line"))
 
 
 def ingest_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,7 +481,7 @@ def upsert_patient_state(spark: SparkSession, data_dir: str) -> DataFrame:
     schema, steps = config(spark, data_dir)
     base = paths.new_workspace(spark, "patient-state")
     drain(run_patient_state(spark, spread_topic(spark, data_dir), schema, steps, base + "/state", base + "/checkpoints", trigger=BOUNDED))
-    state = read_snapshot(spark, base + "/state")
+    state = read_patient_state(spark, base + "/state")
     return state.select(*OUTPUT_COLUMNS, F.col("timestamp").alias("last_seen"))
 
 

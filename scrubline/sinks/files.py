@@ -18,6 +18,15 @@ def write_json_records(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
+def land_files(files: DataFrame, landing: str, body: str = "body") -> None:
+    """Add each row's ``body`` to the landing folder as one file.
+
+    Every file gets a new name, also when its content replaces an earlier
+    landing, so a stream that watches the folder reads it as a new file.
+    """
+    files.select(body).write.mode("append").option("maxRecordsPerFile", 1).text(landing)
+
+
 def export_table(spark: SparkSession, src: str, dst: str, format: str = "parquet") -> DataFrame:
     """Copy the committed snapshot of table ``src`` to ``dst`` as plain Parquet.
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from scrubline import paths
-from scrubline.operators.messages import quarantine_rejected
+from scrubline.operators.messages import decode_messages, quarantine_rejected, with_outcome
 from scrubline.operators.records import parse_record_bodies
 from scrubline.operators.state import merge_latest
 from scrubline.plans.chain import deidentify_messages, deidentify_records
@@ -143,7 +143,8 @@ def run_landed_files(
     processed, so each landed file counts once across restarts.  Each file
     is one JSON array of records, and counts whatever its modification time.
     Spark's file source does not pick up a file rewritten under a path it has
-    seen: land new content under a new name.  The stream remembers every path
+    seen; :func:`scrubline.sinks.files.land_files` gives every landing a name
+    of its own, so changed content counts again.  The stream remembers every path
     it has seen; move processed files away (``cleanSource``) where they are
     many.
     """
@@ -176,28 +177,52 @@ def _snapshot_path(folder: str, n: int) -> str:
     return f"{folder}/v={n:020d}"
 
 
-def _write_next_snapshot(df: DataFrame, folder: str, latest: int | None) -> None:
-    """Write ``df`` as the snapshot after ``latest``.
+def _write_next_snapshot(df: DataFrame, folder: str, latest: int | None) -> str:
+    """Write ``df`` as the snapshot after ``latest`` and return its path.
 
     Snapshots are numbered by the folder's own history, not by batch id, so
     a new checkpoint (whose batch ids start again at 0) still writes newer
     snapshots.  A snapshot left incomplete by a crash is overwritten.
     """
-    n = 0 if latest is None else latest + 1
-    df.write.mode("overwrite").parquet(_snapshot_path(folder, n))
+    path = _snapshot_path(folder, 0 if latest is None else latest + 1)
+    df.write.mode("overwrite").parquet(path)
+    return path
 
 
-def read_snapshot(spark: SparkSession, folder: str, format: str = "parquet") -> DataFrame:
-    """The newest complete snapshot written by :func:`run_live_counts` or
-    :func:`run_patient_state`; with ``format="delta"`` the Delta patient table."""
-    if format == "delta":
-        return spark.read.format("delta").load(folder)
+def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete snapshot of running counts."""
     latest = _latest_version(spark, folder)
     if latest is None:
         raise FileNotFoundError(f"no complete snapshot under {folder!r}")
     return spark.read.parquet(_snapshot_path(folder, latest))
 
 
+# Snapshots a counting stream leaves in place, so that a reader can finish.
+KEPT_SNAPSHOTS = 3
+
+
+def _publish_counts(counts: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Write the whole (small) result of a streaming count after every micro-batch.
+
+    The counts live in the query's state store (in the checkpoint), so they
+    survive restarts.  Each result is the next snapshot ``v=<n>``; readers take
+    the newest complete one.  A run removes its own older snapshots.
+    """
+    folder = out_dir.rstrip("/")
+    written: list[str] = []
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        written.append(_write_next_snapshot(batch, folder, _latest_version(session, folder)))
+        if len(written) > KEPT_SNAPSHOTS:
+            paths.remove_own(session, written.pop(0))
+
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def run_live_counts(
     spark: SparkSession,
     source: TopicSpec,
@@ -208,24 +233,15 @@ def run_live_counts(
     keys: Sequence[str] = ("Region", "Disease"),
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Running record counts per ``keys``, published after every micro-batch.
-
-    The counts live in the query's state store (in the checkpoint), so they
-    survive restarts.  After every micro-batch the whole (small) result is
-    written as the next snapshot ``v=<n>``; readers take the newest complete
-    one.
-    """
+    """Running counts of de-identified records per ``keys``, published after every micro-batch."""
     rows = deidentify_messages(read_topic(spark, source), schema, steps)
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"))
-    folder = out_dir.rstrip("/")
+    return _publish_counts(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("records")), out_dir, checkpoint, trigger)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_next_snapshot(batch, folder, _latest_version(batch.sparkSession, folder))
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+def run_live_outcomes(spark: SparkSession, source: TopicSpec, schema: StructType, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running counts of messages per outcome (kept, or why dropped), published after every micro-batch."""
+    outcomes = with_outcome(decode_messages(read_topic(spark, source), schema), schema)
+    return _publish_counts(outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("messages")), out_dir, checkpoint, trigger)
 
 
 # Columns that order messages of one patient: newest wins.
@@ -248,8 +264,10 @@ def run_patient_state(
     Each micro-batch is reduced to one row per key (newest by timestamp,
     partition, offset) and merged into the table; a late message never
     replaces a newer one and merging the same messages again changes
-    nothing.  With Delta the merge is a ``MERGE INTO``; with Parquet each
-    batch writes the next snapshot ``v=<n>`` from the newest complete one.
+    nothing.  With Delta the merge is a ``MERGE INTO``; with Parquet a batch
+    writes only the patients it touched, as ``v=<n>``, and
+    :func:`read_patient_state` merges on read.  Run
+    :func:`compact_patient_state` now and then to keep reads fast.
     Because the merge is idempotent, a batch re-run after a crash, or the
     whole topic merged again from a new checkpoint, leaves the same table.
     """
@@ -275,10 +293,7 @@ def run_patient_state(
                 f"WHEN MATCHED AND ({newer}) THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
             )
             return
-        session = batch.sparkSession
-        previous = _latest_version(session, folder)
-        current = None if previous is None else session.read.parquet(_snapshot_path(folder, previous))
-        _write_next_snapshot(merge_latest(current, updates, key, MESSAGE_ORDER, value_cols), folder, previous)
+        _write_next_snapshot(updates, folder, _latest_version(batch.sparkSession, folder))
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if trigger:
@@ -286,6 +301,37 @@ def run_patient_state(
     return writer.start()
 
 
+def _merged_until(spark: SparkSession, folder: str, key: str) -> tuple[DataFrame, int]:
+    """The patient table of all complete updates, and the number of the last one."""
+    base = _latest_version(spark, f"{folder}/merged")
+    new = [n for n in _versions(spark, folder) if (base is None or n > base) and paths.exists(spark, f"{_snapshot_path(folder, n)}/_SUCCESS")]
+    parts = [_snapshot_path(folder, n) for n in new] + ([] if base is None else [_snapshot_path(f"{folder}/merged", base)])
+    if not parts:
+        raise FileNotFoundError(f"no patient table under {folder!r}")
+    rows = spark.read.parquet(*parts)
+    values = [c for c in rows.columns if c not in MESSAGE_ORDER and c != key]
+    return merge_latest(None, rows, key, MESSAGE_ORDER, values), new[0] if new else base
+
+
+def read_patient_state(spark: SparkSession, folder: str, key: str = "PatientId", format: str = "parquet") -> DataFrame:
+    """The table kept by :func:`run_patient_state`: each patient's latest record."""
+    if format == "delta":
+        return spark.read.format("delta").load(folder)
+    return _merged_until(spark, folder.rstrip("/"), key)[0]
+
+
+def compact_patient_state(spark: SparkSession, folder: str, key: str = "PatientId") -> None:
+    """Merge all updates so far into one table, which later reads start from.
+
+    The stream may go on meanwhile.  Updates up to the merged number are no
+    longer read and can be archived.
+    """
+    folder = folder.rstrip("/")
+    rows, last = _merged_until(spark, folder, key)
+    if last != _latest_version(spark, f"{folder}/merged"):
+        rows.write.mode("overwrite").parquet(_snapshot_path(f"{folder}/merged", last))
+
+
 def stream_records(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Typed record rows from Parquet files under ``path``, as a stream."""
     reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
@@ -296,11 +342,14 @@ def stream_records(spark: SparkSession, path: str, schema: StructType | str, **o
 
 __all__ = [
     "BOUNDED",
+    "compact_patient_state",
+    "read_patient_state",
     "read_snapshot",
     "replay_topic",
     "run_incremental",
     "run_landed_files",
     "run_live_counts",
+    "run_live_outcomes",
     "run_patient_state",
     "run_pipeline",
     "run_to_end",

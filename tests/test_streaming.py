@@ -1,5 +1,6 @@
 """Checkpointed streams: stream equals batch, restarts, replays and guards."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -255,7 +256,7 @@ def test_live_counts_survive_a_restart(spark, sf01, split_topic, tmp_path):
 def test_patient_state_survives_a_restart_and_replay(spark, sf01, split_topic, tmp_path):
     import time
 
-    from scrubline.streaming.pipeline import read_snapshot, run_patient_state
+    from scrubline.streaming.pipeline import compact_patient_state, read_patient_state, run_patient_state
 
     msgs, folder = split_topic
     schema, steps = jobs.config(spark, sf01)
@@ -269,15 +270,33 @@ def test_patient_state_survives_a_restart_and_replay(spark, sf01, split_topic, t
     drain(run_patient_state(spark, source, schema, steps, out, ckpt, trigger=BOUNDED))
     want = multiset(jobs.latest_patient_records(spark, sf01))
     cols = ["PatientId", "PatientName", "City", "PostCode", "Disease", "Region", "timestamp"]
-    assert multiset(read_snapshot(spark, out).select(*cols)) == want
+    assert multiset(read_patient_state(spark, out).select(*cols)) == want
+    compact_patient_state(spark, out)
+    compact_patient_state(spark, out)
+    assert multiset(read_patient_state(spark, out).select(*cols)) == want
     # Merging the whole topic again, from a new checkpoint, writes newer
-    # snapshots that hold the same table.
+    # updates that leave the same table.
     from scrubline import paths
 
     before = len(paths.list_names(spark, out))
     drain(run_patient_state(spark, source, schema, steps, out, str(tmp_path / "ckpt2"), trigger=BOUNDED))
     assert len(paths.list_names(spark, out)) > before
-    assert multiset(read_snapshot(spark, out).select(*cols)) == want
+    assert multiset(read_patient_state(spark, out).select(*cols)) == want
+
+
+def test_a_file_landed_again_is_read_once_more(spark, sf001, tmp_path):
+    from scrubline.sinks.files import land_files
+    from scrubline.streaming.pipeline import run_landed_files
+
+    schema, steps = jobs.config(spark, sf001)
+    landing, target = str(tmp_path / "landing"), TableTarget.local(str(tmp_path / "out"))
+    names = []
+    for name in ("Made Up", "Made Up Again"):
+        names.append(name)
+        land_files(spark.createDataFrame([(json.dumps([{"PatientId": len(names), "PatientName": name}]),)], "body string"), landing)
+        for _ in range(2):  # the second run finds nothing new
+            drain(run_landed_files(spark, landing, schema, steps, target, BOUNDED))
+            assert sorted(r["PatientId"] for r in read_table(spark, target.path).collect()) == list(range(1, len(names) + 1))
 
 
 def test_a_failed_first_start_does_not_pin_the_checkpoint(spark, sf01, tmp_path):
