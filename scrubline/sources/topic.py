@@ -33,10 +33,9 @@ class TopicSpec:
     ``options`` are passed to the reader (for example
     ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``); there is no rate
     limit unless one is set.
-    ``min_partitions`` asks for at least that many read tasks: Kafka splits
-    its offset ranges (option ``minPartitions``, no shuffle); a file topic
-    whose scan plans fewer tasks (few, large files) is spread by hashing
-    (partition, offset).  A folder of many files is never reshuffled.
+    ``min_partitions`` asks Kafka for at least that many read tasks; it splits
+    its offset ranges (option ``minPartitions``, no shuffle).  A file topic is
+    read by as many tasks as its files and row groups allow.
     """
 
     kind: str
