@@ -54,15 +54,23 @@ def within_one_word(a: Column, b: Column) -> Column:
     return let(F.when(at > 0, at - 1).otherwise(F.size(equal)), compare)
 
 
-def _near_copies(found: DataFrame, lines: DataFrame) -> DataFrame:
+def _words_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``place, words`` for the lines at ``places`` (``place, h1``); only their documents are split."""
+    wanted = places.groupBy("place.id", "place.version").agg(F.collect_list(F.struct("place", "h1")).alias("wanted"))
+    wanted = broadcast_if_small(save(wanted, "line-wanted"), 24 + 40 * F.size("wanted"))
+    pick = lambda x: F.transform("wanted", lambda w: F.struct(w["place"].alias("place"), w["h1"].alias("h1"), F.get(x, w["place"]["at"]).alias("line")))
+    lines = texts.join(wanted, ["id", "version"]).select(F.explode(let(F.split("text", "\n"), pick)).alias("w")).select("w.*")
+    words = lines.select("place", "h1", all_matches(F.col("line"), SPACED_WORD).alias("words"))
+    return words.filter(F.xxhash64("words") == F.col("h1")).select("place", "words").distinct()
+
+
+def _near_copies(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Places of lines with an earlier near copy, each line standing for its exact copies."""
     halves = found.select("place", "h1", "h2", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("h1").alias("x"), F.max("h1").alias("y")).filter("x != y").select("half")
     shared = broadcast_if_small(save(shared, "line-halves"), 16)
     likely = halves.join(shared, "half").groupBy("h1", "h2").agg(F.min("place").alias("place"))
-    likely = save(likely.select("place", "h1"), "line-likely")
-    words = lines.join(broadcast_if_small(likely, 40), "place").withColumn("words", all_matches(F.col("line"), SPACED_WORD))
-    words = save(words.filter(F.xxhash64("words") == F.col("h1")).select("place", "words").distinct(), "line-words")
+    words = save(_words_at(texts, likely.select("place", "h1")), "line-words")
 
     variants = save(words.select("place", F.explode(let(F.col("words"), _variants)).alias("v")).select("place", "v.*"), "line-variants")
     less = variants.filter("at >= 0")
@@ -84,7 +92,8 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     are one document and keep the same lines.
     """
     key = [F.col(doc_id).alias("id"), F.xxhash64(text).alias("version")]
-    lines = docs.filter(F.col(doc_id).isNotNull()).select(*key, F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    texts = docs.filter(F.col(doc_id).isNotNull()).select(*key, F.col(text).alias("text"))
+    lines = texts.select("id", "version", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.select(F.struct("id", "version", "at").alias("place"), "line")
 
     def hashed(w: Column) -> Column:
@@ -94,7 +103,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     found = save(found.select("place", "h.*"), "line-hashes")
     repeated = save(found.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1"), "line-repeated")
     copies = found.select("place", "h1", "h2").join(broadcast_if_small(repeated.select("h1", "h2", "first"), 48), ["h1", "h2"]).filter("place > first").select("place")
-    removed = copies.union(_near_copies(found, lines)).select("place.*")
+    removed = copies.union(_near_copies(found, texts)).select("place.*")
     removed = save(removed.groupBy("id", "version").agg(F.collect_set("at").alias("gone")), "line-removed")
     removed = broadcast_if_small(removed, 48 + 4 * F.size("gone"))
 
