@@ -8,8 +8,8 @@ from their registers, corrected for chance collisions, then on the full sets.
 
 Within a band no task compares all pairs.  Equal sets are one node; each node
 is compared with one leader per band, and the search is repeated with other
-leaders wherever a band still holds several components, until a round
-finds no link.
+leaders wherever a band still holds several components, until
+``QUIET_ROUNDS`` rounds in turn find no link.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ MANTISSA = 10
 COLLISION = 0.17 / (1 << (MANTISSA - 1))
 # Estimates are off by 0.026 on average at a similarity of 0.8; pairs five times that below the bound are not verified.
 SLACK = 0.13
+# A text alike to few members of a large group can miss them in one draw of leaders.
+QUIET_ROUNDS = 2
 EMPTY = 0xFFFF_FFFF_FFFF_FFFF
 
 
@@ -162,12 +164,13 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_
 
     # A document id can stand for several sets when rows share it; these are linked through the id.
     links = named.join(nodes.select("s1", "s2", "node"), ["s1", "s2"]).filter("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    known, salt = None, 0
-    while True:
+    known, salt, quiet = None, 0, 0
+    while quiet < QUIET_ROUNDS:
         new = save(_verified(_pairs(members, known, salt), nodes, sets, percent), "near-links")
-        if new.isEmpty() and known is not None:
-            break
-        known, salt = components(new if known is None else _links(known).union(new)), salt + 1
+        quiet = quiet + 1 if new.isEmpty() else 0
+        if known is None or not quiet:
+            known = components(new if known is None else _links(known).union(new))
+        salt += 1
     known = components(links.union(_links(known)))
     joined = sketched.select("doc_id", "n_shingles").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
