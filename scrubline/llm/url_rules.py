@@ -1,7 +1,8 @@
 """URL filter: a rule list first, then association rules mined from labelled URLs.
 
-A URL's tokens are the labels of its host and the words of its path.  FP-growth
-finds the token combinations that labelled URLs share; a combination becomes a
+A page's URL names its document by number, and the labels of that document are
+the page's.  A URL's tokens are the labels of its host and the words of its
+path.  FP-growth finds the token combinations that labelled URLs share; a combination becomes a
 rule when enough URLs have it, nearly all of them are blocked and no part of it
 is a rule already.  Rules are looked up through an index from a token to the
 rules filed under it, whose other tokens are then compared.
@@ -46,6 +47,11 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
 
+def document_number(path: Column) -> Column:
+    """The last number in a path; NULL without one."""
+    return F.regexp_extract(path, r"([0-9]++)[^0-9]*+$", 1).try_cast("bigint")
+
+
 def listed_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     """The fitting rule with the longest host, then the longest path, as ``host/path`` and verdict."""
     ordered = sorted(rules, key=lambda r: (len(r.host), len(r.path)), reverse=True)
@@ -60,6 +66,20 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.filter(F.array_distinct(F.concat(labels, words)), lambda x: F.length(x) > 2)
 
 
+def label_urls(pages: DataFrame, labels: DataFrame, url: str = "url") -> DataFrame:
+    """``url, blocked`` of every page whose document has labels.
+
+    ``labels`` has ``doc_id``, ``quality`` (0 is bad) and ``toxic`` (1 is
+    toxic).  Bad and toxic documents are blocked; of several labels one is
+    enough.  Labels that are NULL and leave this open do not count.
+    """
+    blocked = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    known = labels.select("doc_id", blocked.alias("blocked")).filter("doc_id IS NOT NULL AND blocked IS NOT NULL")
+    known = save(known.groupBy("doc_id").agg(F.bool_or("blocked").alias("blocked")), "url-known")
+    numbered = pages.select(F.col(url).alias("url"), document_number(url_parts(F.col(url))[1]).alias("doc_id"))
+    return save(numbered.join(broadcast_if_small(known, 16), "doc_id").select("url", "blocked"), "url-labels")
+
+
 def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.95) -> DataFrame:
     """``rule_id, items, confidence``: least token combinations that mean "blocked".
 
@@ -91,18 +111,17 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return met_rules(urls, rules).groupBy("host", "path").agg(F.max("confidence").alias("confidence"))
 
 
-def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url") -> DataFrame:
+def filter_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url") -> DataFrame:
     """Every row of ``pages`` in ``row`` with ``host, path, rule, verdict, confidence``.
 
-    URLs that the list decides are the labelled ones; mined rules decide the
-    rest, and what no rule fits is allowed.  NULL URLs have an empty host and
-    path and are allowed.
+    The list decides first, then the rules mined from ``labelled`` (``url``,
+    ``blocked``); what no rule fits is allowed.  NULL URLs have an empty host
+    and path and are allowed.
     """
     host, path = url_parts(F.col(url))
     parts = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"), host.alias("host"), path.alias("path"))
     judged = parts.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
-    labelled = judged.filter("listed IS NOT NULL").select(url_tokens(F.col("host"), F.col("path")).alias("tokens"), (F.col("listed.verdict") == "block").alias("blocked"))
-    mined = mine_rules(labelled)
+    mined = mine_rules(labelled.select(url_tokens(*url_parts(F.col("url"))).alias("tokens"), "blocked"))
     open_urls = judged.filter("listed IS NULL").select("host", "path").distinct().withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     matched = save(match_rules(open_urls, mined), "url-matches")
     found = judged.join(matched, ["host", "path"], "left")
@@ -112,5 +131,6 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "u
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, rule and verdict of every page."""
-    found = filter_urls(table(spark, data_dir, "pages").select("page_id", "url"))
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    found = filter_urls(pages, label_urls(pages, table(spark, data_dir, "labels")))
     return found.select("row.page_id", "host", "path", "rule", "verdict", "confidence")
