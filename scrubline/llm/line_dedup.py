@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scrubline.llm.columns import SPACED_WORD, all_matches, broadcast_if_small, let, positions, save, table
 
-# Shorter lines, such as headings and list marks, are never removed.
+# In shorter lines one word is too much of the meaning; only their exact repeats are removed.
 MIN_WORDS = 5
 
 
@@ -86,9 +86,10 @@ def _near_copies(found: DataFrame, texts: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row of ``docs`` in ``row``, with ``clean_text`` and ``n_removed``.
 
-    A line goes when an earlier line, by document id and place, equals it or
-    differs in one word; white space does not count.  Rows with a NULL id keep
-    all lines, and NULL texts stay NULL.  Exact copies of a row, id included,
+    A line goes when an earlier line, by document id and place, equals it or,
+    if both have ``MIN_WORDS`` words, differs in one word; white space does not
+    count.  Lines without words stay.  Rows with a NULL id keep all lines, and
+    NULL texts stay NULL.  Exact copies of a row, id included,
     are one document and keep the same lines.
     """
     key = [F.col(doc_id).alias("id"), F.xxhash64(text).alias("version")]
@@ -97,7 +98,8 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     lines = lines.select(F.struct("id", "version", "at").alias("place"), "line")
 
     def hashed(w: Column) -> Column:
-        return F.when(F.size(w) >= MIN_WORDS, F.struct(F.xxhash64(w).alias("h1"), F.xxhash64(F.lit(1), w).alias("h2"), _halves(w).alias("halves")))
+        halves = F.when(F.size(w) >= MIN_WORDS, _halves(w))
+        return F.when(F.size(w) > 0, F.struct(F.xxhash64(w).alias("h1"), F.xxhash64(F.lit(1), w).alias("h2"), halves.alias("halves")))
 
     found = lines.select("place", let(all_matches(F.col("line"), SPACED_WORD), hashed).alias("h")).filter("h IS NOT NULL")
     found = save(found.select("place", "h.*"), "line-hashes")

@@ -12,3 +12,10 @@ def test_every_stage_keeps_the_columns(spark, odd):
     ids = {r[0] for r in left.select("doc_id").collect()}
     found = corpus_pipeline.run(spark, odd)
     assert {r[0] for r in found.select("doc_id").collect()} == ids
+
+
+def test_copies_leave_no_stub(spark):
+    # Made up: a copy of a text with short and long lines.
+    text = "Heading\n\nwords that only this line has\n- end"
+    docs = spark.createDataFrame([(i, text, len(text)) for i in (1, 2)], "doc_id long, text string, n_chars long")
+    assert [tuple(r) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()] == [(1, text, len(text))]

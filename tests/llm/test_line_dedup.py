@@ -18,9 +18,10 @@ def plainly(docs):
         kept = []
         for line in text.split("\n"):
             words = SPACED.findall(line)
-            if len(words) < line_dedup.MIN_WORDS or not any(near(words, s) for s in seen):
+            long = [s for s in seen if len(s) >= line_dedup.MIN_WORDS] if len(words) >= line_dedup.MIN_WORDS else []
+            if not words or (words not in seen and not any(near(words, s) for s in long)):
                 kept.append(line)
-            if len(words) >= line_dedup.MIN_WORDS:
+            if words:
                 seen.append(words)
         out[i, text] = "\n".join(kept)
     return [out.get(d, d[1]) for d in docs]
@@ -48,6 +49,13 @@ def test_small_documents(spark):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
+def test_short_lines_go_when_repeated(spark):
+    # Lines made up for the test.
+    docs = [(1, "Heading\n\n- a\none two three four five"), (2, "Heading\n\n- a\none two three four five"), (3, "Headings\n-  a\n- b")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).select("row.doc_id", "clean_text", "n_removed").collect()
+    assert sorted(map(tuple, got)) == [(1, docs[0][1], 0), (2, "", 3), (3, "Headings\n- b", 1)]
+
+
 def test_a_sample_of_documents(spark, sf01):
     docs = [tuple(r) for r in spark.read.parquet(f"{sf01}/documents.parquet").filter("doc_id < 250").select("doc_id", "text").collect()]
     df = spark.createDataFrame(docs, "doc_id long, text string")
