@@ -9,7 +9,9 @@ from their registers, corrected for chance collisions, then on the full sets.
 Within a band no task compares all pairs.  Equal sets are one node; each node
 is compared with one leader per band, and the search is repeated with other
 leaders wherever a band still holds several components, until
-``QUIET_ROUNDS`` rounds in turn find no link.
+``QUIET_ROUNDS`` rounds in turn find no link.  These rounds join most of a
+group cheaply; whatever two components could still share is then compared in
+full, so no link depends on the draw of leaders.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ COLLISION = 0.17 / (1 << (MANTISSA - 1))
 SLACK = 0.13
 # A text alike to few members of a large group can miss them in one draw of leaders.
 QUIET_ROUNDS = 2
+# Nodes of larger bands are compared only if they share a rare shingle, as all alike ones do.
+SMALL_BAND = 100
+# Nodes on each side of a block of comparisons.
+BLOCK = 500
 EMPTY = 0xFFFF_FFFF_FFFF_FFFF
 
 
@@ -140,6 +146,51 @@ def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
     return full.filter(100 * common >= percent * union).select("a", "b")
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``key, node, n, at``: the rarest shingles of every set, of which alike sets share one.
+
+    Sets of ``n`` shingles, sorted from rare to common, that are ``percent``
+    alike have their first common shingle before the last ``percent`` of each.
+    """
+    each = sets.select("node", F.xxhash64("set").alias("version"), F.size("set").alias("n"), F.explode("set").alias("key"))
+    counts = each.groupBy("key").agg(F.count("*").alias("uses"))
+    ordered = each.join(counts, "key").groupBy("node", "version", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "key"))).alias("s"))
+    first = F.slice("s", F.lit(1), F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
+    return ordered.select("node", "n", F.posexplode(first).alias("at", "s")).filter("s.uses > 1").select("s.key", "node", "n", "at")
+
+
+def _across(groups: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: all nodes under one key (``key, node, component, n, at``) whose components differ.
+
+    One of the two lies outside the largest component of the key, so a large
+    component is never compared with itself.  Both sides are dealt over blocks.
+    """
+    sizes = groups.groupBy("key", "component").agg(F.count("*").alias("size"))
+    top = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("total")).filter("total > top.size")
+    top = top.select("key", F.col("top.component").alias("most"), F.ceil((F.col("total") - F.col("top.size")) / BLOCK).cast("int").alias("rows"), F.ceil(F.col("total") / BLOCK).cast("int").alias("columns"))
+    open_groups = save(groups.join(top, "key"), "near-open")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    side = lambda name: F.struct("node", "component", "n", "at").alias(name)
+    few = open_groups.filter("component != most").select("key", side("x"), own("rows").alias("row"), every("columns").alias("column"))
+    rest = open_groups.select("key", side("y"), own("columns").alias("column"), every("rows").alias("row"))
+    common = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    alike = (100 + percent) * common >= percent * (F.col("x.n") + F.col("y.n"))
+    met = few.join(rest, ["key", "row", "column"]).filter((F.col("x.component") != F.col("y.component")) & alike)
+    return met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+
+
+def _remaining_pairs(members: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: every pair that shares a band, lies in two components and can be alike."""
+    named = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    bands = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("total")).filter("x != y")
+    held = save(named.join(bands.select("bucket", "total"), "bucket"), "near-held")
+    small = held.filter(F.col("total") <= SMALL_BAND).select(F.col("bucket").alias("key"), "node", "component", F.lit(0).alias("n"), F.lit(0).alias("at"))
+    large = save(held.filter(F.col("total") > SMALL_BAND).select("node", "component").distinct(), "near-large")
+    rare = _rare_shingles(sets.join(large, "node", "left_semi"), percent).join(large, "node")
+    return _across(save(small.unionByName(rare), "near-groups"), percent)
+
+
 def _links(known: DataFrame) -> DataFrame:
     return known.select(F.col("node").alias("a"), F.col("component").alias("b"))
 
@@ -171,6 +222,9 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_
         if known is None or not quiet:
             known = components(new if known is None else _links(known).union(new))
         salt += 1
+    last = save(_verified(_remaining_pairs(members, known, sets, percent), nodes, sets, percent), "near-links")
+    if not last.isEmpty():
+        known = components(_links(known).union(last))
     known = components(links.union(_links(known)))
     joined = sketched.select("doc_id", "n_shingles").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")

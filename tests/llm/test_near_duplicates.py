@@ -57,6 +57,25 @@ def test_copies_and_chains(spark):
         assert found(df, size) == plainly(docs, size)
 
 
+@pytest.mark.parametrize("small_band", [100, 3])
+def test_links_do_not_depend_on_the_leaders(spark, monkeypatch, small_band):
+    # Made up: pages of one template, two thirds alike, and a few that share more; no draw of leaders meets any of them.
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    template = words(80)
+    texts = [template + words(20) for _ in range(40)]
+    for _ in range(4):
+        both = template + words(12)
+        texts += [both + words(8) for _ in range(3)]
+    docs = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    drawn = near_duplicates._pairs
+    monkeypatch.setattr(near_duplicates, "_pairs", lambda *a: drawn(*a).limit(0))
+    monkeypatch.setattr(near_duplicates, "SMALL_BAND", small_band, raising=False)
+    want = plainly(docs, 2)
+    assert len({c for _, c in want.values()}) == 44
+    assert found(spark.createDataFrame(docs, "doc_id long, text string"), 2) == want
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_a_sample_of_documents(spark, sf01, size):
     docs = [tuple(r) for r in spark.read.parquet(f"{sf01}/documents.parquet").filter("doc_id < 600").select("doc_id", "text").collect()]
