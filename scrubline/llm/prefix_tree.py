@@ -149,7 +149,7 @@ def subtree_sums(nodes: DataFrame, members: DataFrame, small: int = SMALL) -> Da
     """``owner, depth, n_leaves, saved_tokens`` of every node."""
     root = nodes.filter("depth = 0").first()
     start = {TOP[0]: root and root["owner"], TOP[1]: 0, "sum_leaves": 0, "sum_saved": 0}
-    tree = nodes.select(*NODE, "above", "size", "leaves", "saved", *[F.lit(v).cast("long").alias(c) for c, v in start.items()])
+    tree = save(nodes.select(*NODE, "above", "size", "leaves", "saved", *[F.lit(v).cast("long").alias(c) for c, v in start.items()]), "tree-start")
     settled = []
     while True:
         large = save(tree.dropna(subset=TOP[:1]).groupBy(*TOP).agg(F.count("*").alias("total")).filter(F.col("total") > small), "tree-large")
