@@ -54,6 +54,22 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file that appears complete or not at all."""
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    write_marker(spark, draft, text)
+    fs, p = _fs(spark, draft)
+    if not fs.rename(p, _fs(spark, path)[1]):
+        raise FileExistsError(path)
+
+
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling run itself has written."""
     fs, p = _fs(spark, path)

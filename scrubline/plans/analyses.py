@@ -7,6 +7,8 @@ return it read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,15 +16,19 @@ from scrubline import paths
 from scrubline.operators import messages, reports
 from scrubline.operators.history import changed_rows, number_versions
 from scrubline.operators.records import array_elements, decode_elements
-from scrubline.operators.release import k_anonymous
+from scrubline.operators.pseudonyms import pseudonym
+from scrubline.operators.release import coarsen_to_k, k_anonymous, noisy_counts, postcode_area
+from scrubline.operators.synthetic import DISEASES
 from scrubline.plans import jobs
 from scrubline.plans.chain import deidentify_messages
 from scrubline.sources.tables import read_table
-from scrubline.streaming.append import drain
-from scrubline.streaming.pipeline import BOUNDED, read_snapshot, run_live_outcomes
+from scrubline.streaming.append import TableTarget, drain
+from scrubline.streaming.pipeline import BOUNDED, read_snapshot, run_live_outcomes, run_pipeline, run_to_end
 
 # Transport columns that order all messages.
 ORDER = ["timestamp", "partition", "offset", "topic"]
+# What a release of noisy counts may reveal about any one patient.
+PRIVACY_BUDGET = 1.0
 
 
 def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -73,6 +79,42 @@ def release_k_anonymous_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, released, "released")
 
 
+def generalise_postcodes_to_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The output table with postcodes that fewer than five patients share cut to their area, or removed."""
+    table = read_table(spark, jobs.deidentified_table(spark, data_dir, "coarse").path)
+    levels = [F.col("PostCode"), postcode_area(F.col("PostCode"))]
+    return _stored(spark, coarsen_to_k(table, "PostCode", levels, "PatientId", jobs.SMALL_CELL_K), "coarse-postcodes")
+
+
+def noisy_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients per region and disease by their latest record, with noise for a privacy budget of 1."""
+    patients = jobs.upsert_patient_state(spark, data_dir)
+    regions = [r.label for r in jobs.rollup_lookup_table(spark, data_dir).select("label").distinct().collect()]
+    named = F.coalesce(*[F.when(F.lower(F.trim("Disease")) == d.lower(), d) for d in DISEASES])
+    cells = [(r, d) for r in sorted(regions) for d in DISEASES]
+    return _stored(spark, noisy_counts(patients.withColumn("Disease", named), ["Region", "Disease"], cells, PRIVACY_BUDGET, "patients"), "noisy-counts")
+
+
+def pseudonymise_patient_ids(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """The output table with pseudonyms for patient ids; the mapping is stored apart.
+
+    Pass the same secret ``key`` to get the same pseudonyms again; without one
+    this release gets a key of its own, which is then forgotten.
+    """
+    key = key or secrets.token_bytes(32)
+    table = read_table(spark, jobs.deidentified_table(spark, data_dir, "pseudonyms").path)
+    _stored(spark, table.select("PatientId").distinct().withColumn("Pseudonym", pseudonym("PatientId", key)), "pseudonym-mapping")
+    return _stored(spark, table.select(pseudonym("PatientId", key).alias("Pseudonym"), *jobs.OUTPUT_COLUMNS[2:]), "pseudonym-release")
+
+
+def dedupe_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic streamed into the output table, each message once although the source repeats some."""
+    schema, steps = jobs.config(spark, data_dir)
+    target = TableTarget.local(paths.new_workspace(spark, "once-each"))
+    run_to_end(run_pipeline(spark, jobs.spread_topic(spark, data_dir), schema, steps, target, BOUNDED, once_each=True))
+    return read_table(spark, target.path)
+
+
 def undelivered_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of landed files that no message on the topic equals."""
     schema, _ = jobs.config(spark, data_dir)

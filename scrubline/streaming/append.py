@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scrubline import paths
+from scrubline.sinks.snapshots import append_batch_once
 
 # File in the checkpoint folder naming the table the checkpoint feeds.
 TARGET_MARKER = "_table_path"
-TABLE_FORMATS = ("parquet", "delta")
+# ``snapshots`` tables can be compacted and erased from while the stream runs.
+TABLE_FORMATS = ("parquet", "delta", "snapshots")
 
 
 class CheckpointMismatch(RuntimeError):
@@ -97,14 +99,18 @@ def append_stream(df: DataFrame, target: TableTarget, trigger: dict | None = Non
     check_pairing(spark, target)
     if not _checkpoint_used(spark, target.checkpoint):
         paths.write_marker(spark, f"{target.checkpoint}/{TARGET_MARKER}", paths.qualify(spark, target.path))
-    writer = df.writeStream.format(target.format).outputMode("append").option("checkpointLocation", target.checkpoint)
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", target.checkpoint)
+    if target.format == "snapshots":
+        writer = writer.foreachBatch(lambda batch, batch_id: append_batch_once(batch, target.path, batch_id))
+    else:
+        writer = writer.format(target.format).option("path", target.path)
     for k, v in options.items():
         writer = writer.option(k, v)
     if trigger:
         writer = writer.trigger(**trigger)
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start(target.path)
+    return writer.start()
 
 
 def drain(query: StreamingQuery) -> None:

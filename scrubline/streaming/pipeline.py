@@ -32,6 +32,8 @@ from scrubline.sources.topic import ANY_AGE, TopicSpec, read_topic
 from scrubline.streaming.append import CheckpointMismatch, TableTarget, append_stream, check_pairing, drain
 
 BOUNDED = {"availableNow": True}
+# Columns that name a message.
+MESSAGE_ID = ("topic", "partition", "offset")
 
 
 def run_pipeline(
@@ -43,18 +45,28 @@ def run_pipeline(
     trigger: dict | None = None,
     quarantine: TableTarget | None = None,
     registry=None,
+    once_each: bool = False,
 ) -> list[StreamingQuery]:
     """Start the de-identification stream (and, if asked, its quarantine stream).
 
     The quarantine stream keeps every dropped message with its reason in a
     side table, so nothing vanishes silently.  Both queries read the topic
     from the earliest offsets and keep their own checkpoints.
+
+    With ``once_each`` a message that the source delivers repeatedly counts
+    once, however far apart its copies arrive.  Copies share topic, partition
+    and offset; the checkpoint's state store keeps these three for every kept
+    message, and never drops one, as a late message must still count.  Keep
+    that state in RocksDB (:data:`scrubline.session.RECOMMENDED_CONF`).
     """
     if quarantine is not None:
         check_pairing(spark, quarantine)
     check_pairing(spark, target)
-    messages = read_topic(spark, source)
-    queries = [append_stream(deidentify_messages(messages, schema, steps, registry=registry), target, trigger)]
+    # Copies are dropped after decoding and filtering, so only narrow rows are shuffled.
+    rows = deidentify_messages(read_topic(spark, source), schema, steps, keep=MESSAGE_ID if once_each else (), registry=registry)
+    if once_each:
+        rows = rows.dropDuplicates(list(MESSAGE_ID)).drop(*MESSAGE_ID)
+    queries = [append_stream(rows, target, trigger)]
     if quarantine is not None:
         queries.append(append_stream(quarantine_rejected(read_topic(spark, source), schema), quarantine, trigger))
     return queries
@@ -293,7 +305,9 @@ def run_patient_state(
                 f"WHEN MATCHED AND ({newer}) THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
             )
             return
-        _write_next_snapshot(updates, folder, _latest_version(batch.sparkSession, folder))
+        # Merged updates may have been taken away, so the merged tables count too.
+        known = [_latest_version(batch.sparkSession, f) for f in (folder, f"{folder}/merged")]
+        _write_next_snapshot(updates, folder, max((n for n in known if n is not None), default=None))
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if trigger:
@@ -323,8 +337,9 @@ def read_patient_state(spark: SparkSession, folder: str, key: str = "PatientId",
 def compact_patient_state(spark: SparkSession, folder: str, key: str = "PatientId") -> None:
     """Merge all updates so far into one table, which later reads start from.
 
-    The stream may go on meanwhile.  Updates up to the merged number are no
-    longer read and can be archived.
+    The stream may go on meanwhile.  Readers see the new table once it is
+    complete; a compaction that fails changes nothing and can be repeated.
+    Updates up to the merged number are no longer read and can be archived.
     """
     folder = folder.rstrip("/")
     rows, last = _merged_until(spark, folder, key)
