@@ -55,6 +55,13 @@ def envelope_elements(df: DataFrame, column: str = "body", path: str = "record",
     return src.select(*[F.col(c) for c in keep], F.posexplode(envelope_array(F.col(column), path)).alias("position", "element"))
 
 
+def any_envelope_elements(df: DataFrame, column: str = "body", keep: Sequence[str] = (), status: str = "status_code") -> DataFrame:
+    """Like :func:`envelope_elements`, however the store wrapped the records: once, twice or a single one bare."""
+    single = F.from_json(strip_bom(F.col(column)), "record string")["record"]
+    elements = F.coalesce(envelope_array(F.col(column)), envelope_array(F.col(column), "record.record"), F.when(single.startswith("{"), F.array(single)))
+    return df.where(F.col(status) == 200).select(*[F.col(c) for c in keep], F.posexplode(elements).alias("position", "element"))
+
+
 def failed_fetches(responses: DataFrame, column: str = "body", path: str = "record", status: str = "status_code", key: str = "response_id") -> DataFrame:
     """Responses that yield no records, with the reason.
 

@@ -122,6 +122,22 @@ def decode_messages(df: DataFrame, schema: StructType | str, column: str = "valu
     return decode_column(df, column, schema, keep)
 
 
+def legible_id(payload: Column, field: str = "PatientId") -> Column:
+    """The id that a payload states although decoding does not accept it; NULL if there is none.
+
+    All top-level members named like ``field``, in any case, count; of members
+    repeated in one spelling, the last.  A value counts if it is a whole number
+    within 32 bits, quoted or not, also with a fraction of zeros.  Members that
+    state different numbers leave the id unknown.
+    """
+    members = F.map_entries(F.from_json(utf8_text(payload), "map<string,string>"))
+    named = F.filter(members, lambda m: F.lower(m["key"]) == field.lower())
+    last = F.filter(named, lambda m, i: ~F.exists(F.slice(named, i + 2, F.size(named)), lambda later: later["key"] == m["key"]))
+    numbers = F.transform(last, lambda m: F.regexp_extract(m["value"], r"^(-?[0-9]+)(\.0+)?$", 1).try_cast("int"))
+    numbers = F.array_distinct(F.array_compact(numbers))
+    return F.when(F.size(numbers) == 1, F.get(numbers, F.lit(0)))
+
+
 def message_outcome(fields: Sequence[str], id_col: str = "PatientId", name_col: str = "PatientName") -> Column:
     """``kept``, or why a decoded row is dropped.
 

@@ -24,6 +24,14 @@ def array_elements(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ()
     return df.select(*[F.col(c) for c in keep], F.posexplode(elements).alias("position", "element"))
 
 
+def document_elements(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Like :func:`array_elements`, but a body that is not one JSON array gives its non-empty lines."""
+    text = strip_bom(F.col(body))
+    lines = F.filter(F.split(text, "\r?\n"), lambda line: F.length(F.trim(line)) > 0)
+    elements = F.coalesce(json_array_elements(text), lines)
+    return df.select(*[F.col(c) for c in keep], F.posexplode(elements).alias("position", "element"))
+
+
 def decode_elements(elements: DataFrame, schema: StructType, element: str = "element", keep: tuple[str, ...] = ()) -> DataFrame:
     """Type each element as a message payload is typed."""
     return decode_column(elements, element, schema, keep)

@@ -7,24 +7,35 @@ return it read back.
 
 from __future__ import annotations
 
+import logging
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline import paths
+from scrubline.functions.json import utf8_text
 from scrubline.operators import messages, reports
+from scrubline.operators.envelopes import any_envelope_elements
 from scrubline.operators.history import changed_rows, number_versions
-from scrubline.operators.records import array_elements, decode_elements
+from scrubline.operators.records import array_elements, decode_elements, document_elements
+from scrubline.operators.linkage import comparable_values, link_accuracy, link_records
 from scrubline.operators.pseudonyms import pseudonym
 from scrubline.operators.release import coarsen_to_k, k_anonymous, noisy_counts, postcode_area
 from scrubline.operators.synthetic import DISEASES
 from scrubline.plans import jobs
 from scrubline.plans.chain import deidentify_messages
+from scrubline.sinks.snapshots import read_additions
 from scrubline.sources.tables import read_table
 from scrubline.streaming.append import TableTarget, drain
-from scrubline.streaming.pipeline import BOUNDED, read_snapshot, run_live_outcomes, run_pipeline, run_to_end
+from scrubline.streaming.pipeline import BOUNDED, read_snapshot, reprocess_quarantine, run_live_outcomes, run_pipeline, run_to_end
 
+log = logging.getLogger(__name__)
+
+# Columns that name a message of the one topic.
+MESSAGE = ["partition", "offset"]
+# Patients who are not registered share this id.
+SHARED_ID = 100000
 # Transport columns that order all messages.
 ORDER = ["timestamp", "partition", "offset", "topic"]
 # What a release of noisy counts may reveal about any one patient.
@@ -107,6 +118,64 @@ def pseudonymise_patient_ids(spark: SparkSession, data_dir: str, key: bytes | No
     return _stored(spark, table.select(pseudonym("PatientId", key).alias("Pseudonym"), *jobs.OUTPUT_COLUMNS[2:]), "pseudonym-release")
 
 
+def _identities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Messages without an id, known patients' records, and the ids still legible in the former."""
+    schema, _ = jobs.config(spark, data_dir)
+    once = jobs.messages_batch(spark, data_dir).select("value", *MESSAGE).dropDuplicates(MESSAGE)
+    decoded = messages.decode_messages(once.withColumn("_payload", F.col("value")), schema, "_payload", ["value", *MESSAGE])
+    rows = _stored(spark, decoded.where("PatientName IS NOT NULL").withColumn("value", F.when(F.col("PatientId").isNull(), F.col("value"))), "identities")
+    lost = rows.where("PatientId IS NULL")
+    known = rows.where(f"PatientId IS NOT NULL AND PatientId != {SHARED_ID}").select("PatientId", *comparable_values()).distinct()
+    legible = lost.select(*MESSAGE, messages.legible_id(F.col("value")).alias("PatientId"))
+    return lost.select(*MESSAGE, *comparable_values()), known, legible.join(known.select("PatientId").distinct(), "PatientId", "left_semi")
+
+
+def link_patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most likely patient of every message that lost its id, from name, place and disease.
+
+    Ids that the payload still shows are not used.  They measure the links: the
+    log and a table stored beside them tell precision and recall.
+    """
+    lost, known, legible = _identities(spark, data_dir)
+    links = _stored(spark, link_records(lost, known, MESSAGE, "PatientId", lambda df: _stored(spark, df, "identity-pairs")), "identity-links")
+    accuracy = _stored(spark, link_accuracy(links, legible, MESSAGE, "PatientId"), "identity-accuracy").first()
+    log.info("linked identities: %s", accuracy.asDict())
+    return links
+
+
+def collect_patient_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw record of the listed patients: on the topic, in landed files and in store responses.
+
+    Answers requests for access or erasure, so records whose id is only written
+    differently count too.  The list is the record batch without the shared id.
+    """
+    schema, _ = jobs.config(spark, data_dir)
+    place = lambda item, position: [F.col(item).cast("long").alias("item"), F.col(position).cast("long").alias("position")]
+    topic = jobs.messages_batch(spark, data_dir).dropDuplicates(["topic", *MESSAGE]).select(*place("partition", "offset"), utf8_text(F.col("value")).alias("element"))
+    files = document_elements(jobs.table(spark, data_dir, "record_files"), "body", ("file_id",)).select(*place("file_id", "position"), "element")
+    store = any_envelope_elements(jobs.table(spark, data_dir, "api_responses"), "body", ("response_id",)).select(*place("response_id", "position"), "element")
+    raw = None
+    for name, rows in (("topic", topic), ("files", files), ("store", store)):
+        rows = rows.select(F.lit(name).alias("source"), "*")
+        raw = rows if raw is None else raw.union(rows)
+    keep = ["source", "item", "position"]
+    records = messages.decode_column(raw.withColumn("_text", F.col("element")), "element", schema, [*keep, "_text"])
+    stated = F.when(F.col("PatientId").isNull(), messages.legible_id(F.col("_text"))).otherwise(F.col("PatientId"))
+    listed = jobs.table(spark, data_dir, "patient_records").select("PatientId").where(f"PatientId != {SHARED_ID}").distinct()
+    return records.withColumn("PatientId", stated).join(listed, "PatientId", "left_semi").select(*keep, *jobs.RECORD_COLUMNS)
+
+
+def reprocess_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined messages with a readable id, moved to the output table; returns the rows added."""
+    schema, steps = jobs.config(spark, data_dir)
+    base = paths.new_workspace(spark, "reprocess")
+    target = TableTarget.local(base, format="snapshots")
+    side = TableTarget.local(base, "quarantine", "quarantine_checkpoints", "snapshots")
+    run_to_end(run_pipeline(spark, jobs.spread_topic(spark, data_dir), schema, steps, target, BOUNDED, quarantine=side))
+    reprocess_quarantine(spark, side.path, target.path, schema, steps)
+    return read_additions(spark, target.path)
+
+
 def dedupe_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic streamed into the output table, each message once although the source repeats some."""
     schema, steps = jobs.config(spark, data_dir)

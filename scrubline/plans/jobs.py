@@ -52,7 +52,8 @@ ENVELOPE_BUCKETS = 256
 SMALL_CELL_K = 5
 # Member path of the array in envelopes the store wrapped twice.
 DOUBLE_WRAPPED_PATH = "record.record"
-TOPIC_FILE = "patient_messages.parquet"
+# A pattern, so that a stream reads the table whether it is one file or a folder of files.
+TABLE_PATTERN = "{{{name}.parquet}}"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,7 +62,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def topic(data_dir: str, min_partitions: int | None = None, **options) -> TopicSpec:
     """The landed topic: the messages table read as a file topic."""
-    return TopicSpec.files(data_dir.rstrip("/"), TOPIC_FILE, min_partitions=min_partitions, **options)
+    path = f"{data_dir.rstrip('/')}/{TABLE_PATTERN.format(name='patient_messages')}"
+    return TopicSpec.files(path, min_partitions=min_partitions, **options)
 
 
 def spread_topic(spark: SparkSession, data_dir: str) -> TopicSpec:
@@ -463,7 +465,8 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record batch appended as a stream to a checkpointed table, read back."""
     target = TableTarget.local(paths.new_workspace(spark, "append"))
-    records = stream_records(spark, data_dir.rstrip("/"), _records(spark, data_dir).schema, pathGlobFilter="patient_records.parquet")
+    path = f"{data_dir.rstrip('/')}/{TABLE_PATTERN.format(name='patient_records')}"
+    records = stream_records(spark, path, _records(spark, data_dir).schema)
     drain(append_stream(records, target, BOUNDED))
     return read_committed(spark, target.path)
 

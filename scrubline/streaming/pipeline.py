@@ -22,10 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from scrubline import paths
-from scrubline.operators.messages import decode_messages, quarantine_rejected, with_outcome
+from scrubline.operators.messages import MISSING_ID, decode_messages, decode_payload, legible_id, quarantine_rejected, with_outcome
 from scrubline.operators.records import parse_record_bodies
 from scrubline.operators.state import merge_latest
 from scrubline.plans.chain import deidentify_messages, deidentify_records
+from scrubline.sinks.snapshots import take_out
 from scrubline.sinks.topic import publish_topic
 from scrubline.sources.files import stream_landed_bodies
 from scrubline.sources.topic import ANY_AGE, TopicSpec, read_topic
@@ -72,6 +73,23 @@ def run_pipeline(
     return queries
 
 
+def reprocess_quarantine(spark: SparkSession, quarantine: str, table: str, schema: StructType, steps: Sequence[dict], id_col: str = "PatientId", name_col: str = "PatientName") -> None:
+    """Move quarantined messages whose id can be read after all to the output table.
+
+    Both are ``snapshots`` tables.  The id is read by
+    :func:`scrubline.operators.messages.legible_id`; a message without a name
+    stays.  A second run adds nothing, and a failed one can be repeated: every
+    message is then in exactly one of the tables.
+    """
+
+    def repaired(rows: DataFrame) -> DataFrame:
+        decoded = decode_messages(rows.withColumn("_payload", F.col("value")), schema, "_payload", ["value"])
+        return deidentify_records(decoded.withColumn(id_col, legible_id(F.col("value"), id_col)).drop("value"), steps)
+
+    readable = (F.col("reason") == MISSING_ID) & legible_id(F.col("value"), id_col).isNotNull() & decode_payload(F.col("value"), schema)[name_col].isNotNull()
+    take_out(spark, quarantine, readable, table, repaired)
+
+
 def replay_topic(
     spark: SparkSession,
     source: TopicSpec,
@@ -361,6 +379,7 @@ __all__ = [
     "read_patient_state",
     "read_snapshot",
     "replay_topic",
+    "reprocess_quarantine",
     "run_incremental",
     "run_landed_files",
     "run_live_counts",

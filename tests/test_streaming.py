@@ -405,3 +405,10 @@ def test_failed_run_with_quarantine_is_retried(spark, sf001, tmp_path):
     total = spark.read.parquet(source.path).count()
     assert read_table(spark, target.path).count() + read_table(spark, side.path).count() == total
     assert multiset(read_table(spark, target.path)) == multiset(jobs.batch_deidentify_messages(spark, sf001))
+
+
+def test_input_tables_may_be_folders(spark, sf001, tmp_path):
+    for name in ("patient_messages", "patient_records", "schema_fields", "transform_steps"):
+        jobs.table(spark, sf001, name).repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert multiset(jobs.deidentify_topic_stream(spark, str(tmp_path))) == multiset(jobs.batch_deidentify_messages(spark, sf001))
+    assert multiset(jobs.append_stream_records(spark, str(tmp_path))) == multiset(jobs.table(spark, sf001, "patient_records"))
