@@ -33,7 +33,7 @@ VOCABULARY = "word_bpe_49k.json"
 LENGTH = 2048
 BATCH = 256
 END = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 PLACES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -43,8 +43,22 @@ def store(uri: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), parsed.path) if parsed.scheme in ("", "file") else fs.FileSystem.from_uri(uri)
 
 
+# Sentence marks that a word may end with, and letters (Latin) before them.
+MARKS = frozenset(".,;:!?")
+LETTERS = frozenset(c for c in map(chr, range(0x2B0)) if c.isalpha() and c != "\u0130")
+# Stands between words that are encoded together.
+SEPARATOR = "7"
+
+
 class Encoder:
-    """Tokenises by words: white space ends every token, so each word is encoded once."""
+    """Tokenises word by word and keeps the ids of words it has met.
+
+    For vocabularies that ignore case and white space, in which a run of
+    letters, a mark behind it and every digit are tokens of their own.  Words
+    are therefore looked up without the mark and in lower case (ASCII only;
+    other letters can change their length), and new ones are encoded together,
+    with a digit between them that none of them contains.
+    """
 
     def __init__(self, vocabulary: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
@@ -52,17 +66,42 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        [self.separator] = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.words: dict[str, bytes] = {}
+        self.plain: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if new := [w for w in set(words) if w not in self.words]:
-            if len(self.words) + len(new) > CACHED_WORDS:
+        try:
+            return b"".join(map(self.words.__getitem__, words))
+        except KeyError:
+            if len(self.words) > CACHED_WORDS:
                 self.words.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.words.update((w, np.array(x.ids, self.kind).tobytes()) for w, x in zip(new, found, strict=True))
-        return b"".join(map(self.words.__getitem__, words))
+                self.plain.clear()
+            self._learn([w for w in set(words) if w not in self.words])
+            return b"".join(map(self.words.__getitem__, words))
+
+    def _learn(self, words: list[str]) -> None:
+        parts, new = [], set()
+        for w in words:
+            core, mark = (w[:-1], w[-1]) if w[-1:] in MARKS and w[-2:-1] in LETTERS else (w, "")
+            core = core.lower() if core.isascii() else core
+            new.update(x for x in (core, mark) if x not in self.plain)
+            parts.append((core, mark))
+        self._encode_new(new)
+        self.words.update((w, self.plain[core] + self.plain[mark]) for w, (core, mark) in zip(words, parts, strict=True))
+
+    def _encode_new(self, words: set[str]) -> None:
+        alone = [w for w in words if SEPARATOR in w]
+        for w, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+            self.plain[w] = np.array(found.ids, self.kind).tobytes()
+        if together := [w for w in words if SEPARATOR not in w]:
+            [found] = self.tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(together)], add_special_tokens=False)
+            ids = np.array(found.ids, self.kind)
+            ends = [*np.flatnonzero(ids == self.separator).tolist(), len(ids)]
+            starts = [0, *(e + 1 for e in ends[:-1])]
+            size, body = ids.itemsize, ids.tobytes()
+            self.plain.update((w, body[a * size : b * size]) for w, a, b in zip(together, starts, ends, strict=True))
 
 
 @lru_cache(maxsize=1)

@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import zlib
 
 import numpy as np
@@ -30,6 +31,16 @@ def test_token_files_round_trip(spark, request, which):
     assert [tuple(r) for r in got] == want
 
 
+def test_words_encode_like_whole_texts():
+    # Made-up words around the limits of what the encoder looks up: marks, digits, letters that change when lowered or composed.
+    parts = ["don't", "DON'T", "7", "a7.", "<|endoftext|>.", "É.", "e\u0301.", "\u0130.", "ΣΑΣ.", "ß?", "a...", "a.b", "x's.", "\u00a0", "\x00", "７.", "中文。", "A", "B,", "'ſ", "\u0307"]
+    coder, rng = token_files.Encoder(VOCABULARY), random.Random(1)
+    for _ in range(2000):
+        text = "".join(rng.choice(parts) + rng.choice([" ", "", "\n"]) for _ in range(rng.randrange(9)))
+        whole = coder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert coder.encode(text) == np.array(whole, coder.kind).tobytes(), text
+
+
 def test_sequences_have_equal_length_and_a_mask(spark):
     docs = spark.createDataFrame([(i, "word " * (i * 7)) for i in range(60)] + [(None, None)], "doc_id long, text string")
     folder = paths.new_workspace(spark, "token-test")
