@@ -12,6 +12,11 @@ leaders wherever a band still holds several components, until
 ``QUIET_ROUNDS`` rounds in turn find no link.  These rounds join most of a
 group cheaply; whatever two components could still share is then compared in
 full, so no link depends on the draw of leaders.
+
+Before two nodes are paired at all, the parities of their shingles in
+``64 * WORDS`` bins are compared.  Every bin that differs holds a shingle that
+only one of the sets has, so sets with too many such bins cannot be alike.  This
+loses no link, and spares the pairs in a large group that only come close.
 """
 
 from __future__ import annotations
@@ -38,6 +43,8 @@ SLACK = 0.13
 QUIET_ROUNDS = 2
 # Nodes of larger bands are compared only if they share a rare shingle, as all alike ones do.
 SMALL_BAND = 100
+# 64-bit words that hold the parities of a set's shingles.
+WORDS = 8
 # Nodes on each side of a block of comparisons.
 BLOCK = 500
 EMPTY = 0xFFFF_FFFF_FFFF_FFFF
@@ -80,17 +87,24 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return ((floats >> np.uint64(52 - MANTISSA)) - np.uint64(1023 << MANTISSA)).astype("<u2")
 
 
-SKETCH = T.StructType([T.StructField("s1", T.LongType()), T.StructField("s2", T.LongType()), T.StructField("registers", T.BinaryType())])
+PARITIES = [f"p{i}" for i in range(WORDS)]
+SKETCH = T.StructType([*[T.StructField(c, T.LongType()) for c in ("s1", "s2")], T.StructField("registers", T.BinaryType()), *[T.StructField(c, T.LongType()) for c in PARITIES]])
+
+
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Whether each bin holds an odd number of the hashes, as ``WORDS`` 64-bit numbers."""
+    odd = np.bincount((_mixed(hashes) >> np.uint64(7)).astype(np.int64) % (64 * WORDS), minlength=64 * WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 @F.pandas_udf(SKETCH)
 def sketch(sets: pd.Series) -> pd.DataFrame:
-    """Two order-free sums that identify the set, and its registers."""
+    """Two order-free sums that identify the set, its registers and its parities."""
     rows = []
     for s in sets:
         h = np.asarray(s, np.int64).view(np.uint64)
         ids = [int(x.sum(dtype=np.uint64).astype(np.int64)) if len(h) else 0 for x in (_mixed(h), _mixed(h + np.uint64(1)))]
-        rows.append((*ids, registers(h).tobytes() if len(h) else None))
+        rows.append((*ids, registers(h).tobytes() if len(h) else None, *parities(h).tolist()))
     return pd.DataFrame(rows, columns=SKETCH.names)
 
 
@@ -103,15 +117,21 @@ def estimate(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(((x == y).mean(1) - COLLISION) / (1 - COLLISION))
 
 
+def _may_be_alike(x: Column, y: Column, percent: int) -> Column:
+    """False only for sets (structs of ``n`` and parities) that cannot be ``percent`` alike."""
+    differ = sum((F.bit_count(x[p].bitwiseXOR(y[p])) for p in PARITIES), F.lit(0))
+    return (100 + percent) * differ <= (100 - percent) * (x["n"] + y["n"])
+
+
 def _band_members(nodes: DataFrame) -> DataFrame:
-    """``bucket, node`` for every band in which a node meets another."""
+    """``bucket, node, shape`` for every band in which a node meets another."""
     keys = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda b: F.xxhash64(b, F.substring(F.col("registers"), b * BAND * 2 + 1, F.lit(BAND * 2))))
-    members = nodes.select("node", F.explode(keys).alias("bucket"))
+    members = nodes.select("node", "shape", F.explode(keys).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y")).filter("x != y")
     return save(members.join(shared.select("bucket"), "bucket"), "near-bands")
 
 
-def _pairs(members: DataFrame, known: DataFrame | None, salt: int) -> DataFrame:
+def _pairs(members: DataFrame, known: DataFrame | None, salt: int, percent: int) -> DataFrame:
     """``a, b``: nodes with leaders of their bands, where their components differ.
 
     Leaders are drawn in turn from the nodes that have links and from those
@@ -127,11 +147,12 @@ def _pairs(members: DataFrame, known: DataFrame | None, salt: int) -> DataFrame:
         # The first round draws alike in all bands, so that most nodes of a group meet the same few leaders.
         draw = F.xxhash64("node") if known is None else F.xxhash64("node", "bucket", F.lit(4 * salt + i))
         first = F.col("single") if i % 2 == 0 else ~F.col("single")
-        return F.min(F.struct(first.alias("first"), draw.alias("draw"), F.col("node").alias("leader"), F.col("component").alias("c"), F.col("single").alias("single")))
+        return F.min(F.struct(first.alias("first"), draw.alias("draw"), F.col("node").alias("leader"), F.col("component").alias("c"), F.col("single").alias("single"), F.col("shape").alias("shape")))
 
     led = named.groupBy("bucket").agg(F.array(*[leader(i) for i in range(1 if known is None else 4)]).alias("l"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
     met = named.join(led.select("bucket", "l"), "bucket")
-    met = met.select("node", F.explode(F.filter("l", lambda x: (x["c"] != F.col("component")) & (F.col("single") | ~x["single"]))).alias("l"))
+    met = met.select("node", "shape", F.explode(F.filter("l", lambda x: (x["c"] != F.col("component")) & (F.col("single") | ~x["single"]))).alias("l"))
+    met = met.filter(_may_be_alike(F.col("shape"), F.col("l.shape"), percent))
     return met.select(F.greatest("node", "l.leader").alias("a"), F.least("node", "l.leader").alias("b")).distinct()
 
 
@@ -147,7 +168,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
 
 
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``key, node, n, at``: the rarest shingles of every set, of which alike sets share one.
+    """``key, node, at``: the rarest shingles of every set, of which alike sets share one.
 
     Sets of ``n`` shingles, sorted from rare to common, that are ``percent``
     alike have their first common shingle before the last ``percent`` of each.
@@ -156,11 +177,11 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     counts = each.groupBy("key").agg(F.count("*").alias("uses"))
     ordered = each.join(counts, "key").groupBy("node", "version", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "key"))).alias("s"))
     first = F.slice("s", F.lit(1), F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
-    return ordered.select("node", "n", F.posexplode(first).alias("at", "s")).filter("s.uses > 1").select("s.key", "node", "n", "at")
+    return ordered.select("node", F.posexplode(first).alias("at", "s")).filter("s.uses > 1").select("s.key", "node", "at")
 
 
 def _across(groups: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: all nodes under one key (``key, node, component, n, at``) whose components differ.
+    """``a, b``: all nodes under one key (``key, node, component, shape, at``) whose components differ and that may be alike.
 
     One of the two lies outside the largest component of the key, so a large
     component is never compared with itself.  Both sides are dealt over blocks.
@@ -168,14 +189,15 @@ def _across(groups: DataFrame, percent: int) -> DataFrame:
     sizes = groups.groupBy("key", "component").agg(F.count("*").alias("size"))
     top = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("total")).filter("total > top.size")
     top = top.select("key", F.col("top.component").alias("most"), F.ceil((F.col("total") - F.col("top.size")) / BLOCK).cast("int").alias("rows"), F.ceil(F.col("total") / BLOCK).cast("int").alias("columns"))
-    open_groups = save(groups.join(top, "key"), "near-open")
+    open_groups = save(groups.join(broadcast_if_small(save(top, "near-top"), 32), "key"), "near-open")
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    side = lambda name: F.struct("node", "component", "n", "at").alias(name)
+    side = lambda name: F.struct("node", "component", "shape", "at").alias(name)
     few = open_groups.filter("component != most").select("key", side("x"), own("rows").alias("row"), every("columns").alias("column"))
     rest = open_groups.select("key", side("y"), own("columns").alias("column"), every("rows").alias("row"))
-    common = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    alike = (100 + percent) * common >= percent * (F.col("x.n") + F.col("y.n"))
+    common = F.least(F.col("x.shape.n") - F.col("x.at"), F.col("y.shape.n") - F.col("y.at"))
+    alike = (100 + percent) * common >= percent * (F.col("x.shape.n") + F.col("y.shape.n"))
+    alike &= _may_be_alike(F.col("x.shape"), F.col("y.shape"), percent)
     met = few.join(rest, ["key", "row", "column"]).filter((F.col("x.component") != F.col("y.component")) & alike)
     return met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
 
@@ -185,9 +207,9 @@ def _remaining_pairs(members: DataFrame, known: DataFrame, sets: DataFrame, perc
     named = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     bands = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("total")).filter("x != y")
     held = save(named.join(bands.select("bucket", "total"), "bucket"), "near-held")
-    small = held.filter(F.col("total") <= SMALL_BAND).select(F.col("bucket").alias("key"), "node", "component", F.lit(0).alias("n"), F.lit(0).alias("at"))
-    large = save(held.filter(F.col("total") > SMALL_BAND).select("node", "component").distinct(), "near-large")
-    rare = _rare_shingles(sets.join(large, "node", "left_semi"), percent).join(large, "node")
+    small = held.filter(F.col("total") <= SMALL_BAND).select(F.col("bucket").alias("key"), "node", "component", "shape", F.lit(0).alias("at"))
+    large = save(held.filter(F.col("total") > SMALL_BAND).select("node", "component", "shape").distinct(), "near-large")
+    rare = _rare_shingles(sets.join(large, "node", "left_semi"), percent).join(large, "node").select(*small.columns)
     return _across(save(small.unionByName(rare), "near-groups"), percent)
 
 
@@ -207,7 +229,8 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_
     cut = rows.select("doc_id", shingles(F.col("text"), size).alias("set"))
     sketched = save(cut.select("doc_id", F.size("set").cast("long").alias("n_shingles"), sketch("set").alias("k")).select("doc_id", "n_shingles", "k.*"), "near-sketches")
     named = sketched.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    nodes = save(named.groupBy("s1", "s2").agg(F.min("doc_id").alias("node"), F.max("registers").alias("registers")), "near-nodes")
+    shape = F.max(F.struct(F.col("n_shingles").alias("n"), *PARITIES)).alias("shape")
+    nodes = save(named.groupBy("s1", "s2").agg(F.min("doc_id").alias("node"), F.max("registers").alias("registers"), shape), "near-nodes")
     members = _band_members(nodes)
     active = broadcast_if_small(save(members.select(F.col("node").alias("doc_id")).distinct(), "near-active"), 16)
     sets = rows.join(active, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), shingles(F.col("text"), size).alias("set"))
@@ -217,7 +240,7 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_
     links = named.join(nodes.select("s1", "s2", "node"), ["s1", "s2"]).filter("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     known, salt, quiet = None, 0, 0
     while quiet < QUIET_ROUNDS:
-        new = save(_verified(_pairs(members, known, salt), nodes, sets, percent), "near-links")
+        new = save(_verified(_pairs(members, known, salt, percent), nodes, sets, percent), "near-links")
         quiet = quiet + 1 if new.isEmpty() else 0
         if known is None or not quiet:
             known = components(new if known is None else _links(known).union(new))

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from scrubline.llm import near_duplicates
@@ -90,3 +91,13 @@ def test_rows_without_or_with_shared_ids_stay(spark):
     got = near_duplicates.find_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), 2).collect()
     assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in got) == [("1", "1", True), ("1", "1", True), ("2", "1", False), ("3", "1", False), ("None", "None", True), ("None", "None", True)]
     assert near_duplicates.find_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(4)
+    for size, changed in ((1, 1), (140, 3), (140, 60), (5000, 900)):
+        a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        b = np.concatenate([a[changed:], rng.integers(0, 1 << 63, changed, dtype=np.uint64)])
+        differ = sum(int(x).bit_count() for x in (near_duplicates.parities(a) ^ near_duplicates.parities(b)).view(np.uint64))
+        assert differ <= 2 * changed
+    assert not near_duplicates.parities(a[:0]).any()
