@@ -8,9 +8,9 @@ from their registers, corrected for chance collisions, then on the full sets.
 
 Within a band no task compares all pairs.  Equal sets are one node; each node
 is compared with one leader per band, and the search is repeated with other
-leaders wherever a band still holds several components, until
-``QUIET_ROUNDS`` rounds in turn find no link.  These rounds join most of a
-group cheaply; whatever two components could still share is then compared in
+leaders wherever a band still holds several components, until a round adds less
+than one link for every ``FEW`` found before.  These rounds join most of a group
+cheaply; whatever two components could still share is then compared in
 full, so no link depends on the draw of leaders.
 
 Before two nodes are paired at all, the parities of their shingles in
@@ -39,8 +39,8 @@ MANTISSA = 10
 COLLISION = 0.17 / (1 << (MANTISSA - 1))
 # Estimates are off by 0.026 on average at a similarity of 0.8; pairs five times that below the bound are not verified.
 SLACK = 0.13
-# A text alike to few members of a large group can miss them in one draw of leaders.
-QUIET_ROUNDS = 2
+# Leader rounds end once a round adds less than one link for so many found; the full comparison finds the rest.
+FEW = 100
 # Nodes of larger bands are compared only if they share a rare shingle, as all alike ones do.
 SMALL_BAND = 100
 # 64-bit words that hold the parities of a set's shingles.
@@ -238,11 +238,12 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_
 
     # A document id can stand for several sets when rows share it; these are linked through the id.
     links = named.join(nodes.select("s1", "s2", "node"), ["s1", "s2"]).filter("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    known, salt, quiet = None, 0, 0
-    while quiet < QUIET_ROUNDS:
+    known, salt, total, added = None, 0, 0, 1
+    while known is None or FEW * added >= max(total, 1):
         new = save(_verified(_pairs(members, known, salt, percent), nodes, sets, percent), "near-links")
-        quiet = quiet + 1 if new.isEmpty() else 0
-        if known is None or not quiet:
+        added = new.count()
+        total += added
+        if known is None or added:
             known = components(new if known is None else _links(known).union(new))
         salt += 1
     last = save(_verified(_remaining_pairs(members, known, sets, percent), nodes, sets, percent), "near-links")
