@@ -10,8 +10,9 @@ Within a band no task compares all pairs.  Equal sets are one node; each node
 is compared with one leader per band, and the search is repeated with other
 leaders wherever a band still holds several components, until a round adds less
 than one link for every ``FEW`` found before.  These rounds join most of a group
-cheaply; whatever two components could still share is then compared in
-full, so no link depends on the draw of leaders.
+cheaply; then all nodes that share a band but no component, and one of their
+rarest shingles, as alike sets do, are compared.  So no link depends on the draw
+of leaders.
 
 Before two nodes are paired at all, the parities of their shingles in
 ``64 * WORDS`` bins are compared.  Every bin that differs holds a shingle that
@@ -21,6 +22,7 @@ loses no link, and spares the pairs in a large group that only come close.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -41,8 +43,8 @@ COLLISION = 0.17 / (1 << (MANTISSA - 1))
 SLACK = 0.13
 # Leader rounds end once a round adds less than one link for so many found; the full comparison finds the rest.
 FEW = 100
-# Nodes of larger bands are compared only if they share a rare shingle, as all alike ones do.
-SMALL_BAND = 100
+# Shingles with at least one in so many of all uses are common; there can be no more of them than this.
+COMMON = 1 << 16
 # 64-bit words that hold the parities of a set's shingles.
 WORDS = 8
 # Nodes on each side of a block of comparisons.
@@ -167,17 +169,50 @@ def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
     return full.filter(100 * common >= percent * union).select("a", "b")
 
 
+def _common_shingles(counts: DataFrame, total: int) -> np.ndarray:
+    """Shingles with at least ``1 / COMMON`` of all uses, so at most ``COMMON``, from rare to common."""
+    rows = counts.filter(F.col("uses") * COMMON >= total).toPandas()
+    return rows.sort_values(["uses", "key"])["key"].to_numpy(np.int64)
+
+
+def _parted(common: np.ndarray) -> Callable[..., Column]:
+    """Splits a set into its common shingles, in the order of ``common``, and the others."""
+    order = np.argsort(common)
+    known = common[order]
+
+    @F.pandas_udf("common array<bigint>, others array<bigint>")
+    def parted(sets: pd.Series) -> pd.DataFrame:
+        rows = []
+        for s in sets:
+            at = np.searchsorted(known, s)
+            found = np.append(known, 0)[at] == s
+            found &= at < len(known)
+            rows.append((common[np.sort(order[at[found]])], s[~found]))
+        return pd.DataFrame(rows, columns=["common", "others"])
+
+    return parted
+
+
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``key, node, at``: the rarest shingles of every set, of which alike sets share one.
+    """``sets`` with one row for each of their rarest shingles (``key``, ``at``), of which alike sets share one.
 
     Sets of ``n`` shingles, sorted from rare to common, that are ``percent``
     alike have their first common shingle before the last ``percent`` of each.
+    Only shingles of middling frequency are joined with their counts: those
+    used once meet no other set, and the most common ones are a bounded list
+    that every task holds, so no task gathers the uses of a hot shingle.
     """
-    each = sets.select("node", F.xxhash64("set").alias("version"), F.size("set").alias("n"), F.explode("set").alias("key"))
-    counts = each.groupBy("key").agg(F.count("*").alias("uses"))
-    ordered = each.join(counts, "key").groupBy("node", "version", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "key"))).alias("s"))
-    first = F.slice("s", F.lit(1), F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
-    return ordered.select("node", F.posexplode(first).alias("at", "s")).filter("s.uses > 1").select("s.key", "node", "at")
+    counts = save(sets.select(F.explode("set").alias("key")).groupBy("key").agg(F.count("*").alias("uses")).filter("uses > 1"), "near-uses")
+    total = sets.agg(F.sum(F.size("set"))).first()[0] or 0
+    parts = sets.select("node", "component", "shape", F.xxhash64("set").alias("version"), F.size("set").alias("n"), _parted(_common_shingles(counts, total))("set").alias("p"))
+    parts = save(parts.select("node", "component", "shape", "version", "n", "p.*"), "near-parts")
+    middling = parts.select("node", "version", F.explode("others").alias("key")).distinct().join(counts.filter(F.col("uses") * COMMON < total), "key")
+    middling = middling.groupBy("node", "version").agg(F.sort_array(F.collect_list(F.struct("uses", "key"))).alias("s"))
+    shared = F.concat(F.coalesce(F.col("s.key"), F.array().cast("array<bigint>")), F.col("common"))
+    ordered = parts.join(middling, ["node", "version"], "left").select("node", "component", "shape", "n", shared.alias("shared"))
+    single = F.col("n") - F.size("shared")
+    first = F.slice("shared", F.lit(1), F.greatest(F.lit(0), F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1 - single))
+    return ordered.select("node", "component", "shape", single.alias("single"), F.posexplode(first).alias("i", "key")).select("key", "node", "component", "shape", (F.col("single") + F.col("i")).alias("at"))
 
 
 def _across(groups: DataFrame, percent: int) -> DataFrame:
@@ -203,14 +238,11 @@ def _across(groups: DataFrame, percent: int) -> DataFrame:
 
 
 def _remaining_pairs(members: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: every pair that shares a band, lies in two components and can be alike."""
+    """``a, b``: every pair of nodes in open bands that lies in two components and can be alike."""
     named = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    bands = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("total")).filter("x != y")
-    held = save(named.join(bands.select("bucket", "total"), "bucket"), "near-held")
-    small = held.filter(F.col("total") <= SMALL_BAND).select(F.col("bucket").alias("key"), "node", "component", "shape", F.lit(0).alias("at"))
-    large = save(held.filter(F.col("total") > SMALL_BAND).select("node", "component", "shape").distinct(), "near-large")
-    rare = _rare_shingles(sets.join(large, "node", "left_semi"), percent).join(large, "node").select(*small.columns)
-    return _across(save(small.unionByName(rare), "near-groups"), percent)
+    bands = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
+    held = save(named.join(bands.select("bucket"), "bucket").select("node", "component", "shape").distinct(), "near-held")
+    return _across(save(_rare_shingles(sets.join(held, "node"), percent), "near-groups"), percent)
 
 
 def _links(known: DataFrame) -> DataFrame:

@@ -58,8 +58,8 @@ def test_copies_and_chains(spark):
         assert found(df, size) == plainly(docs, size)
 
 
-@pytest.mark.parametrize("small_band", [100, 3])
-def test_links_do_not_depend_on_the_leaders(spark, monkeypatch, small_band):
+@pytest.mark.parametrize("common", [1 << 16, 50, 0])
+def test_links_do_not_depend_on_the_leaders(spark, monkeypatch, common):
     # Made up: pages of one template, two thirds alike, and a few that share more; no draw of leaders meets any of them.
     rng = random.Random(3)
     words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
@@ -71,7 +71,7 @@ def test_links_do_not_depend_on_the_leaders(spark, monkeypatch, small_band):
     docs = [(i, " ".join(t)) for i, t in enumerate(texts)]
     drawn = near_duplicates._pairs
     monkeypatch.setattr(near_duplicates, "_pairs", lambda *a: drawn(*a).limit(0))
-    monkeypatch.setattr(near_duplicates, "SMALL_BAND", small_band, raising=False)
+    monkeypatch.setattr(near_duplicates, "COMMON", common)
     want = plainly(docs, 2)
     assert len({c for _, c in want.values()}) == 44
     assert found(spark.createDataFrame(docs, "doc_id long, text string"), 2) == want
