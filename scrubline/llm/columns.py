@@ -23,10 +23,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def shift_left(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", value, bits)
-
-
 def shift_right(value: Column, bits: Column) -> Column:
     return F.call_function("shiftright", value, bits)
 

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from scrubline.llm.columns import SPACED_WORD, all_matches, broadcast_if_small, let, positions, save, table
 
-# In shorter lines one word is too much of the meaning; only their exact repeats are removed.
-MIN_WORDS = 5
-
 
 def _halves(words: Column) -> Column:
     """Hashes of both halves, as a line of this length and as one that lost a word."""
@@ -83,12 +80,12 @@ def _near_copies(found: DataFrame, texts: DataFrame) -> DataFrame:
     return both.filter(within_one_word(F.col("words"), F.col("others"))).select("place").distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5) -> DataFrame:
     """Every row of ``docs`` in ``row``, with ``clean_text`` and ``n_removed``.
 
     A line goes when an earlier line, by document id and place, equals it or,
-    if both have ``MIN_WORDS`` words, differs in one word; white space does not
-    count.  Lines without words stay.  Rows with a NULL id keep all lines, and
+    if both have ``min_words`` words, differs in one word; white space does not
+    count.  In shorter lines one word is too much of the meaning.  Lines without words stay.  Rows with a NULL id keep all lines, and
     NULL texts stay NULL.  Exact copies of a row, id included,
     are one document and keep the same lines.
     """
@@ -98,7 +95,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     lines = lines.select(F.struct("id", "version", "at").alias("place"), "line")
 
     def hashed(w: Column) -> Column:
-        halves = F.when(F.size(w) >= MIN_WORDS, _halves(w))
+        halves = F.when(F.size(w) >= min_words, _halves(w))
         return F.when(F.size(w) > 0, F.struct(F.xxhash64(w).alias("h1"), F.xxhash64(F.lit(1), w).alias("h2"), halves.alias("halves")))
 
     found = lines.select("place", let(all_matches(F.col("line"), SPACED_WORD), hashed).alias("h")).filter("h IS NOT NULL")

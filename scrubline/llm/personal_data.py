@@ -19,6 +19,11 @@ from scrubline.llm.columns import all_matches, let, positions, table
 MIN_SCORE = 0.8
 CONTEXT_CHARS = 40
 BLOCK = 256
+# Published forms of cloud access keys, repository, chat and web tokens, and the first line of a private key.
+CREDENTIAL = (
+    r"(?<![A-Za-z0-9_-])(?:AKIA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{36}|AIza[A-Za-z0-9_-]{35}|xox[abprs]-[A-Za-z0-9-]{10,}+"
+    r"|eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+|-----BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----)(?![A-Za-z0-9_])"
+)
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 
@@ -66,12 +71,13 @@ class Kind:
 # Patterns use possessive repeats and start a match only where a run starts (or where the last
 # match ended), so they take linear time on any text and still find the leftmost matches.
 KINDS = (
-    Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True), "mail|contact|write", 0.9),
+    Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True), "e?mail|contact|write", 0.9),
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda m: m.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"), "ip|address|host|server", 0.6),
     Kind("card", r"[0-9](?:[ -]?[0-9]){13}(?:[ -]?[0-9])*+", card, "card|visa|credit|payment", 0.7),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(digits_of(m)).between(10, 15), "phone|call|tel|mobile|fax", 0.7),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(digits_of(m)).between(10, 15), "(?:tele)?phone|call|tel|mobile|fax", 0.7),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", mod97, "iban|account|bank|konto|compte|cuenta", 0.8, False),
-    Kind("secret", r"(?<![A-Za-z0-9])[0-9a-f]{32,64}(?![A-Za-z0-9])", lambda m: F.lit(True), "token|secret|key|password|passwd|bearer", 0.4, False),
+    Kind("secret", r"(?<![A-Za-z0-9])[0-9a-f]{32,64}(?![A-Za-z0-9])", lambda m: F.lit(True), "tokens?|secrets?|(?:api)?keys?|passwords?|passwd|bearer", 0.4, False),
+    Kind("credential", CREDENTIAL, lambda m: F.lit(True), "tokens?|secrets?|keys?", 0.9, False),
 )
 
 
@@ -88,6 +94,11 @@ def running_sums(values: Column) -> Column:
     )
 
 
+def before(gap: Column) -> Column:
+    """The last characters of ``gap``, without a word that the cut would halve."""
+    return F.when(F.length(gap) <= CONTEXT_CHARS, gap).otherwise(F.regexp_replace(F.right(gap, F.lit(CONTEXT_CHARS)), "^[A-Za-z]+", ""))
+
+
 def kind_spans(text: Column, number: int, kind: Kind) -> Column:
     """Spans of one kind as structs of start, kind number, end (exclusive) and score."""
     empty = F.array().cast("array<struct<start:int,kind:int,end:int,score:double>>")
@@ -97,7 +108,7 @@ def kind_spans(text: Column, number: int, kind: Kind) -> Column:
             def one(m: Column, i: Column) -> Column:
                 gap = F.get(gaps, i)
                 start = F.get(starts, i) + F.length(gap)
-                near = F.lower(F.right(gap, F.lit(CONTEXT_CHARS))).rlike(kind.context)
+                near = F.lower(before(gap)).rlike(rf"(?<![a-z])(?:{kind.context})(?![a-z])")
                 ok = F.coalesce(kind.check(m), F.lit(False))
                 score = F.when(ok, kind.score + F.when(near, 0.5).otherwise(0.0)).otherwise(-1.0)
                 return F.struct(start.alias("start"), F.lit(number).alias("kind"), (start + F.length(m)).alias("end"), score.alias("score"))
@@ -116,7 +127,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every row of ``docs`` in ``row`` beside ``spans``, sorted by start and kind.
 
     Positions count code points.  NULL and empty texts have no spans.  Spans
-    of one kind never overlap; those of different kinds may.
+    of one kind never overlap; those of different kinds may.  Repeated rows
+    are judged alike, each for itself.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     found = F.concat(*[kind_spans(body, i, k) for i, k in enumerate(KINDS)])

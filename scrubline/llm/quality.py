@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.columns import SPACED_WORD, all_matches, let, positions, save, shift_left, shift_right, table
+from scrubline.llm.columns import SPACED_WORD, all_matches, let, positions, save, table
 
 # Cutoffs tried for every share, strictest first.
 CUTOFFS = (0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7)
@@ -31,27 +31,21 @@ SHARES = {
 def repeated_words(words: Column) -> Column:
     """Number of words inside 3-word windows that occur twice or more.
 
-    Each window becomes one long: its hash above its position, with as many
-    bits for the position as the text needs.  After sorting, equal windows are
+    Windows are sorted by their hash and position, which makes equal windows
     neighbours.
     """
-    bits = F.length(F.bin(F.size(words)))
+    hashed = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+    windows = F.sort_array(F.transform(positions(0, F.size(words) - 3), lambda i: F.struct(hashed(i).alias("hash"), i.alias("at"))))
 
-    def windows(b: Column) -> Column:
-        hashed = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        return F.sort_array(F.transform(positions(0, F.size(words) - 3), lambda i: shift_left(hashed(i), b).bitwiseOR(i.cast("long"))))
-
-    def repeats(found: Column, b: Column) -> Column:
-        same = lambda x, i: shift_right(x, b) == shift_right(F.get(found, i), b)
-        kept = F.filter(found, lambda x, i: same(x, i - 1) | same(x, i + 1))
-        mask = shift_left(F.lit(1).cast("long"), b) - 1
-        return F.sort_array(F.transform(kept, lambda x: x.bitwiseAND(mask)))
+    def repeats(found: Column) -> Column:
+        same = lambda x, i: x["hash"] == F.get(found, i)["hash"]
+        return F.sort_array(F.transform(F.filter(found, lambda x, i: same(x, i - 1) | same(x, i + 1)), lambda x: x["at"]))
 
     def covered(starts: Column) -> Column:
-        steps = F.transform(starts, lambda p, i: F.least(F.lit(3).cast("long"), F.get(starts, i + 1) - p))
+        steps = F.transform(starts, lambda p, i: F.least(F.lit(3), F.get(starts, i + 1) - p))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda a, x: a + x)
 
-    return let(bits, lambda b: let(windows(b), lambda w: let(repeats(w, b), covered)))
+    return let(windows, lambda w: let(repeats(w), covered))
 
 
 def measures(text: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import Any
 
 import pandas as pd
@@ -37,24 +38,61 @@ def canonical(value: Any) -> str:
     return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def problems(value: Any, schema: dict, at: str = "$") -> Iterator[str]:
+def types_of(schema: dict) -> list:
+    """The types that a schema allows; none listed means all."""
+    kinds = schema.get("type", [])
+    return kinds if isinstance(kinds, list) else [kinds]
+
+
+def readable(schema: Any) -> bool:
+    """Whether :func:`problems` understands every part of the schema that it uses."""
+    if isinstance(schema, bool):
+        return True
+    if not isinstance(schema, dict) or not all(isinstance(k, str) and k in TYPES for k in types_of(schema)):
+        return False
+    members = schema.get("properties", {})
+    lists = all(isinstance(schema.get(k, []), list) for k in ("required", "enum"))
+    return lists and isinstance(members, dict) and all(map(readable, [*members.values(), schema.get("items", True), schema.get("additionalProperties", True)]))
+
+
+@lru_cache(4096)
+def read_schema(text: str) -> dict | bool | None:
+    """The schema written in ``text``, or None if it cannot be read."""
+    try:
+        schema = json.loads(text)
+        return schema if readable(schema) else None
+    except (ValueError, RecursionError):
+        return None
+
+
+def has_type(value: Any, kind: str) -> bool:
+    return isinstance(value, TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
+def problems(value: Any, schema: dict | bool, at: str = "$") -> Iterator[str]:
     """What breaks the schema: types, enum, required and unknown members, items."""
     if isinstance(value, dict) and set(value) == {"$ref"}:
         return  # another call's result, unknown until that call has run
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
-        yield f"{at}: not of type {kind}"
+    if isinstance(schema, bool):
+        if not schema:
+            yield f"{at}: not allowed"
+        return
+    kinds = types_of(schema)
+    if kinds and not any(has_type(value, k) for k in kinds):
+        yield f"{at}: not of type {' or '.join(kinds)}"
         return
     if "enum" in schema and value not in schema["enum"]:
         yield f"{at}: not an allowed value"
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         yield from (f"{at}.{k}: missing" for k in schema.get("required", []) if k not in value)
         for k, v in sorted(value.items()):
             if k in known:
                 yield from problems(v, known[k], f"{at}.{k}")
-            elif schema.get("additionalProperties") is False:
+            elif others is False:
                 yield f"{at}.{k}: unknown"
+            else:
+                yield from problems(v, others, f"{at}.{k}")
     elif isinstance(value, list) and "items" in schema:
         for i, v in enumerate(value):
             yield from problems(v, schema["items"], f"{at}[{i}]")
@@ -82,7 +120,12 @@ def checked(arguments: pd.Series, schema: pd.Series) -> pd.DataFrame:
         except (ValueError, RecursionError):
             rows.append((None, ["$: not JSON"], []))
             continue
-        found = ["$: unknown tool"] if rule is None else list(problems(json.loads(written), json.loads(rule)))
+        if rule is None:
+            found = ["$: unknown tool"]
+        elif (schema := read_schema(rule)) is None:
+            found = ["$: unreadable schema"]
+        else:
+            found = list(problems(json.loads(written), schema))
         rows.append((written, found, sorted(set(references(value)))))
     return pd.DataFrame(rows, columns=CHECKED.names)
 
@@ -123,7 +166,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     calls or results that share an id the earliest counts.  Rows with a NULL
     conversation or id are left out, as are results without a call.  A call
     without a result has NULL there; one in a circle of references has a NULL
-    level.
+    level.  A schema that is not JSON, or uses a keyword in a way that JSON
+    Schema does not know, is reported as a problem of every call of its tool.
     """
     key = ["conv_id", "call_id"]
     first = lambda df, *c: df.dropna(subset=key).groupBy(*key).agg(F.min(F.struct("turn", *c)).alias("x")).select(*key, "x.*")

@@ -11,14 +11,14 @@ def near(a, b):
     return len(b) - len(a) == 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
 
-def plainly(docs):
+def plainly(docs, min_words=5):
     """Lines kept of each (id, text), comparing every line with all earlier ones."""
     seen, out = [], {}
     for i, text in sorted((d for d in set(docs) if d[0] is not None and d[1] is not None)):
         kept = []
         for line in text.split("\n"):
             words = SPACED.findall(line)
-            long = [s for s in seen if len(s) >= line_dedup.MIN_WORDS] if len(words) >= line_dedup.MIN_WORDS else []
+            long = [s for s in seen if len(s) >= min_words] if len(words) >= min_words else []
             if not words or (words not in seen and not any(near(words, s) for s in long)):
                 kept.append(line)
             if words:
@@ -27,7 +27,8 @@ def plainly(docs):
     return [out.get(d, d[1]) for d in docs]
 
 
-def test_small_documents(spark):
+@pytest.mark.parametrize("min_words", [5, 2])
+def test_small_documents(spark, min_words):
     # Lines made up for the test.
     base = "one two three four five six"
     docs = [
@@ -44,8 +45,8 @@ def test_small_documents(spark):
         (9, "x y z x y z w\nx y z x y z"),
     ]
     df = spark.createDataFrame([(*d, "kept") for d in docs], "doc_id long, text string, place string")
-    got = line_dedup.remove_repeated_lines(df).select("row.doc_id", "row.text", "clean_text", "row.place").collect()
-    want = [(*d, t, "kept") for d, t in zip(docs, plainly(docs), strict=True)]
+    got = line_dedup.remove_repeated_lines(df, min_words=min_words).select("row.doc_id", "row.text", "clean_text", "row.place").collect()
+    want = [(*d, t, "kept") for d, t in zip(docs, plainly(docs, min_words), strict=True)]
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 

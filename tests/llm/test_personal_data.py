@@ -43,3 +43,25 @@ def test_equals_plain_matching(spark, request, which):
     got = personal_data.personal_data_report(spark, folder).collect()
     assert sorted((r.doc_id is None, r.doc_id or 0, r.base_sha256) for r in got) == want
     assert all(sum(getattr(r, f"n_{k}") for r in got) for k in ("email", "ip", "card", "phone", "secret"))
+
+
+def test_context_words_are_whole_words(spark):
+    # Made up: a sum of a file, and the same number as a key.
+    number = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
+    texts = {f"monkey {number}": 0, f"api_key={number}": 1, f"KEYS: {number}": 1, "x" * 10 + "key" + " " * 37 + number: 0, "x " + "key" + " " * 30 + number: 1}
+    rows = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r["row"].text: len(r.spans) for r in rows} == texts
+
+
+def test_credentials(spark):
+    # Made up in the published forms; none was ever issued.
+    found = ["AKIA" + "Q7" * 8, "ghp_" + "a1B" * 12, "AIza" + "x-_9Z" * 7, "xoxb-" + "12-ab" * 4, "eyJhbGciOiJ9.eyJzdWIiOiIxIn0" + "z" * 9000 + ".c2lnbmF0dXJl", "-----BEGIN RSA PRIVATE KEY-----"]
+    others = ["AKIA" + "Q7" * 7, "xAKIA" + "Q7" * 8, "ghp_short", "eyJhbGciOiJ9.rest", "-----BEGIN PUBLIC KEY-----"]
+    docs = spark.createDataFrame([(f"see {t} .",) for t in found + others], "text string")
+    rows = personal_data.find_personal_data(docs).collect()
+    got = [r["row"].text[s.start : s.end] for r in rows for s in r.spans if s.kind == 6]
+    assert sorted(got) == sorted(found)
+
+
+def test_no_documents(spark):
+    assert personal_data.find_personal_data(spark.createDataFrame([], "text string")).count() == 0

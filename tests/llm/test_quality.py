@@ -53,3 +53,17 @@ def test_no_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     assert quality.apply_quality_rules(docs, labels).count() == 0
+
+
+def test_no_labels_leave_the_base_rules(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").limit(0)
+    judged = quality.apply_quality_rules(docs, labels)
+    assert judged.filter("kept = base_failed").count() == 0 and judged.filter("kept").count() > 0
+
+
+def test_a_text_of_a_million_characters(spark):
+    # Made up: 150,000 different words, the last of which come twice.
+    text = " ".join([f"w{i}" for i in range(150_000)] + [f"w{i}" for i in range(149_990, 150_000)])
+    got = spark.createDataFrame([(text,)], "text string").select(quality.measures(F.col("text")).alias("m")).select("m.w.*").first()
+    assert (got.n_words, got.word_chars, got.n_repeat_words) == quality_counts(text)[:2] + (20,)

@@ -35,3 +35,26 @@ def test_links_orders_and_checks(spark):
 def test_no_calls(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, call_id string, name string, arguments string, content string")
     assert tool_calls.link_tool_calls(none, none, spark.createDataFrame([], "name string, schema string")).count() == 0
+
+
+def test_schemas_of_every_kind(spark):
+    schemas = {
+        "either": '{"type": ["string", "null"]}',
+        "any": "true",
+        "never": "false",
+        "others": '{"additionalProperties": {"type": "number"}}',
+        "broken": "{",
+        "odd type": '{"type": "text"}',
+        "odd member": '{"properties": {"a": 1}}',
+        "odd list": '{"required": "a"}',
+        "list": "[]",
+    }
+    calls = [(1, i, f"{name} {value}", name, value) for name in schemas for i, value in enumerate(("null", '{"a": true}'))]
+    none = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    got = tool_calls.link_tool_calls(spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string"), none, spark.createDataFrame(list(schemas.items()), "name string, schema string"))
+    found = {r.call_id: r.problems for r in got.collect()}
+    assert found.pop("either null") == found.pop("any null") == found.pop('any {"a": true}') == found.pop("others null") == []
+    assert found.pop('either {"a": true}') == ["$: not of type string or null"]
+    assert found.pop("never null") == found.pop('never {"a": true}') == ["$: not allowed"]
+    assert found.pop('others {"a": true}') == ["$.a: not of type number"]
+    assert len(found) == 10 and all(p == ["$: unreadable schema"] for p in found.values())
