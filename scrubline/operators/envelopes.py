@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scrubline import paths
 from scrubline.functions.json import member_at, nested_schema, strip_bom
 from scrubline.operators.records import decode_elements
 
@@ -88,7 +89,8 @@ def pack_envelope(df: DataFrame, bucket: Column, columns: Sequence[str] | None =
     Output: ``bucket, n_records, body``.  Records in a document are sorted
     ascending by their fields in column order, NULLs first.  A document holds
     its whole bucket, so choose a bucket expression whose groups stay
-    bounded; :func:`pack_bounded_envelopes` caps the size instead.
+    bounded; :func:`pack_envelope_parts` cuts large buckets into parts, and
+    :func:`pack_bounded_envelopes` needs no buckets.
     """
     cols = list(columns or df.columns)
     grouped = df.select(bucket.alias("bucket"), _record_struct(cols).alias("rec")).groupBy("bucket").agg(
@@ -98,6 +100,43 @@ def pack_envelope(df: DataFrame, bucket: Column, columns: Sequence[str] | None =
     return grouped.select("bucket", "n_records", body.alias("body"))
 
 
+def pack_envelope_parts(df: DataFrame, bucket: Column, max_records: int = 10_000, columns: Sequence[str] | None = None, key: str = "record") -> DataFrame:
+    """The documents of :func:`pack_envelope`, cut into parts of at most ``max_records`` records.
+
+    Output: ``bucket, part, n_records, body``, with parts numbered from 0.  The
+    records of a bucket's parts, read in order, are those of its one document.
+
+    Equal records are counted first, and the distinct ones are sorted over all
+    partitions.  Running sums of the counts give every record its place, so a
+    bucket or a record that makes up most of the input still spreads over many
+    tasks.
+    """
+    if max_records < 1:
+        raise ValueError("max_records must be positive")
+    counted = df.select(bucket.alias("bucket"), _record_struct(list(columns or df.columns)).alias("rec")).groupBy("bucket", "rec").agg(F.count(F.lit(1)).alias("n"))
+    ranged = counted.repartitionByRange("bucket", "rec").withColumn("run", F.spark_partition_id())
+    # Stored, as both uses below must see the same runs.
+    path = paths.new_workspace(df.sparkSession, "envelope-runs")
+    ranged.write.parquet(path)
+    runs = df.sparkSession.read.schema(ranged.schema).parquet(path)
+
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda column, w: F.coalesce(F.sum(column).over(earlier(w)), F.lit(0))
+    totals = runs.groupBy("bucket", "run").agg(F.sum("n").alias("total"))
+    starts = totals.select(F.col("bucket").alias("b"), F.col("run").alias("r"), so_far("total", Window.partitionBy("bucket").orderBy("run")).alias("start"))
+    placed = runs.withColumn("inside", so_far("n", Window.partitionBy("bucket", "run").orderBy("rec")))
+    placed = placed.join(starts, F.col("bucket").eqNullSafe(F.col("b")) & (F.col("run") == F.col("r")))
+    placed = placed.select("bucket", "rec", (F.col("start") + F.col("inside")).alias("first"), (F.col("start") + F.col("inside") + F.col("n") - 1).alias("last"))
+
+    size = int(max_records)
+    parts = placed.select("*", F.explode(F.expr(f"sequence(first DIV {size}, last DIV {size})")).alias("part"))
+    copies = F.least("last", (F.col("part") + 1) * size - 1) - F.greatest("first", F.col("part") * size) + 1
+    grouped = parts.withColumn("copies", copies).groupBy("bucket", "part").agg(F.sum("copies").alias("n_records"), F.sort_array(F.collect_list(F.struct("rec", "copies"))).alias("found"))
+    records = F.flatten(F.transform("found", lambda x: F.array_repeat(x["rec"], x["copies"].cast("int"))))
+    body = F.to_json(F.struct(records.alias(key)), {"ignoreNullFields": "false"})
+    return grouped.select("bucket", "part", "n_records", body.alias("body"))
+
+
 def pack_bounded_envelopes(df: DataFrame, max_records: int = 10_000, columns: Sequence[str] | None = None, key: str = "record") -> DataFrame:
     """Documents of at most ``max_records`` records each, covering every row once.
 

@@ -174,6 +174,12 @@ def pack_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.pack_envelope(records, bucket, RECORD_COLUMNS)
 
 
+def pack_envelope_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of the id buckets in numbered parts of at most 10,000 records."""
+    bucket = F.pmod(F.col("PatientId"), F.lit(ENVELOPE_BUCKETS)).cast("int")
+    return envelopes.pack_envelope_parts(_records(spark, data_dir), bucket, MAX_RECORDS_PER_DOCUMENT, RECORD_COLUMNS)
+
+
 def upload_record_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload documents of at most 10,000 records covering every record once."""
     return envelopes.pack_bounded_envelopes(_records(spark, data_dir), MAX_RECORDS_PER_DOCUMENT, RECORD_COLUMNS)

@@ -121,6 +121,31 @@ def test_pack_envelope_documents(spark, odd):
     assert total == Counter(tuple(r) for r in rows)
 
 
+@pytest.mark.parametrize("size", [1, 7, 10_000])
+def test_parts_joined_equal_the_document(spark, odd, size):
+    records = spark.read.parquet(f"{odd}/patient_records.parquet")
+    # One record, made up for the test, makes up a large share of all rows and spans several parts.
+    hot = spark.range(100).select(F.lit(100000).alias("PatientId"), *[F.lit("same").alias(f) for f in FIELDS[1:]])
+    records = records.unionByName(hot)
+    bucket = F.pmod(F.col("PatientId"), F.lit(4)).cast("int")
+    want = {d.bucket: json.loads(d.body)["record"] for d in E.pack_envelope(records, bucket, FIELDS).collect()}
+    got = {}
+    for d in sorted(E.pack_envelope_parts(records, bucket, size, FIELDS).collect(), key=lambda d: d.part):
+        part = json.loads(d.body)["record"]
+        assert 1 <= len(part) == d.n_records <= size
+        found = got.setdefault(d.bucket, [])
+        assert len(found) == d.part * size
+        found += part
+    assert got == want and None in got
+
+
+def test_parts_of_no_records(spark):
+    none = spark.createDataFrame([], "PatientId int, City string")
+    assert E.pack_envelope_parts(none, F.col("PatientId")).count() == 0
+    with pytest.raises(ValueError, match="positive"):
+        E.pack_envelope_parts(none, F.col("PatientId"), 0)
+
+
 def test_bounded_envelopes_cover_input(spark, sf01):
     records = spark.read.parquet(f"{sf01}/patient_records.parquet")
     docs = E.pack_bounded_envelopes(records.repartition(3), 97).collect()
