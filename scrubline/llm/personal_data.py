@@ -140,9 +140,15 @@ def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def count_of(kind: int) -> Column:
+    """Number of spans of one kind."""
+    # The function takes one argument only: Spark would pass a span's position as a second one.
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
     base = F.filter("spans", lambda s: s["kind"] < 4)
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k.name}") for i, k in enumerate(KINDS)]
+    counts = [count_of(i).alias(f"n_{k.name}") for i, k in enumerate(KINDS)]
     return found.select("row.doc_id", *counts[:4], F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"), *counts[4:])

@@ -45,6 +45,14 @@ def test_equals_plain_matching(spark, request, which):
     assert all(sum(getattr(r, f"n_{k}") for r in got) for k in ("email", "ip", "card", "phone", "secret"))
 
 
+def test_counts_of_every_kind(spark, tmp_path):
+    # Made up: several kinds in one text, in another order than the kinds have.
+    texts = ["+44 20 7946 0958 then a@b.org, c@d.org and 10.0.0.1", "4539148803436467, 10.0.0.1 10.0.0.2 e@f.org", "1.1.1.1", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal_data.personal_data_report(spark, str(tmp_path)).orderBy("doc_id").select("n_email", "n_ip", "n_card", "n_phone")
+    assert [tuple(r) for r in rows.collect()] == [(2, 1, 0, 1), (1, 2, 1, 0), (0, 1, 0, 0), (0, 0, 0, 0)]
+
+
 def test_context_words_are_whole_words(spark):
     # Made up: a sum of a file, and the same number as a key.
     number = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
