@@ -1,10 +1,10 @@
 """Sampled SentencePiece segmentations, without replacement.
 
-The lattice of a text has its best pieces as the main path; every piece can
-also be left as two shorter pieces of the vocabulary.  A path's weight falls
-with the rank of its pieces.  Gumbel top-k draws distinct paths: each path gets
-its log-probability plus Gumbel noise, and the k largest win.  The noise is
-drawn from the top down, so an A* search only opens the branches that win.
+The lattice of a text holds every way to cut it into pieces of the vocabulary.
+A path's weight falls with the rank of its pieces.  Gumbel top-k draws distinct
+paths: each path gets its log-probability plus Gumbel noise, and the k largest
+win.  The noise is drawn from the top down, so an A* search only opens the
+branches that win.
 
 Perturbed values are held as arrival times ``exp(-value)``, in which the
 largest of a group with probability p arrives after an exponential time of
@@ -13,6 +13,7 @@ rate p, and a branch never arrives before the path it leaves.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import zlib
@@ -29,36 +30,64 @@ from pyspark.sql import types as T
 from scrubline.llm.columns import table
 
 MODEL = "piece_bpe_32k.model"
+SPACE = "\u2581"
 CACHED_WORDS = 200_000
+CACHED_EDGES = 2_000_000
+# Texts whose new words are looked at together.
+TOGETHER = 64
 SCHEMA = "doc_id long, sample int, ids array<int>, log_prob double, inclusion double"
 # Spaces that the word cache can't hold apart: double, leading and trailing ones.
 UNEVEN = re.compile(r"  |^ | $")
 
 
+def prefixes(pieces: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All beginnings of pieces, to be followed a character at a time.
+
+    A beginning's number is one more than the place of its key, which joins the
+    number of the beginning before its last character with that character.  The
+    second array holds the piece that a beginning is, or -1.
+    """
+    level, number, keys = [""], {"": 0}, []
+    longer: dict[str, list[str]] = {}
+    for x in {p[:n] for p in pieces for n in range(1, len(p) + 1)}:
+        longer.setdefault(x[:-1], []).append(x)
+    while level:
+        # Parents are numbered before their children, so keys come out sorted.
+        level = [x for parent in level for x in sorted(longer.get(parent, ()))]
+        for x in level:
+            keys.append((number[x[:-1]] << 21) + ord(x[-1]))
+            number[x] = len(keys)
+    # The last key is never met; it ends the search.
+    return np.array([*keys, 1 << 62]), np.array([pieces.get(x, -1) for x in number], np.int32)
+
+
 class Lattice:
-    """The vocabulary's splits, as flat arrays over all pieces."""
+    """All ways to cut words into pieces, kept for the words met so far.
+
+    No piece spans the space before a word, so every word has a lattice of its
+    own.  Its nodes are places in the word and its edges are pieces, held in
+    flat arrays ordered by node.  An edge's probability is its share of the
+    weight of all ways that lead from its node to the end of the word.
+    """
 
     def __init__(self, model: str, sharpness: float) -> None:
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=model)
         n = self.model.get_piece_size()
-        names = [self.model.id_to_piece(i) for i in range(n)]
-        plain = {p: i for i, p in enumerate(names) if not (self.model.is_control(i) or self.model.is_byte(i) or self.model.is_unknown(i))}
-        weight = -sharpness * np.log(np.arange(n) + 2.0)
-        ways = []
-        for i, p in enumerate(names):
-            cuts = range(1, len(p)) if p in plain else ()
-            ways.append([(i, -1), *((plain[p[:c]], plain[p[c:]]) for c in cuts if p[:c] in plain and p[c:] in plain)])
-        self.start = np.cumsum([0, *map(len, ways)])
-        flat = np.array([w for x in ways for w in x])
-        self.first, self.second = flat[:, 0], flat[:, 1]
-        scores = weight[self.first] + np.where(self.second >= 0, weight[self.second], 0.0)
-        odds = np.exp(scores - np.repeat(scores[self.start[:-1]], np.diff(self.start)))
-        total = np.add.reduceat(odds, self.start[:-1])
-        self.prob = odds / np.repeat(total, np.diff(self.start))
-        self.whole = self.prob[self.start[:-1]]
+        self.names = [self.model.id_to_piece(i) for i in range(n)]
+        # Bytes and unknown characters can't be cut in another way.
+        self.fixed = np.array([self.model.is_control(i) or self.model.is_byte(i) or self.model.is_unknown(i) for i in range(n)])
+        self.plain = {p: i for i, p in enumerate(self.names) if not self.fixed[i]}
+        self.follow, self.piece_at = prefixes(self.plain)
+        self.spaced = np.array([p.startswith(SPACE) for p in self.names])
+        self.blank = np.array([not p.strip(SPACE) for p in self.names])
+        self.weight = -sharpness * np.log(np.arange(n) + 2.0)
         self.words: dict[str, bytes] = {}
+        self.first: dict[bytes, int] = {}
+        self.n_edges = self.n_nodes = 0
+        # Of every edge: the end of its share of the node's numbers, log-probability, ways through it, piece and next node.
+        self.upto, self.log, self.ways, self.piece, self.next = (np.empty(1 << 16, x) for x in (np.int64, float, float, np.int32, np.int64))
 
     def best(self, text: str) -> np.ndarray:
         """The model's own pieces; words are encoded once, as no piece spans a space between words."""
@@ -72,51 +101,161 @@ class Lattice:
             self.words.update(zip(new, (np.array(x, np.int32).tobytes() for x in self.model.encode(new, num_threads=1)), strict=True))
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
-    def draw(self, ids: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """For every piece, a way to leave it, by probability."""
-        ways = self.start[ids]
-        u = rng.random(len(ids))
-        for t in np.flatnonzero(u >= self.whole[ids]):
-            of = slice(self.start[ids[t]], self.start[ids[t] + 1])
-            ways[t] += min(int(np.searchsorted(np.cumsum(self.prob[of]), u[t], "right")), of.stop - of.start - 1)
-        return ways
-
-    def pieces(self, ways: np.ndarray) -> np.ndarray:
-        both = np.stack([self.first[ways], self.second[ways]], 1).ravel()
-        return both[both >= 0].astype(np.int32)
+    def nodes(self, texts: list[np.ndarray]) -> list[np.ndarray]:
+        """The first node of every word in texts that are given by their best pieces; valid until the next call."""
+        if self.n_edges > CACHED_EDGES:
+            self.first.clear()
+            self.n_edges = self.n_nodes = 0
+        words = [self.split(ids) for ids in texts]
+        if new := [w for w in dict.fromkeys(itertools.chain.from_iterable(words)) if w not in self.first]:
+            self.add(new)
+        return [np.array([self.first[w] for w in x], np.int64) for x in words]
+
+    def split(self, ids: np.ndarray) -> list[bytes]:
+        """The pieces of every word; a byte or unknown character is a word of its own."""
+        opens = self.fixed[ids] | self.spaced[ids]
+        opens[1:] &= self.fixed[ids[1:]] | ~self.blank[ids[:-1]]
+        opens[1:] |= self.fixed[ids[:-1]]
+        cuts = (np.flatnonzero(opens[1:]) + 1) * ids.itemsize
+        raw = ids.tobytes()
+        cuts = [0, *cuts.tolist(), len(raw)]
+        return [raw[a:b] for a, b in zip(cuts, cuts[1:])] if raw else []
+
+    def add(self, words: list[bytes]) -> None:
+        """Build the lattices of new words, all together."""
+        pieces = [np.frombuffer(w, np.int32).tolist() for w in words]
+        lone = [x[0] if self.fixed[x[0]] else -1 for x in pieces]
+        texts = [SPACE if i >= 0 else "".join(map(self.names.__getitem__, x)) for i, x in zip(lone, pieces)]
+        size = np.array([len(x) for x in texts])
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+        n = len(codes)
+        end = np.repeat(size.cumsum(), size)
+        first = size.cumsum() - size
+
+        # Edges: from every place, follow the text as long as some piece goes on like it.
+        start, state, to, found = np.arange(n), np.zeros(n, np.int64), np.arange(n), []
+        while len(start):
+            key = (state << 21) + codes[to]
+            state = self.follow.searchsorted(key)
+            on = self.follow[state] == key
+            start, state, to = start[on], state[on] + 1, to[on] + 1
+            piece = self.piece_at[state]
+            found.append([x[piece >= 0] for x in (start, to, piece)])
+            on = to < end[start]
+            start, state, to = start[on], state[on], to[on]
+        start, to, piece = map(np.concatenate, zip(*found))
+        order = start.argsort(kind="stable")
+        start, to, piece = start[order], to[order], piece[order]
+        final = to == end[start]
+
+        # Weights and numbers of ways to the end, from the last place of every word to its first.
+        # Every character of a piece is a piece too, so each place has a way to the end.
+        total, ways, score, through = np.zeros(n), np.zeros(n), self.weight[piece], np.ones(len(piece))
+        far = end[start] - start
+        order = far.argsort(kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(far[order])) + 1):
+            inner = own[~final[own]]
+            score[inner] += total[to[inner]]
+            through[inner] = ways[to[inner]]
+            place = start[own]
+            heads = np.flatnonzero(np.diff(place, prepend=-1))
+            top = np.maximum.reduceat(score[own], heads)
+            counts = np.diff(heads, append=len(own))
+            total[place[heads]] = top + np.log(np.add.reduceat(np.exp(score[own] - np.repeat(top, counts)), heads))
+            ways[place[heads]] = np.add.reduceat(through[own], heads)
+        log = score - total[start]
+
+        # Every edge gets numbers below 2**32 by its probability, and at least one.
+        counts = np.bincount(start, minlength=n)
+        heads = counts.cumsum() - counts
+        share = np.exp(log).cumsum()
+        share -= np.concatenate([[0.0], share])[heads][start]
+        rank = np.arange(1, len(start) + 1) - heads[start]
+        share = np.where(rank == counts[start], 1.0, np.minimum(share, 1.0))
+        upto = ((start + self.n_nodes) << 32) + (share * ((1 << 32) - counts[start])).astype(np.int64) + rank
+
+        for i in np.flatnonzero(np.array(lone) >= 0):
+            piece[heads[first[i]]] = lone[i]
+        new = slice(self.n_edges, self.n_edges + len(start))
+        values = {"upto": upto, "log": log, "ways": through, "piece": piece, "next": np.where(final, -1, to + self.n_nodes)}
+        for name, value in values.items():
+            if new.stop > len(getattr(self, name)):
+                setattr(self, name, np.resize(getattr(self, name), 2 * new.stop))
+            getattr(self, name)[new] = value
+        self.first.update(zip(words, (first + self.n_nodes).tolist()))
+        self.n_edges, self.n_nodes = new.stop, self.n_nodes + n
+
+    def draw(self, at: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """A way from every node in ``at`` to the end of its word: positions in ``at``, in order, and edges."""
+        word = np.arange(len(at))
+        words, edges = [word[:0]], [word[:0]]
+        while len(word):
+            edge = self.upto[: self.n_edges].searchsorted((at << 32) + rng.integers(1 << 32, size=len(at)), "right")
+            words.append(word)
+            edges.append(edge)
+            at = self.next[edge]
+            on = at >= 0
+            word, at = word[on], at[on]
+        word = np.concatenate(words)
+        order = word.argsort(kind="stable")
+        return word[order], np.concatenate(edges)[order]
+
+    def untaken(self, node: int, taken: list[list[int]]) -> tuple[int, np.ndarray]:
+        """The first edge of ``node``, and for all its edges the probability of the ways that are not ``taken``."""
+        low, high = self.upto[: self.n_edges].searchsorted([node << 32, (node + 1) << 32], "right")
+        left, ways = np.exp(self.log[low:high]), self.ways[low:high].copy()
+        for way in taken:
+            left[way[0] - low] -= np.exp(self.log[way].sum())
+            ways[way[0] - low] -= 1
+        return int(low), np.where(ways > 0, np.maximum(left, 1e-300), 0.0)
+
+    def other_way(self, node: int, taken: list[list[int]], rng: np.random.Generator) -> list[int]:
+        """A way from ``node`` to the end of its word, by probability, that is not ``taken``."""
+        way: list[int] = []
+        while taken:
+            low, left = self.untaken(node, taken)
+            edge = low + int(rng.choice(len(left), p=left / left.sum()))
+            way.append(edge)
+            taken = [x[1:] for x in taken if x[0] == edge]
+            node = int(self.next[edge])
+        return way + self.draw(np.array([node] if node >= 0 else [], np.int64), rng)[1].tolist()
 
     def sample(self, ids: np.ndarray, k: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
-        """Up to ``k`` distinct paths with log-probability and chance of inclusion."""
+        """Up to ``k`` distinct paths of a text, given by its best pieces, with log-probability and chance of inclusion."""
+        return self.sample_from(self.nodes([ids])[0], k, rng)
+
+    def sample_from(self, at: np.ndarray, k: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
+        """The same for a text given by the first nodes of its words."""
 
-        def open_path(ways: np.ndarray, arrival: float, since: int) -> dict:
-            """A path with the arrival times of the branches that leave it from ``since`` on."""
-            p = self.prob[ways]
-            before = np.concatenate([[0.0], np.cumsum(np.log(p))])
-            rest = np.where(np.diff(self.start)[ids] > 1, 1 - p, 0.0)
+        def open_path(word: np.ndarray, edge: np.ndarray, arrival: float, since: int) -> dict:
+            """A path with the arrival times of the branches that leave it from word ``since`` on."""
+            p = np.bincount(word, self.log[edge], len(at))
+            before = np.concatenate([[0.0], np.cumsum(p)])
             with np.errstate(divide="ignore"):
-                times = np.logaddexp(arrival, np.log(rng.exponential(size=len(p))) - before[:-1] - np.log(rest))
+                times = np.logaddexp(arrival, np.log(rng.exponential(size=len(p))) - before[:-1] - np.log(-np.expm1(p)))
             times[:since] = np.inf
-            return {"ways": ways, "log_prob": before[-1], "before": before, "times": times, "used": {}}
+            return {"word": word, "edge": edge, "log_prob": before[-1], "before": before, "times": times, "used": {}}
 
-        paths = [open_path(self.draw(ids, rng), float(np.log(rng.exponential())), 0)]
-        while len(ids):
+        paths = [open_path(*self.draw(at, rng), float(np.log(rng.exponential())), 0)]
+        while len(at):
             path = min(paths, key=lambda x: x["times"].min())
             t = int(path["times"].argmin())
             arrival = path["times"][t]
             if len(paths) == k or arrival == np.inf:
                 break
-            own = np.arange(self.start[ids[t]], self.start[ids[t] + 1])
-            used = path["used"].setdefault(t, [path["ways"][t]])
-            left = own[~np.isin(own, used)]
-            way = rng.choice(left, p=self.prob[left] / self.prob[left].sum())
+            word, edge = path["word"], path["edge"]
+            low, high = word.searchsorted([t, t + 1])
+            used = path["used"].setdefault(t, [edge[low:high].tolist()])
+            way = self.other_way(int(at[t]), used, rng)
             used.append(way)
-            rest = self.prob[left].sum() - self.prob[way] if len(left) > 1 else 0.0
+            rest = self.untaken(int(at[t]), used)[1].sum()
             path["times"][t] = np.logaddexp(arrival, np.log(rng.exponential()) - path["before"][t] - np.log(rest)) if rest > 0 else np.inf
-            ways = np.concatenate([path["ways"][:t], [way], self.draw(ids[t + 1 :], rng)])
-            paths.append(open_path(ways, arrival, t + 1))
-        bound = min(x["times"].min() for x in paths) if len(ids) else np.inf
+            later, edges = self.draw(at[t + 1 :], rng)
+            words = np.concatenate([word[:low], np.full(len(way), t), later + t + 1])
+            paths.append(open_path(words, np.concatenate([edge[:low], way, edges]), arrival, t + 1))
+        bound = min(x["times"].min() for x in paths) if len(at) else np.inf
         chance = lambda lp: 1.0 if bound == np.inf else float(-np.expm1(-np.exp(min(lp + bound, 50.0))))
-        return [(self.pieces(x["ways"]), float(x["log_prob"]), chance(x["log_prob"])) for x in paths]
+        return [(self.piece[x["edge"]], float(x["log_prob"]), chance(x["log_prob"])) for x in paths]
 
 
 @lru_cache(maxsize=1)
@@ -137,15 +276,16 @@ def sample_segmentations(docs: DataFrame, model: str, samples: int = 2, sharpnes
         for batch in batches:
             rows: list[tuple] = []
             size = 0
-            for i, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                body = body or ""
-                rng = np.random.default_rng([seed, zlib.crc32(body.encode()), 0 if i is None else i % (1 << 63)])
-                found = grid.sample(grid.best(body), samples, rng)
-                rows += [(i, n, *x) for n, x in enumerate(found)]
-                size += sum(len(x[0]) for x in found)
-                if size > 2_000_000:
-                    yield packed(rows)
-                    rows, size = [], 0
+            docs_of = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            while some := list(itertools.islice(docs_of, TOGETHER)):
+                for (i, body), at in zip(some, grid.nodes([grid.best(x[1] or "") for x in some]), strict=True):
+                    rng = np.random.default_rng([seed, zlib.crc32((body or "").encode()), 0 if i is None else i % (1 << 63)])
+                    found = grid.sample_from(at, samples, rng)
+                    rows += [(i, n, *x) for n, x in enumerate(found)]
+                    size += sum(len(x[0]) for x in found)
+                    if size > 2_000_000:
+                        yield packed(rows)
+                        rows, size = [], 0
             if rows:
                 yield packed(rows)
 

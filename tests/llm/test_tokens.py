@@ -1,3 +1,4 @@
+import itertools
 import math
 import os
 import random
@@ -72,6 +73,29 @@ def test_best_pieces_equal_the_library(spark, sf01):
         assert grid.best(t).tolist() == grid.model.encode(t)
 
 
+def test_every_segmentation_can_be_drawn():
+    grid = segmentations.lattice(MODEL, 1.0)
+    names = grid.plain
+
+    def cuts(text):
+        """Every list of pieces that make up the text."""
+        return [[names[text[:n]], *rest] for n in range(1, len(text) + 1) if text[:n] in names for rest in cuts(text[n:])] if text else [[]]
+
+    for text in ("others", "to be", "a  b", "é𝒳 of", "\n"):
+        ids = grid.best(text)
+        parts = [[]]
+        # Bytes stay as they are; all between them is cut freely.
+        for fixed, run in itertools.groupby(ids.tolist(), key=lambda i: grid.model.is_byte(i)):
+            run = list(run)
+            ways = [run] if fixed else cuts("".join(map(grid.model.id_to_piece, run)))
+            parts = [p + w for p in parts for w in ways]
+        weights = {tuple(p): math.prod(1 / (i + 2) for i in p) for p in parts}
+        found = grid.sample(ids, 10_000, np.random.default_rng(3))
+        assert {tuple(p.tolist()) for p, _, _ in found} == set(weights) and len(found) == len(weights)
+        for p, log_prob, chance in found:
+            assert math.exp(log_prob) == pytest.approx(weights[tuple(p.tolist())] / sum(weights.values())) and chance == 1
+
+
 def test_samples_follow_the_path_probabilities():
     grid = segmentations.lattice(MODEL, 1.0)
     ids = grid.best("the thing")
