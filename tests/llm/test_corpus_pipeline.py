@@ -1,3 +1,6 @@
+import itertools
+import os
+
 import corpus_pipeline
 
 
@@ -19,3 +22,16 @@ def test_copies_leave_no_stub(spark):
     text = "Heading\n\nwords that only this line has\n- end"
     docs = spark.createDataFrame([(i, text, len(text)) for i in (1, 2)], "doc_id long, text string, n_chars long")
     assert [tuple(r) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()] == [(1, text, len(text))]
+
+
+def test_segmentations_are_not_bound_to_the_best_pieces(spark):
+    # Made-up words, of which other cuts are about as likely as the best one.
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], corpus_pipeline.MODEL))
+    ends = lambda ids: set(itertools.accumulate(len(model.id_to_piece(i)) for i in ids))
+    text = "ndessh eaenat"
+    docs = spark.createDataFrame([(i, text) for i in range(20)], "doc_id long, text string")
+    found = corpus_pipeline.segment(spark, docs, "").collect()
+    assert {model.decode(r.ids) for r in found} == {text}
+    assert any(not ends(model.encode(text)) <= ends(r.ids) for r in found)
