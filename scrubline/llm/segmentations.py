@@ -31,43 +31,56 @@ from scrubline.llm.columns import table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "\u2581"
-CACHED_WORDS = 200_000
-CACHED_EDGES = 2_000_000
+CACHED_EDGES = 500_000
 # Texts whose new words are looked at together.
-TOGETHER = 64
+TOGETHER = 16
 SCHEMA = "doc_id long, sample int, ids array<int>, log_prob double, inclusion double"
-# Spaces that the word cache can't hold apart: double, leading and trailing ones.
-UNEVEN = re.compile(r"  |^ | $")
 
 
-def prefixes(pieces: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """All beginnings of pieces, to be followed a character at a time.
+def next_places(pieces: dict[str, int], letters: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All beginnings of pieces as places in a table, to be followed a letter at a time.
 
-    A beginning's number is one more than the place of its key, which joins the
-    number of the beginning before its last character with that character.  The
-    second array holds the piece that a beginning is, or -1.
+    From the beginning at place ``x``, letter ``c`` leads to place ``base[x] + c``
+    if ``owner`` there is ``x``; the empty beginning is at place 0.  The third
+    array holds the piece that a beginning is, or -1.
     """
-    level, number, keys = [""], {"": 0}, []
     longer: dict[str, list[str]] = {}
     for x in {p[:n] for p in pieces for n in range(1, len(p) + 1)}:
         longer.setdefault(x[:-1], []).append(x)
-    while level:
-        # Parents are numbered before their children, so keys come out sorted.
-        level = [x for parent in level for x in sorted(longer.get(parent, ()))]
-        for x in level:
-            keys.append((number[x[:-1]] << 21) + ord(x[-1]))
-            number[x] = len(keys)
-    # The last key is never met; it ends the search.
-    return np.array([*keys, 1 << 62]), np.array([pieces.get(x, -1) for x in number], np.int32)
+    # Beginnings with many letters after them are placed first; the others fill the gaps.
+    order = sorted(longer, key=lambda x: (-len(longer[x]), x))
+    size = sum(map(len, longer.values())) + 2 * len(letters) + 2
+    taken, place, bases = bytearray(2 * size), {"": 0}, {}
+    taken[0] = free = 1
+    many = True
+    for x in order:
+        steps = [letters[y[-1]] for y in longer[x]]
+        low = min(steps)
+        if many and len(steps) == 1:
+            many, free = False, 1
+        free = at = taken.index(0, max(free, low + 1))
+        while any(taken[at - low + c] for c in steps):
+            free = at = taken.index(0, at + 1)
+        bases[x] = at - low
+        for y, c in zip(longer[x], steps):
+            place[y] = at - low + c
+            taken[place[y]] = 1
+    base, owner, piece = np.zeros(2 * size, np.int64), np.full(2 * size, -1), np.full(2 * size, -1)
+    for x, low in bases.items():
+        base[place[x]] = low
+        for y in longer[x]:
+            owner[place[y]], piece[place[y]] = place[x], pieces.get(y, -1)
+    return base, owner, piece
 
 
 class Lattice:
     """All ways to cut words into pieces, kept for the words met so far.
 
     No piece spans the space before a word, so every word has a lattice of its
-    own.  Its nodes are places in the word and its edges are pieces, held in
-    flat arrays ordered by node.  An edge's probability is its share of the
-    weight of all ways that lead from its node to the end of the word.
+    own.  Its nodes are places in the word and its edges are pieces.  The edges
+    of a node lie together, shorter pieces first, and the last one stands for the
+    node.  An edge's probability is its share of the weight of all ways that
+    lead from its node to the end of the word.
     """
 
     def __init__(self, model: str, sharpness: float) -> None:
@@ -75,187 +88,228 @@ class Lattice:
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=model)
         n = self.model.get_piece_size()
-        self.names = [self.model.id_to_piece(i) for i in range(n)]
-        # Bytes and unknown characters can't be cut in another way.
-        self.fixed = np.array([self.model.is_control(i) or self.model.is_byte(i) or self.model.is_unknown(i) for i in range(n)])
-        self.plain = {p: i for i, p in enumerate(self.names) if not self.fixed[i]}
-        self.follow, self.piece_at = prefixes(self.plain)
-        self.spaced = np.array([p.startswith(SPACE) for p in self.names])
-        self.blank = np.array([not p.strip(SPACE) for p in self.names])
+        names = [self.model.id_to_piece(i) for i in range(n)]
+        # Bytes and unknown characters can't be cut in another way; a surrogate, which no text has, stands for each.
+        fixed = [i for i in range(n) if self.model.is_control(i) or self.model.is_byte(i) or self.model.is_unknown(i)]
+        self.marks = {chr(0xD800 + m): i for m, i in enumerate(fixed)}
+        self.written = names.copy()
+        for mark, i in self.marks.items():
+            self.written[i] = mark
+        self.bytes = [self.written[i] for i in fixed if self.model.is_byte(i)]
+        self.plain = {p: i for i, p in enumerate(names) if self.written[i] == p}
+        alphabet = sorted({c for p in self.plain for c in p})
+        self.unknown = re.compile(f"[^{re.escape(''.join(alphabet))}]+")
+        self.word = re.compile(f"[\ud800-\udfff]|{SPACE}*[^{SPACE}\ud800-\udfff]+|{SPACE}+")
+        self.letter = np.zeros(0x110000, np.uint16)
+        self.letter[[ord(c) for c in alphabet]] = np.arange(len(alphabet))
+        self.base, self.owner, self.piece_at = next_places(self.plain, {c: i for i, c in enumerate(alphabet)})
         self.weight = -sharpness * np.log(np.arange(n) + 2.0)
-        self.words: dict[str, bytes] = {}
-        self.first: dict[bytes, int] = {}
-        self.n_edges = self.n_nodes = 0
-        # Of every edge: the end of its share of the node's numbers, log-probability, ways through it, piece and next node.
-        self.upto, self.log, self.ways, self.piece, self.next = (np.empty(1 << 16, x) for x in (np.int64, float, float, np.int32, np.int64))
+        self.first: dict[str, int] = {}
+        self.n_edges = 0
+        # Of every edge: the start of its share of the node's numbers, log-probability, ways through it, piece and next node.
+        self.since, self.log, self.ways, self.piece, self.next = (np.empty(2 * CACHED_EDGES, x) for x in (np.uint32, float, float, np.int32, np.int64))
 
     def best(self, text: str) -> np.ndarray:
-        """The model's own pieces; words are encoded once, as no piece spans a space between words."""
-        if not text or UNEVEN.search(text):
-            return np.array(self.model.encode(text), np.int32)
-        words = text.split(" ")
-        if new := [w for w in set(words) if w not in self.words]:
-            if len(self.words) + len(new) > CACHED_WORDS:
-                self.words.clear()
-                new = list(set(words))
-            self.words.update(zip(new, (np.array(x, np.int32).tobytes() for x in self.model.encode(new, num_threads=1)), strict=True))
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
-
-    def nodes(self, texts: list[np.ndarray]) -> list[np.ndarray]:
-        """The first node of every word in texts that are given by their best pieces; valid until the next call."""
+        """The model's own pieces."""
+        return np.array(self.model.encode(text), np.int32)
+
+    def marked(self, text: str) -> str:
+        """A text as the pieces write it, with marks for what only bytes can write."""
+        return self.unknown.sub(self.marks_of, self.model.normalize(text))
+
+    def marks_of(self, unknown: re.Match) -> str:
+        return "".join(map(self.bytes.__getitem__, unknown[0].encode())) if self.bytes else self.written[self.model.unk_id()]
+
+    def nodes(self, texts: list[str]) -> list[np.ndarray]:
+        """The first node of every word in marked texts; valid until the next call."""
         if self.n_edges > CACHED_EDGES:
             self.first.clear()
-            self.n_edges = self.n_nodes = 0
-        words = [self.split(ids) for ids in texts]
+            self.n_edges = 0
+        words = [self.word.findall(x) for x in texts]
         if new := [w for w in dict.fromkeys(itertools.chain.from_iterable(words)) if w not in self.first]:
             self.add(new)
         return [np.array([self.first[w] for w in x], np.int64) for x in words]
 
-    def split(self, ids: np.ndarray) -> list[bytes]:
-        """The pieces of every word; a byte or unknown character is a word of its own."""
-        opens = self.fixed[ids] | self.spaced[ids]
-        opens[1:] &= self.fixed[ids[1:]] | ~self.blank[ids[:-1]]
-        opens[1:] |= self.fixed[ids[:-1]]
-        cuts = (np.flatnonzero(opens[1:]) + 1) * ids.itemsize
-        raw = ids.tobytes()
-        cuts = [0, *cuts.tolist(), len(raw)]
-        return [raw[a:b] for a, b in zip(cuts, cuts[1:])] if raw else []
-
-    def add(self, words: list[bytes]) -> None:
+    def add(self, words: list[str]) -> None:
         """Build the lattices of new words, all together."""
-        pieces = [np.frombuffer(w, np.int32).tolist() for w in words]
-        lone = [x[0] if self.fixed[x[0]] else -1 for x in pieces]
-        texts = [SPACE if i >= 0 else "".join(map(self.names.__getitem__, x)) for i, x in zip(lone, pieces)]
-        size = np.array([len(x) for x in texts])
-        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
-        n = len(codes)
-        end = np.repeat(size.cumsum(), size)
-        first = size.cumsum() - size
-
-        # Edges: from every place, follow the text as long as some piece goes on like it.
-        start, state, to, found = np.arange(n), np.zeros(n, np.int64), np.arange(n), []
+        words.sort(key=len, reverse=True)
+        lone = [(at, self.marks[w]) for at, w in enumerate(words) if w in self.marks]
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+
+        # Nodes are numbered by their distance from the end, then by word; node 0 is the end of all words.
+        wide = len(words) - np.searchsorted(size[::-1], np.arange(1, size[0] + 1))
+        level = np.concatenate([[0, 1], 1 + wide.cumsum()]).astype(np.int64)
+        far = np.repeat(np.arange(1, size[0] + 1, dtype=np.int64), wide)
+        n = len(far) + 1
+        rank = np.arange(1, n, dtype=np.int64) - level[far]
+        letter = np.zeros(n, np.int64)
+        letter[1:] = self.letter[codes[size.cumsum()[rank] - far]]
+        after = np.zeros(n, np.int64)
+        after[1:] = np.where(far > 1, level[far - 1] + rank, 0)
+
+        # Edges: from every node, follow the text as long as some piece goes on like it.
+        start = to = np.arange(1, n, dtype=np.int64)
+        place, counts, found = np.zeros(n - 1, np.int64), np.zeros(n, np.int64), []
         while len(start):
-            key = (state << 21) + codes[to]
-            state = self.follow.searchsorted(key)
-            on = self.follow[state] == key
-            start, state, to = start[on], state[on] + 1, to[on] + 1
-            piece = self.piece_at[state]
-            found.append([x[piece >= 0] for x in (start, to, piece)])
-            on = to < end[start]
-            start, state, to = start[on], state[on], to[on]
-        start, to, piece = map(np.concatenate, zip(*found))
-        order = start.argsort(kind="stable")
-        start, to, piece = start[order], to[order], piece[order]
-        final = to == end[start]
+            step = self.base.take(place) + letter.take(to)
+            on = (self.owner.take(step) == place).nonzero()[0]
+            start, place, to = start.take(on), step.take(on), after.take(to.take(on))
+            piece = self.piece_at.take(place)
+            whole = (piece >= 0).nonzero()[0]
+            own = start.take(whole)
+            found.append((own, counts.take(own), to.take(whole), piece.take(whole)))
+            counts[own] += 1
+            on = ((to > 0) & (self.base.take(place) != 0)).nonzero()[0]
+            start, place, to = start.take(on), place.take(on), to.take(on)
+        heads = counts.cumsum() - counts
+        total = int(counts.sum())
+        piece, to = np.empty(total, np.int64), np.empty(total, np.int64)
+        for own, nth, ends, pieces in found:
+            at = heads[own] + nth
+            piece[at], to[at] = pieces, ends
 
         # Weights and numbers of ways to the end, from the last place of every word to its first.
         # Every character of a piece is a piece too, so each place has a way to the end.
-        total, ways, score, through = np.zeros(n), np.zeros(n), self.weight[piece], np.ones(len(piece))
-        far = end[start] - start
-        order = far.argsort(kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(far[order])) + 1):
-            inner = own[~final[own]]
-            score[inner] += total[to[inner]]
-            through[inner] = ways[to[inner]]
-            place = start[own]
-            heads = np.flatnonzero(np.diff(place, prepend=-1))
-            top = np.maximum.reduceat(score[own], heads)
-            counts = np.diff(heads, append=len(own))
-            total[place[heads]] = top + np.log(np.add.reduceat(np.exp(score[own] - np.repeat(top, counts)), heads))
-            ways[place[heads]] = np.add.reduceat(through[own], heads)
-        log = score - total[start]
+        rest, ways, score, share, through = np.zeros(n), np.ones(n), self.weight[piece], np.empty(total), np.empty(total)
+        for low, high in itertools.pairwise(level[1:].tolist()):
+            own = slice(heads[low], heads[high] if high < n else total)
+            first, each = heads[low:high] - heads[low], counts[low:high]
+            score[own] += rest[to[own]]
+            through[own] = ways[to[own]]
+            top = np.maximum.reduceat(score[own], first)
+            odds = np.exp(score[own] - np.repeat(top, each))
+            sums = np.add.reduceat(odds, first)
+            share[own] = odds / np.repeat(sums, each)
+            rest[low:high] = top + np.log(sums)
+            ways[low:high] = np.add.reduceat(through[own], first)
 
         # Every edge gets numbers below 2**32 by its probability, and at least one.
-        counts = np.bincount(start, minlength=n)
-        heads = counts.cumsum() - counts
-        share = np.exp(log).cumsum()
-        share -= np.concatenate([[0.0], share])[heads][start]
-        rank = np.arange(1, len(start) + 1) - heads[start]
-        share = np.where(rank == counts[start], 1.0, np.minimum(share, 1.0))
-        upto = ((start + self.n_nodes) << 32) + (share * ((1 << 32) - counts[start])).astype(np.int64) + rank
-
-        for i in np.flatnonzero(np.array(lone) >= 0):
-            piece[heads[first[i]]] = lone[i]
-        new = slice(self.n_edges, self.n_edges + len(start))
-        values = {"upto": upto, "log": log, "ways": through, "piece": piece, "next": np.where(final, -1, to + self.n_nodes)}
+        each = counts[1:]
+        numbers = (share * ((1 << 32) - 2 * np.repeat(each, each).astype(np.int64))).astype(np.int64) + 1
+        since = numbers.cumsum() - numbers
+        since -= np.repeat(since[heads[1:]], each)
+
+        for at, i in lone:
+            piece[heads[level[1] + at]] = i
+        last = heads + counts - 1 + self.n_edges
+        last[0] = -1
+        new = slice(self.n_edges, self.n_edges + total)
+        values = {"since": since, "log": score - np.repeat(rest[1:], each), "ways": through, "piece": piece, "next": last[to]}
         for name, value in values.items():
-            if new.stop > len(getattr(self, name)):
-                setattr(self, name, np.resize(getattr(self, name), 2 * new.stop))
-            getattr(self, name)[new] = value
-        self.first.update(zip(words, (first + self.n_nodes).tolist()))
-        self.n_edges, self.n_nodes = new.stop, self.n_nodes + n
-
-    def draw(self, at: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """A way from every node in ``at`` to the end of its word: positions in ``at``, in order, and edges."""
+            held = getattr(self, name)
+            if new.stop > len(held):
+                held = np.concatenate([held[: new.start], np.empty(new.stop, held.dtype)])
+                setattr(self, name, held)
+            held[new] = value
+        self.first.update(zip(words, last[level[size] + np.arange(len(words))].tolist()))
+        self.n_edges = new.stop
+
+    def draw(self, texts: list[np.ndarray], rngs: list[np.random.Generator]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """A way from every node of every text to the end of its word: positions in the text, in order, and edges."""
+        sizes = [len(x) for x in texts]
+        first = np.cumsum([0, *sizes])
+        at = np.concatenate([np.empty(0, np.int64), *texts])
         word = np.arange(len(at))
-        words, edges = [word[:0]], [word[:0]]
+        words, edges = [word[:0]], [at[:0]]
         while len(word):
-            edge = self.upto[: self.n_edges].searchsorted((at << 32) + rng.integers(1 << 32, size=len(at)), "right")
+            number = np.concatenate([rng.integers(1 << 32, size=n) for rng, n in zip(rngs, sizes) if n])
+            edge = at.copy()
+            below = (number < self.since.take(edge)).nonzero()[0]
+            number, lower = number.take(below), edge.take(below)
+            while len(below):
+                lower -= 1
+                edge[below] = lower
+                on = (number < self.since.take(lower)).nonzero()[0]
+                below, number, lower = below.take(on), number.take(on), lower.take(on)
             words.append(word)
             edges.append(edge)
-            at = self.next[edge]
-            on = at >= 0
-            word, at = word[on], at[on]
+            at = self.next.take(edge)
+            on = (at >= 0).nonzero()[0]
+            word, at = word.take(on), at.take(on)
+            sizes = np.diff(word.searchsorted(first)).tolist()
         word = np.concatenate(words)
         order = word.argsort(kind="stable")
-        return word[order], np.concatenate(edges)[order]
+        word, edge = word.take(order), np.concatenate(edges).take(order)
+        cuts = word.searchsorted(first).tolist()
+        return [(word[low:high] - n, edge[low:high]) for n, (low, high) in zip(first.tolist(), itertools.pairwise(cuts))]
 
     def untaken(self, node: int, taken: list[list[int]]) -> tuple[int, np.ndarray]:
         """The first edge of ``node``, and for all its edges the probability of the ways that are not ``taken``."""
-        low, high = self.upto[: self.n_edges].searchsorted([node << 32, (node + 1) << 32], "right")
-        left, ways = np.exp(self.log[low:high]), self.ways[low:high].copy()
+        low = node
+        while self.since[low]:
+            low -= 1
+        left, ways = np.exp(self.log[low : node + 1]), self.ways[low : node + 1].copy()
         for way in taken:
             left[way[0] - low] -= np.exp(self.log[way].sum())
             ways[way[0] - low] -= 1
-        return int(low), np.where(ways > 0, np.maximum(left, 1e-300), 0.0)
+        return low, np.where(ways > 0, np.maximum(left, 1e-300), 0.0)
 
     def other_way(self, node: int, taken: list[list[int]], rng: np.random.Generator) -> list[int]:
         """A way from ``node`` to the end of its word, by probability, that is not ``taken``."""
         way: list[int] = []
         while taken:
             low, left = self.untaken(node, taken)
-            edge = low + int(rng.choice(len(left), p=left / left.sum()))
+            upto = left.cumsum()
+            edge = low + int((upto / upto[-1]).searchsorted(rng.random(), "right"))
             way.append(edge)
             taken = [x[1:] for x in taken if x[0] == edge]
             node = int(self.next[edge])
-        return way + self.draw(np.array([node] if node >= 0 else [], np.int64), rng)[1].tolist()
+        while node >= 0:
+            number, edge = rng.integers(1 << 32), node
+            while number < self.since[edge]:
+                edge -= 1
+            way.append(edge)
+            node = int(self.next[edge])
+        return way
 
     def sample(self, ids: np.ndarray, k: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
         """Up to ``k`` distinct paths of a text, given by its best pieces, with log-probability and chance of inclusion."""
-        return self.sample_from(self.nodes([ids])[0], k, rng)
+        return self.sample_from(self.nodes(["".join(map(self.written.__getitem__, ids))]), k, [rng])[0]
 
-    def sample_from(self, at: np.ndarray, k: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
-        """The same for a text given by the first nodes of its words."""
+    def sample_from(self, texts: list[np.ndarray], k: int, rngs: list[np.random.Generator]) -> list[list[tuple[np.ndarray, float, float]]]:
+        """The same for texts given by the first nodes of their words, each with its own random numbers."""
 
-        def open_path(word: np.ndarray, edge: np.ndarray, arrival: float, since: int) -> dict:
-            """A path with the arrival times of the branches that leave it from word ``since`` on."""
-            p = np.bincount(word, self.log[edge], len(at))
+        def open_path(n: int, word: np.ndarray, edge: np.ndarray, arrival: float, since: int, rng: np.random.Generator) -> dict:
+            """A path of ``n`` words with the arrival times of the branches that leave it from word ``since`` on."""
+            p = np.bincount(word, self.log.take(edge), n)
             before = np.concatenate([[0.0], np.cumsum(p)])
             with np.errstate(divide="ignore"):
-                times = np.logaddexp(arrival, np.log(rng.exponential(size=len(p))) - before[:-1] - np.log(-np.expm1(p)))
+                times = np.logaddexp(arrival, np.log(rng.exponential(size=n)) - before[:-1] - np.log(-np.expm1(p)))
             times[:since] = np.inf
             return {"word": word, "edge": edge, "log_prob": before[-1], "before": before, "times": times, "used": {}}
 
-        paths = [open_path(*self.draw(at, rng), float(np.log(rng.exponential())), 0)]
-        while len(at):
-            path = min(paths, key=lambda x: x["times"].min())
-            t = int(path["times"].argmin())
-            arrival = path["times"][t]
-            if len(paths) == k or arrival == np.inf:
+        found = [[open_path(len(at), *way, float(np.log(rng.exponential())), 0, rng)] for at, way, rng in zip(texts, self.draw(texts, rngs), rngs)]
+        going = [x for x in zip(texts, found, rngs) if len(x[0])]
+        for _ in range(k - 1):
+            branches = []
+            for at, paths, rng in going:
+                path = min(paths, key=lambda x: x["times"].min())
+                t = int(path["times"].argmin())
+                arrival = path["times"][t]
+                if arrival == np.inf:
+                    continue
+                word, edge = path["word"], path["edge"]
+                low, high = word.searchsorted([t, t + 1])
+                used = path["used"].setdefault(t, [edge[low:high].tolist()])
+                way = self.other_way(int(at[t]), used, rng)
+                used.append(way)
+                rest = self.untaken(int(at[t]), used)[1].sum()
+                path["times"][t] = np.logaddexp(arrival, np.log(rng.exponential()) - path["before"][t] - np.log(rest)) if rest > 0 else np.inf
+                branches.append((at, paths, rng, t, arrival, [word[:low], np.full(len(way), t)], [edge[:low], way]))
+            going = [x[:3] for x in branches]
+            later = self.draw([at[t + 1 :] for at, _, _, t, *_ in branches], [rng for _, _, rng, *_ in branches])
+            for (at, paths, rng, t, arrival, words, edges), (word, edge) in zip(branches, later):
+                paths.append(open_path(len(at), np.concatenate([*words, word + t + 1]), np.concatenate([*edges, edge]), arrival, t + 1, rng))
+            if not going:
                 break
-            word, edge = path["word"], path["edge"]
-            low, high = word.searchsorted([t, t + 1])
-            used = path["used"].setdefault(t, [edge[low:high].tolist()])
-            way = self.other_way(int(at[t]), used, rng)
-            used.append(way)
-            rest = self.untaken(int(at[t]), used)[1].sum()
-            path["times"][t] = np.logaddexp(arrival, np.log(rng.exponential()) - path["before"][t] - np.log(rest)) if rest > 0 else np.inf
-            later, edges = self.draw(at[t + 1 :], rng)
-            words = np.concatenate([word[:low], np.full(len(way), t), later + t + 1])
-            paths.append(open_path(words, np.concatenate([edge[:low], way, edges]), arrival, t + 1))
-        bound = min(x["times"].min() for x in paths) if len(at) else np.inf
+        return [self.scored(paths) for paths in found]
+
+    def scored(self, paths: list[dict]) -> list[tuple[np.ndarray, float, float]]:
+        """Pieces, log-probability and chance of inclusion of a text's paths."""
+        bound = min(x["times"].min(initial=np.inf) for x in paths)
         chance = lambda lp: 1.0 if bound == np.inf else float(-np.expm1(-np.exp(min(lp + bound, 50.0))))
-        return [(self.piece[x["edge"]], float(x["log_prob"]), chance(x["log_prob"])) for x in paths]
+        return [(self.piece.take(x["edge"]), float(x["log_prob"]), chance(x["log_prob"])) for x in paths]
 
 
 @lru_cache(maxsize=1)
@@ -276,14 +330,14 @@ def sample_segmentations(docs: DataFrame, model: str, samples: int = 2, sharpnes
         for batch in batches:
             rows: list[tuple] = []
             size = 0
-            docs_of = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-            while some := list(itertools.islice(docs_of, TOGETHER)):
-                for (i, body), at in zip(some, grid.nodes([grid.best(x[1] or "") for x in some]), strict=True):
-                    rng = np.random.default_rng([seed, zlib.crc32((body or "").encode()), 0 if i is None else i % (1 << 63)])
-                    found = grid.sample_from(at, samples, rng)
+            for low in range(0, batch.num_rows, TOGETHER):
+                ids, texts = (x.to_pylist() for x in batch.slice(low, TOGETHER).columns)
+                texts = [x or "" for x in texts]
+                rngs = [np.random.default_rng([seed, zlib.crc32(x.encode()), 0 if i is None else i % (1 << 63)]) for i, x in zip(ids, texts, strict=True)]
+                for i, found in zip(ids, grid.sample_from(grid.nodes([grid.marked(x) for x in texts]), samples, rngs), strict=True):
                     rows += [(i, n, *x) for n, x in enumerate(found)]
                     size += sum(len(x[0]) for x in found)
-                    if size > 2_000_000:
+                    if size > 200_000:
                         yield packed(rows)
                         rows, size = [], 0
             if rows:

@@ -2,6 +2,7 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -96,6 +97,18 @@ def test_every_segmentation_can_be_drawn():
             assert math.exp(log_prob) == pytest.approx(weights[tuple(p.tolist())] / sum(weights.values())) and chance == 1
 
 
+def test_memory_stays_small_over_many_new_words():
+    grid, rng = segmentations.Lattice(MODEL, 1.0), random.Random(4)
+    tracemalloc.start()
+    for i in range(80):
+        # Made-up words, hardly any of them met twice.
+        text = " ".join("".join(rng.choices("etaoinshr", k=9)) for _ in range(500))
+        grid.sample(grid.best(text), 2, np.random.default_rng(i))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+
+
 def test_samples_follow_the_path_probabilities():
     grid = segmentations.lattice(MODEL, 1.0)
     ids = grid.best("the thing")
