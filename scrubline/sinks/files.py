@@ -9,6 +9,10 @@ from scrubline.paths import overlaps
 from scrubline.sources.tables import read_table
 
 
+# On local disks, write no checksum file beside each file: it would double the cost of a small one.
+PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 def write_json_records(df: DataFrame, path: str) -> None:
     """Store records as JSON Lines, replacing whatever was at ``path``.
 
@@ -24,7 +28,7 @@ def land_files(files: DataFrame, landing: str, body: str = "body") -> None:
     Every file gets a new name, also when its content replaces an earlier
     landing, so a stream that watches the folder reads it as a new file.
     """
-    files.select(body).write.mode("append").option("maxRecordsPerFile", 1).text(landing)
+    files.select(body).write.mode("append").options(maxRecordsPerFile=1, **PLAIN_LOCAL_FILES).text(landing)
 
 
 def export_table(spark: SparkSession, src: str, dst: str, format: str = "parquet") -> DataFrame:

@@ -10,6 +10,10 @@ from scrubline.operators.records import decode_elements, parse_record_bodies
 from scrubline.sources.topic import ANY_AGE
 
 
+# Most tasks per core that look up the files of one batch.
+LISTING_TASKS = 4
+
+
 def read_json_records(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
     """Typed records from JSON record files at ``path``.
 
@@ -37,7 +41,15 @@ def read_landed_bodies(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def stream_landed_bodies(spark: SparkSession, path: str, **options) -> DataFrame:
-    """New files under ``path`` as a stream of ``path, body`` rows, oldest first."""
+    """New files under ``path`` as a stream of ``path, body`` rows, oldest first.
+
+    Spark looks up the files of every batch again, by default in one task for
+    each, up to 10,000 tasks that take longer to start than to run.  Its file source
+    reads their number from the session, so the session's limit is lowered here.
+    """
+    limit, few = "spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS * spark.sparkContext.defaultParallelism
+    if int(spark.conf.get(limit)) > few:
+        spark.conf.set(limit, few)
     reader = spark.readStream.option("maxFileAge", ANY_AGE)
     for k, v in options.items():
         reader = reader.option(k, v)

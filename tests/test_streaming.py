@@ -1,6 +1,7 @@
 """Checkpointed streams: stream equals batch, restarts, replays and guards."""
 
 import json
+import os
 from collections import Counter
 
 import pytest
@@ -299,6 +300,26 @@ def test_a_file_landed_again_is_read_once_more(spark, sf001, tmp_path):
             assert sorted(r["PatientId"] for r in read_table(spark, target.path).collect()) == list(range(1, len(names) + 1))
 
 
+def test_many_landed_files_take_few_tasks_to_look_up(spark, sf001, tmp_path):
+    from scrubline.sinks.files import land_files
+    from scrubline.sources.files import LISTING_TASKS
+    from scrubline.streaming.pipeline import run_landed_files
+
+    schema, steps = jobs.config(spark, sf001)
+    landing, target = str(tmp_path / "landing"), TableTarget.local(str(tmp_path / "out"))
+    most = max(32, LISTING_TASKS * spark.sparkContext.defaultParallelism)
+    # Made-up patients, one in each file.
+    bodies = spark.range(2 * most).selectExpr("""concat('[{"PatientId": ', id, ', "PatientName": "Made Up"}]') AS body""")
+    land_files(bodies, landing)
+    assert not [name for name in os.listdir(landing) if name.endswith(".crc")]
+    query = run_landed_files(spark, landing, schema, steps, target, BOUNDED)
+    drain(query)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= most
+    assert sorted(r["PatientId"] for r in read_table(spark, target.path).collect()) == list(range(2 * most))
+
+
 def test_a_failed_first_start_does_not_pin_the_checkpoint(spark, sf01, tmp_path):
     from scrubline import paths
     from scrubline.streaming.append import TARGET_MARKER
