@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,15 +71,13 @@ def candidate_pairs(lost: DataFrame, known: DataFrame, message: Sequence[str], p
     ``1 / least`` who agree in nothing else, none is likely enough.  A patient whose records changed over time is compared by the version that
     agrees best.
     """
-    shared = (("name", "city"), ("name", "postcode"), ("name", "disease"), ("postcode", "disease"))
-    # Joined values are NULL when one of them is.
-    keys = [F.concat(F.lit(f"{i}|"), a, F.lit("|"), b) for i, (a, b) in enumerate(shared)]
-    name = F.concat(F.lit("name|"), "name")
-    rare = known.select("name", patient).distinct().groupBy("name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= 1 / least).select("name")
-    by_key = lambda df, *more: df.withColumn("_key", F.explode(F.array_compact(F.array(*keys, *more))))
-    patients = by_key(known).unionByName(known.join(rare, "name", "left_semi").withColumn("_key", name))
-    met = by_key(lost, name).join(_other_side(patients), "_key")
-    compared = met.select(*message, patient, F.struct(*_levels()).alias("_levels"))
+    named = known.where("name IS NOT NULL")
+    rare = named.select("name", patient).distinct().groupBy("name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= 1 / least)
+    patients = _other_side(named.join(rare.select("name", F.lit(True).alias("_rare")), "name", "left"))
+    same = {v: F.col(v) == F.col(f"_{v}") for v in VALUES}
+    by_name = lost.join(patients, same["name"] & (F.col("_rare") | same["city"] | same["postcode"] | same["disease"]))
+    by_place = lost.join(_other_side(known), same["postcode"] & same["disease"])
+    compared = reduce(DataFrame.union, [met.select(*message, patient, F.struct(*_levels()).alias("_levels")) for met in (by_name, by_place)])
     return compared.groupBy(*message, patient).agg(F.max("_levels").alias("_levels")).select(*message, patient, "_levels.*")
 
 
@@ -93,7 +92,8 @@ def chance_agreement(known: DataFrame, patient: str) -> dict[str, dict[int, floa
     holders = known.select(patient, values).select(patient, "v.*").dropna().distinct().groupBy("field", "value").agg(F.count(F.lit(1)).cast("double").alias("n"))
     equal = {r["field"]: r for r in holders.groupBy("field").agg(F.sum(F.col("n") * (F.col("n") - 1)).alias("pairs"), F.sum("n").alias("all")).collect()}
 
-    deal = lambda salt: F.pmod(F.xxhash64(F.lit(salt), patient, *VALUES), F.lit(max(1, known.count()))).alias("_bin")
+    bins = F.lit(max(1, known.count()))
+    deal = lambda salt: F.pmod(F.xxhash64(F.lit(salt), patient, *VALUES), bins).alias("_bin")
     others = _other_side(known.select(F.col(patient).alias("_patient"), *VALUES, deal(2)))
     random = known.select(patient, *VALUES, deal(1)).join(others, "_bin").where(F.col(patient) != F.col("_patient")).select(*_levels())
     met = random.agg(*[F.count(F.when(F.col(f) != MISSING, 1)).alias(f"{f}_all") for f in FIELDS], *[F.count(F.when(F.col(f) == NEAR, 1)).alias(f"{f}_near") for f in FIELDS]).first()
@@ -105,14 +105,23 @@ def chance_agreement(known: DataFrame, patient: str) -> dict[str, dict[int, floa
     return found
 
 
-def _scored(pairs: DataFrame, message: Sequence[str], weigh: Callable[[str, int], float], known: float, n_patients: int) -> DataFrame:
-    """``pairs`` with the ``probability`` that each is right, given all others of its message."""
+def _odds(level: Callable[[str], Column], weigh: Callable[[str, int], float], known: float, n_patients: int) -> Column:
+    """The odds of a pair with these levels, before the other pairs of its message count."""
     weight = F.lit(math.log(known / n_patients))
     for f in FIELDS:
-        weight += F.when(F.col(f) == SAME, weigh(f, SAME)).when(F.col(f) == NEAR, weigh(f, NEAR)).when(F.col(f) == OTHER, weigh(f, OTHER)).otherwise(0.0)
-    odds = F.exp(weight)
-    every = F.sum("_odds").over(Window.partitionBy(*message))
-    return pairs.withColumn("_odds", odds).withColumn("probability", F.col("_odds") / (every + (1 - known))).drop("_odds")
+        weight += F.when(level(f) == SAME, weigh(f, SAME)).when(level(f) == NEAR, weigh(f, NEAR)).when(level(f) == OTHER, weigh(f, OTHER)).otherwise(0.0)
+    return F.exp(weight)
+
+
+def alike_messages(pairs: DataFrame, message: Sequence[str]) -> DataFrame:
+    """``patterns, messages``: how many messages have the same number of pairs at each combination of levels.
+
+    The fit treats such messages alike, so it reads this far smaller table.
+    A message has as many ``patterns`` as there are combinations at most.
+    """
+    counted = pairs.groupBy(*message, *FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    patterns = counted.groupBy(*message).agg(F.sort_array(F.collect_list(F.struct(*FIELDS, "n"))).alias("patterns"))
+    return patterns.groupBy("patterns").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def link_records(lost: DataFrame, known: DataFrame, message: Sequence[str], patient: str, store: Callable[[DataFrame], DataFrame], least: float = 0.5) -> DataFrame:
@@ -120,7 +129,7 @@ def link_records(lost: DataFrame, known: DataFrame, message: Sequence[str], pati
 
     Both tables hold :func:`comparable_values`.  Messages without a patient of
     at least ``least`` probability give no row.  ``store`` keeps the compared
-    pairs, which every step of the fit reads.
+    pairs, which are read more than once.
     """
     n_lost, n_patients = lost.count(), known.select(patient).distinct().count()
     chance = chance_agreement(known, patient)
@@ -128,16 +137,24 @@ def link_records(lost: DataFrame, known: DataFrame, message: Sequence[str], pati
     agree = {f: {SAME: 0.9, NEAR: 0.05, OTHER: 0.05} for f in FIELDS}
     share = 0.5
     weigh = lambda f, level: math.log(agree[f][level] / chance[f][level])
+    alike = alike_messages(pairs, message).persist()
     sums = [F.sum(F.when(F.col(f) == level, F.col("probability"))).alias(f"{f}{level}") for f in FIELDS for level in (OTHER, NEAR, SAME)]
     for _ in range(MAX_STEPS if n_lost and n_patients else 0):
-        fit = _scored(pairs, message, weigh, share, n_patients).agg(F.sum("probability").alias("all"), *sums).first()
+        odds = lambda pattern: pattern["n"] * _odds(lambda f: pattern[f], weigh, share, n_patients)
+        every = F.aggregate("patterns", F.lit(0.0), lambda total, pattern: total + odds(pattern))
+        each = alike.select("messages", every.alias("_every"), F.explode("patterns").alias("_pattern"))
+        probability = F.col("messages") * odds(F.col("_pattern")) / (F.col("_every") + (1 - share))
+        fit = each.select("_pattern.*", probability.alias("probability")).agg(F.sum("probability").alias("all"), *sums).first()
         before, share = share, min(max((fit["all"] or 0.0) / n_lost, 1e-6), 1 - 1e-6)
         for f in FIELDS:
             found = {level: (fit[f"{f}{level}"] or 0.0) + 0.1 for level in (OTHER, NEAR, SAME)}
             agree[f] = {level: n / sum(found.values()) for level, n in found.items()}
         if abs(share - before) < SETTLED:
             break
-    scored = _scored(pairs, message, weigh, share, max(1, n_patients))
+    alike.unpersist()
+    scored = pairs.withColumn("_odds", _odds(F.col, weigh, share, max(1, n_patients)))
+    every = F.sum("_odds").over(Window.partitionBy(*message))
+    scored = scored.withColumn("probability", F.col("_odds") / (every + (1 - share)))
     best = scored.groupBy(*message).agg(F.max(F.struct("probability", patient)).alias("_best"))
     return best.select(*message, f"_best.{patient}", "_best.probability").where(F.col("probability") >= least)
 

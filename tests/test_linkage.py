@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from scrubline.operators.linkage import comparable_values, link_accuracy, link_records
+from scrubline.operators.linkage import alike_messages, candidate_pairs, comparable_values, link_accuracy, link_records
 from scrubline.operators.messages import legible_id
 from scrubline.plans import analyses
 
@@ -69,6 +69,32 @@ def test_planted_identities_are_found(spark, tmp_path):
     assert strangers <= 4
 
 
+def test_pairs_share_a_rare_name_or_two_values(spark):
+    rng = Random(3)
+    values = lambda: [rng.choice([None, *some]) for some in (["ana", "bo", "cy", "di", "eve", "flo"], ["york", "hull"], ["yo17hh", "hu11aa", "hu12bb"], ["flu", "gout"])]
+    lost, known = ([(i % n, *values()) for i in range(40)] for n in (40, 15))
+    known += [(20, "gil", None, None, None), (21, "gil", "hull", None, None)]
+    lost += [(40, "gil", "york", None, None)]
+    holders = {name: {p for p, other, *_ in known if other == name} for _, name, *_ in known}
+    same = lambda a, b: a is not None and a == b
+
+    def met(a, b):
+        name, city, postcode, disease = map(same, a, b)
+        return name and (city or postcode or disease or len(holders[a[0]]) <= 2) or postcode and disease
+
+    columns = "name string, city string, postcode string, disease string"
+    pairs = candidate_pairs(spark.createDataFrame(lost, f"m int, {columns}"), spark.createDataFrame(known, f"p int, {columns}"), ["m"], "p", 0.5)
+    assert sorted((r.m, r.p) for r in pairs.collect()) == sorted({(m, p) for m, *a in lost for p, *b in known if met(a, b)})
+
+
+def test_the_fit_reads_alike_messages_as_one_row(spark):
+    # Even messages have two equal pairs and a weaker one, odd ones a single pair.
+    pairs = [(m, 3, 3, 3) for m in range(1000)] + [(m, *levels) for m in range(0, 1000, 2) for levels in ((3, 3, 3), (3, 0, 1))]
+    alike = alike_messages(spark.createDataFrame(pairs, "m int, name int, place int, disease int"), ["m"])
+    found = sorted(([tuple(p) for p in r.patterns], r.messages) for r in alike.collect())
+    assert found == [([(3, 0, 1, 1), (3, 3, 3, 2)], 500), ([(3, 3, 3, 1)], 500)]
+
+
 @pytest.mark.parametrize("rows", ["lost", "known"])
 def test_nothing_to_link(spark, rows):
     some = spark.createDataFrame([(1, "Ana Ray", "York", "YO1 7HH", "flu")], f"id int, {RECORD}")
